@@ -1,6 +1,12 @@
 """The failures that a job reports to its caller."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
 
 class JobError(Exception):
@@ -19,9 +25,22 @@ class DateRangeError(JobError):
     """A start date lies after its end date."""
 
 
+class UnreadableFieldsError(JobError):
+    """A strict import found fields that fail their type."""
+
+
 class StorageError(JobError):
     """A table, folder or database could not be reached, read or written."""
 
 
 class UntrainableError(JobError):
     """The labelled rows are too few, or too one-sided, to train on."""
+
+
+@contextmanager
+def reporting_failure(action: str) -> Iterator[None]:
+    """Turn what Spark raises in the block into a ``StorageError`` that names the action and keeps the cause."""
+    try:
+        yield
+    except SPARK_ERRORS as error:
+        raise StorageError(f"{action} failed") from error

@@ -1,22 +1,22 @@
 """L2-regularized logistic regression, many models to a pass over the data.
 
 Evaluating a model takes dozens of fits on overlapping rows. One at a time, as with MLlib, each costs its own
-passes. Here a single aggregation returns the loss, gradient and curvature of every model, and Newton's method
-brings them all to the optimum in about ten such passes, however differently the features are scaled.
+twenty passes. Here a single aggregation returns the loss, gradient and curvature of every model. Started from
+the optimum of a coarse histogram, Newton's method brings them all to the exact optimum in about four.
 """
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.errors import UntrainableError
 from ordermill.ml.evaluation import accuracy_by
-from ordermill.ml.splits import FEATURES, label_counts, require_enough_rows
+from ordermill.ml.newton import Descent, starting_weights
+from ordermill.ml.splits import FEATURES, LABEL, require_enough_rows
 from ordermill.operators.subsets import in_scans, membership, per_subset
 from ordermill.schemas import Schema, stack
 from ordermill.session import persisted
@@ -24,10 +24,9 @@ from ordermill.session import persisted
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1000
-# A fit ends once a full step promises to lower the summed loss by less than this.
-TOLERANCE = 1e-10
-# Sums in another order differ by rounding, so a loss counts as risen only beyond this relative margin.
-LOSS_MARGIN = 1e-9
+# The histogram only supplies a starting point, so its size affects the number of passes but not the result.
+START_CELLS = 10_000
+START_CELLS_PER_E_FOLD = 16
 
 COEFFICIENTS = {"term": "STRING", "coefficient": "DOUBLE"}
 
@@ -44,6 +43,10 @@ class Fit:
     features: tuple[str, ...] = FEATURES
     c: float = 1.0
 
+    @property
+    def terms(self) -> tuple[str, ...]:
+        return (*self.features, "intercept")
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -53,7 +56,7 @@ class LogisticModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of label 1 and the ``prediction``, which is 1 above one half."""
-        margin = " + ".join(f"{weight!r}D * {_term(name)}" for name, weight in self.coefficients.items())
+        margin = " + ".join(f"{weight!r}D * {_value(term)}" for term, weight in self.coefficients.items())
         scored = rows.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS probability")
         return scored.selectExpr("*", "CAST(probability > 0.5 AS INT) AS prediction")
 
@@ -62,11 +65,23 @@ class LogisticModel:
         return [{"term": term, "coefficient": value} for term, value in self.coefficients.items()]
 
 
-def score(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
-    """Apply the model; without one, ``probability`` and ``prediction`` are null."""
-    if model is None:
-        return rows.selectExpr("*", "CAST(NULL AS DOUBLE) AS probability", "CAST(NULL AS INT) AS prediction")
-    return model.transform(rows)
+@dataclass(frozen=True)
+class Trial:
+    """A model to score on the rows that meet ``where``, with the ``tags`` that identify the result."""
+
+    model: LogisticModel
+    where: str
+    tags: Mapping[str, object]
+
+
+def fit_models(
+    rows: DataFrame, fits: Iterable[Fit], max_iterations: int = MAX_ITERATIONS
+) -> dict[Fit, LogisticModel | None]:
+    """Train all ``fits`` in shared passes. One whose rows do not hold both labels gives None."""
+    models = dict.fromkeys(fits)
+    for scan in in_scans(list(models)):
+        models |= {scan[number]: model for number, model in _fit_together(rows, scan, max_iterations).items()}
+    return models
 
 
 def fit_model(rows: DataFrame, fit: Fit = Fit(), max_iterations: int = MAX_ITERATIONS) -> LogisticModel:
@@ -81,139 +96,118 @@ def fit_final_model(labelled: DataFrame) -> LogisticModel:
 
 
 def require_model(model: LogisticModel | None) -> LogisticModel:
+    """Turn the None that ``fit_models`` gives for one-sided rows into a refusal."""
     if model is None:
         raise UntrainableError("the training rows hold only one label")
     return model
 
 
-def fit_models(
-    rows: DataFrame, fits: Iterable[Fit], max_iterations: int = MAX_ITERATIONS
-) -> dict[Fit, LogisticModel | None]:
-    """Train all ``fits`` in shared passes. One whose rows do not hold both labels gives None."""
-    models = {}
-    for scan in in_scans(dict.fromkeys(fits)):
-        models |= zip(scan, _fit_together(rows, scan, max_iterations))
-    return models
-
-
-@dataclass(frozen=True)
-class Trial:
-    """A model to score on the rows that meet ``where``, with the ``tags`` that identify the result."""
-
-    model: LogisticModel
-    where: str
-    tags: Mapping[str, object]
+def score(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
+    """Apply the model; without one, ``probability`` and ``prediction`` are null."""
+    if model is None:
+        return rows.selectExpr("*", "CAST(NULL AS DOUBLE) AS probability", "CAST(NULL AS INT) AS prediction")
+    return model.transform(rows)
 
 
 def trial_accuracies(rows: DataFrame, trials: Sequence[Trial], tag_schema: Schema) -> DataFrame:
     """The tags, row_count and accuracy of each trial, from shared passes."""
-    terms = list(dict.fromkeys(term for trial in trials for term in trial.model.coefficients))
-    parts = []
-    for scan in in_scans(trials):
-        attributes = [{**trial.tags, **_weights(trial.model.coefficients, terms)} for trial in scan]
-        tagged = rows.select("*", membership([trial.where for trial in scan])).drop(*tag_schema)
-        parts.append(per_subset(tagged, dict(enumerate(attributes)), {**tag_schema, **_weight_schema(terms)}))
-    scored = stack(parts).selectExpr("*", f"CAST({_margin(terms)} > 0 AS INT) AS prediction")
-    return accuracy_by(scored, list(tag_schema))
-
-
-class _Descent:
-    """One model's Newton iteration. A step that raises the loss is halved until it lowers it."""
-
-    def __init__(self, fit: Fit, all_terms: Sequence[str]):
-        self.fit = fit
-        self.terms = [*fit.features, "intercept"]
-        self.places = [all_terms.index(term) for term in self.terms]
-        self.penalized = np.array([1.0] * len(fit.features) + [0.0])
-        self.weights = self.accepted = np.zeros(len(self.terms))
-        self.accepted_loss = np.inf
-        self.converged = False
+    parts = (
+        _with_margins(
+            rows.select("*", membership([trial.where for trial in scan])).drop(*tag_schema),
+            {number: (trial.model, trial.tags) for number, trial in enumerate(scan)},
+            tag_schema,
+        )
+        for scan in in_scans(trials)
+    )
+    return accuracy_by(stack(parts).selectExpr("*", "CAST(margin > 0 AS INT) AS prediction"), list(tag_schema))
 
-    @property
-    def coefficients(self) -> dict[str, float]:
-        return dict(zip(self.terms, self.weights.tolist()))
-
-    def advance(self, sums: Row) -> None:
-        """Move on from the current weights, given the sums that a pass found for them."""
-        loss = sums.loss + self.penalized @ self.weights**2 / (2 * self.fit.c)
-        if not loss <= self.accepted_loss * (1 + LOSS_MARGIN):
-            self.weights = (self.weights + self.accepted) / 2
-            return
-        upper = np.zeros((len(sums.gradient),) * 2)
-        upper[np.triu_indices_from(upper)] = sums.curvature
-        curvature = (upper + np.triu(upper, 1).T)[np.ix_(self.places, self.places)]
-        curvature += np.diag(self.penalized) / self.fit.c
-        gradient = np.take(sums.gradient, self.places) + self.penalized * self.weights / self.fit.c
-        scale = np.sqrt(np.diag(curvature))
-        step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient / scale)[0] / scale
-        self.accepted, self.accepted_loss = self.weights, loss
-        self.weights = self.weights - step
-        self.converged = gradient @ step / 2 < TOLERANCE
-
-
-def _fit_together(rows: DataFrame, fits: Sequence[Fit], max_iterations: int) -> list[LogisticModel | None]:
+
+def _fit_together(rows: DataFrame, fits: Sequence[Fit], max_iterations: int) -> dict[int, LogisticModel]:
+    """The models of those fits, by number, whose rows hold both labels."""
     features = list(dict.fromkeys(name for fit in fits for name in fit.features))
     terms = [*features, "intercept"]
-    # Rows with equal features are folded into one weighted point, which removes most rows and all skew.
-    points = rows.groupBy(membership([fit.where for fit in fits]), *features).agg(*label_counts())
-    running = {number: _Descent(fit, terms) for number, fit in enumerate(fits)}
-    models: list[LogisticModel | None] = [None] * len(fits)
+    # Equal rows are folded into one weighted point, which removes most of the rows and all skew.
+    points = rows.groupBy(membership([fit.where for fit in fits]), LABEL, *features).count()
+
+    def model_of(number: int, descent: Descent) -> LogisticModel:
+        return LogisticModel(dict(zip(fits[number].terms, descent.weights.tolist())))
+
     with persisted(points):
+        running, trained = _start_descents(points, fits, features, max_iterations), {}
         for _ in range(max_iterations):
-            weights = {number: _weights(descent.coefficients, terms) for number, descent in running.items()}
-            unsettled = {}
-            for sums in _loss_sums(points, weights, terms).collect():
-                descent = running[sums.model]
-                descent.advance(sums)
-                models[sums.model] = LogisticModel(descent.coefficients)
-                if not descent.converged:
-                    unsettled[sums.model] = descent
-            if not (running := unsettled):
+            if not running:
                 break
-        else:
-            log.warning("%d logistic model(s) did not converge in %d iterations", len(running), max_iterations)
-    return models
-
-
-def _loss_sums(points: DataFrame, weights: Mapping[int, Mapping], terms: Sequence[str]) -> DataFrame:
-    """Per model that sees both labels: its log loss, gradient and the upper triangle of its curvature."""
-    attributes = {number: {"model": number, **values} for number, values in weights.items()}
-    values = [_term(name) for name in terms]
-    gradient = ", ".join(f"sum(residual * {value})" for value in values)
-    curvature = ", ".join(f"sum(variance * {a} * {b})" for a, b in combinations_with_replacement(values, 2))
+            models = {number: model_of(number, descent) for number, descent in running.items()}
+            for number, loss, gradient, pull, curvature in _loss_sums(points, models, terms).collect():
+                own = [terms.index(term) for term in fits[number].terms]
+                trained[number] = running[number]
+                trained[number].advance(loss, np.take(gradient, own), np.take(pull, own), np.take(curvature, own, 0)[:, own])
+            running = {number: descent for number, descent in trained.items() if not descent.converged}
+    if running:
+        log.warning("%d logistic model(s) did not converge in %d iterations", len(running), max_iterations)
+    return {number: model_of(number, descent) for number, descent in trained.items()}
+
+
+def _start_descents(points: DataFrame, fits: Sequence[Fit], features: Sequence[str], steps: int) -> dict[int, Descent]:
+    """Start each fit from its optimum for a logarithmic histogram of the rows that any of the fits uses."""
+    cell = [
+        F.expr(f"floor(signum({name}) * log1p(abs({_value(name)})) * {START_CELLS_PER_E_FOLD})") for name in features
+    ]
+    centre = [F.expr(f"sum({_value(name)} * count) / sum(count) AS {name}") for name in features]
+    histogram = points.where("subsets != 0").groupBy(LABEL, *cell).agg(F.expr("sum(count) AS size"), *centre)
+    cells = np.array(histogram.selectExpr(LABEL, "size", *features).orderBy(F.desc("size")).take(START_CELLS))
+    if not cells.size:
+        return {}
+    starts = {}
+    for fit in fits:
+        if (fit.features, fit.c) not in starts:
+            centres = cells[:, [2 + features.index(name) for name in fit.features]]
+            starts[fit.features, fit.c] = starting_weights(centres, cells[:, 0], cells[:, 1], fit.c, steps)
+    return {number: Descent(starts[fit.features, fit.c], fit.c) for number, fit in enumerate(fits)}
+
+
+def _loss_sums(points: DataFrame, models: Mapping[int, LogisticModel], terms: Sequence[str]) -> DataFrame:
+    """For each model that sees both labels: its number and the sums that ``Descent.advance`` takes."""
+    values = [_value(term) for term in terms]
+    gradient = ", ".join(f"sum(-side * misses * {value})" for value in values)
+    pull = ", ".join(f"sum(misses * abs({value}))" for value in values)
+    curvature = ", ".join(
+        f"array({', '.join(f'sum(variance * {min(row, column)} * {max(row, column)})' for column in values)})"
+        for row in values
+    )
     # Everything is written in exp(-|margin|), which neither overflows nor cancels for extreme features.
+    per_point = _with_margins(points, {n: (model, {"model": n}) for n, model in models.items()}, {"model": "INT"})
     return (
-        per_subset(points, attributes, {"model": "INT", **_weight_schema(terms)})
-        .selectExpr(
+        per_point.selectExpr(
             "*",
-            f"{_margin(terms)} AS margin",
+            f"2 * {LABEL} - 1 AS side",
             "exp(-abs(margin)) AS odds",
-            "margin * IF(margin > 0, negatives, -positives) + (positives + negatives) * log1p(odds) AS loss",
-            "IF(margin > 0, negatives - positives * odds, negatives * odds - positives) / (1 + odds) AS residual",
-            "(positives + negatives) * odds / ((1 + odds) * (1 + odds)) AS variance",
+            "count * IF(side * margin > 0, odds, 1) / (1 + odds) AS misses",
+            "count * odds / ((1 + odds) * (1 + odds)) AS variance",
         )
         .groupBy("model")
         .agg(
-            F.expr("sum(loss) AS loss"),
+            F.expr("sum(count * (greatest(-side * margin, 0) + log1p(odds)))"),
             F.expr(f"array({gradient}) AS gradient"),
+            F.expr(f"array({pull}) AS pull"),
             F.expr(f"array({curvature}) AS curvature"),
-            F.expr("max(positives) > 0 AND max(negatives) > 0 AS sees_both"),
+            F.expr("min(side) < max(side) AS sees_both"),
         )
         .where("sees_both")
+        .drop("sees_both")
     )
 
 
-def _term(name: str) -> str:
-    return "1D" if name == "intercept" else f"CAST({name} AS DOUBLE)"
-
-
-def _margin(terms: Sequence[str]) -> str:
-    return " + ".join(f"weight_{name} * {_term(name)}" for name in terms)
-
-
-def _weights(coefficients: Mapping[str, float], terms: Sequence[str]) -> dict[str, float]:
-    return {f"weight_{name}": coefficients.get(name, 0.0) for name in terms}
+def _with_margins(tagged: DataFrame, models: Mapping[int, tuple[LogisticModel, Mapping]], tags: Schema) -> DataFrame:
+    """Repeat each row for the model of every subset it is in, with that model's tags and ``margin`` (log odds)."""
+    terms = sorted({term for model, _ in models.values() for term in model.coefficients})
+    attributes = {
+        number: {**values, **{f"weight_{term}": model.coefficients.get(term, 0.0) for term in terms}}
+        for number, (model, values) in models.items()
+    }
+    weighted = per_subset(tagged, attributes, {**tags, **{f"weight_{term}": "DOUBLE" for term in terms}})
+    return weighted.selectExpr("*", f"{' + '.join(f'weight_{term} * {_value(term)}' for term in terms)} AS margin")
 
 
-def _weight_schema(terms: Sequence[str]) -> Schema:
-    return {f"weight_{name}": "DOUBLE" for name in terms}
+def _value(term: str) -> str:
+    return "1D" if term == "intercept" else f"CAST({term} AS DOUBLE)"

@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.errors import UnreadableFieldsError, reporting_failure
 from ordermill.exports import CUSTOMER_EXPORT, ORDER_EXPORT, Export
 from ordermill.operators import audits, cleaning
 from ordermill.schemas import small_frame, stack
@@ -30,12 +32,24 @@ FIELD_FAILURES = {"table_name": "STRING", "line_no": "BIGINT", "column_name": "S
 IMPORT_VERDICT = {"accepted": "BOOLEAN", "failed_fields": "BIGINT"}
 
 
+class FieldCheck(NamedTuple):
+    accepted: bool
+    failures: DataFrame
+
+
 def run_import(
-    warehouse: Warehouse, customers_csv: str, orders_csv: str, run_id: str | None = None, multiline: bool = True
+    warehouse: Warehouse,
+    customers_csv: str,
+    orders_csv: str,
+    run_id: str | None = None,
+    *,
+    multiline: bool = True,
+    strict: bool = False,
 ) -> DataFrame:
     """Import both CSV exports and return the stored ``IMPORT_REPORT``.
 
-    If a run with this ``run_id`` has finished before, nothing is read or written.
+    If a run with this ``run_id`` has finished before, nothing is read or written. A ``strict`` import refuses
+    exports with an unreadable field, where the usual one sets such lines aside.
     """
     reports = warehouse.table("import_report", IMPORT_REPORT)
     if reports.has(run_id):
@@ -43,6 +57,8 @@ def run_import(
         return reports.read()
     paths = {CUSTOMER_EXPORT: customers_csv, ORDER_EXPORT: orders_csv}
     lines = {export: read_export(warehouse.spark, path, export, multiline) for export, path in paths.items()}
+    if strict and not check_fields(warehouse, lines).accepted:
+        raise UnreadableFieldsError("the exports hold unreadable fields; the table import_failures lists them")
     return reports.replace(load_exports(warehouse, lines), run_id)
 
 
@@ -52,14 +68,15 @@ def load_exports(warehouse: Warehouse, lines: Mapping[Export, DataFrame]) -> Dat
     All exports are cleaned and staged before the first table changes, so a bad one leaves every table as it
     was. Invalid lines go to ``<export>_quarantine``.
     """
-    staged = concurrently(warehouse.spark, *(partial(_stage, warehouse, *item) for item in lines.items()))
+    with reporting_failure("cleaning the exports"):
+        staged = concurrently(warehouse.spark, *(partial(_stage, warehouse, *item) for item in lines.items()))
     for export, (folder, _) in zip(lines, staged):
         _target(warehouse, export).publish(folder)
     return small_frame(warehouse.spark, [report for _, report in staged], IMPORT_REPORT)
 
 
-def load_strictly(warehouse: Warehouse, lines: Mapping[Export, DataFrame]) -> DataFrame:
-    """Load the exports only if no field fails its type. Returns the failures, and records the verdict."""
+def check_fields(warehouse: Warehouse, lines: Mapping[Export, DataFrame]) -> FieldCheck:
+    """The gate of a strict import: store every field that fails its type, and record the verdict."""
     found = stack(audits.unreadable_fields(rows, export) for export, rows in lines.items())
     failures = warehouse.table("import_failures", FIELD_FAILURES).replace(found)
     failed_fields = failures.count()
@@ -67,9 +84,7 @@ def load_strictly(warehouse: Warehouse, lines: Mapping[Export, DataFrame]) -> Da
     warehouse.table("import_verdict", IMPORT_VERDICT).replace(small_frame(warehouse.spark, [verdict], IMPORT_VERDICT))
     if failed_fields:
         log.warning("load refused: %d fields are unreadable", failed_fields)
-    else:
-        load_exports(warehouse, lines)
-    return failures
+    return FieldCheck(verdict["accepted"], failures)
 
 
 def quarantine_dropped_lines(warehouse: Warehouse, lines: Mapping[Export, DataFrame]) -> DataFrame:

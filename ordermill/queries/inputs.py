@@ -8,21 +8,22 @@ from ordermill.exports import CUSTOMER_EXPORT, ORDER_EXPORT, Export
 from ordermill.operators.filters import DateRange, Filters
 from ordermill.session import concurrently, scratch_folder
 from ordermill.sources.csv_exports import write_export
-from ordermill.sources.tables import read_table
+from ordermill.sources.tables import read_table, read_tables
 
 REPORT_YEAR = DateRange(date(2023, 1, 1), date(2023, 12, 31))
 # The standing report: customers with at least two orders of 500 or more in the report year.
 REPORT_FILTERS = Filters(REPORT_YEAR, min_amount=500, min_orders=2)
 
 
-def orders_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def orders_and_customers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The stored orders and the stored customers."""
-    return read_table(spark, data_dir, "stored_orders"), read_table(spark, data_dir, "stored_customers")
+    return read_tables(spark, data_dir, "stored_orders", "stored_customers")
 
 
 def both_exports(spark: SparkSession, data_dir: str) -> dict[Export, DataFrame]:
     """The archived lines of the customer export and of the order export."""
-    return {export: read_table(spark, data_dir, export.name) for export in (CUSTOMER_EXPORT, ORDER_EXPORT)}
+    exports = (CUSTOMER_EXPORT, ORDER_EXPORT)
+    return dict(zip(exports, read_tables(spark, data_dir, *(export.name for export in exports))))
 
 
 def export_as_csv(spark: SparkSession, data_dir: str, export: Export) -> str:

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators import audits
 from ordermill.queries.inputs import both_exports
 from ordermill.schemas import stack
-from ordermill.sources.tables import read_table
+from ordermill.sources.tables import read_table, read_tables
 
 STORED_TABLES = ("stored_customers", "stored_orders", "labelled_customers")
 
 
 def post_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the stored tables, and how many orders lack a customer id or a positive amount."""
-    return audits.load_checks(*(read_table(spark, data_dir, name) for name in STORED_TABLES))
+    return audits.load_checks(*read_tables(spark, data_dir, *STORED_TABLES))
 
 
 def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def export_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each stored table, and its nulls per column and anywhere in a row."""
-    return stack(audits.null_profile(read_table(spark, data_dir, name), name) for name in STORED_TABLES)
+    return stack(map(audits.null_profile, read_tables(spark, data_dir, *STORED_TABLES), STORED_TABLES))
 
 
 def missing_customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,5 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids in the orders and training tables that the customers table lacks."""
-    customers = read_table(spark, data_dir, "stored_customers")
-    children = ("stored_orders", "labelled_customers")
-    return stack(audits.orphan_keys(read_table(spark, data_dir, name), name, customers) for name in children)
+    customers, *children = read_tables(spark, data_dir, *STORED_TABLES)
+    return stack(audits.orphan_keys(rows, name, customers) for rows, name in zip(children, STORED_TABLES[1:]))

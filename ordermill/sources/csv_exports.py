@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.errors import reporting_failure
 from ordermill.exports import Export
 from ordermill.operators.ranking import with_running_totals
 from ordermill.schemas import Schema, ddl, require_columns
 
 # RFC 4180: a quote is escaped by doubling it, and neither a backslash nor white space is special.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Checking each file's header keeps a file with another column order from being read by position.
-READ_OPTIONS = _DIALECT | {"enforceSchema": False, "multiLine": True}
+READ_OPTIONS = _DIALECT | {
+    "multiLine": True,
+    # Check each file's header, so that a file with another column order is not read by position.
+    "enforceSchema": False,
+    # The default for this is NUL, which would then be dropped from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 # A file with quoted line breaks cannot be split, so no single file may grow large.
 WRITE_OPTIONS = _DIALECT | {"quoteAll": True, "maxRecordsPerFile": 250_000}
 
@@ -21,7 +27,8 @@ def read_export(spark: SparkSession, path: str, export: Export, multiline: bool
     Files without a ``line_no`` column are numbered by path and place in the file. Spark reads a file that may
     hold quoted line breaks in one task; pass ``multiline=False`` to have large files without any split.
     """
-    lines = spark.read.options(**READ_OPTIONS | {"multiLine": multiline}).csv(path)
+    with reporting_failure(f"reading {path}"):
+        lines = spark.read.options(**READ_OPTIONS | {"multiLine": multiline}).csv(path)
     require_columns(lines, export.headers, path)
     if "line_no" not in lines.columns:
         return _numbered(lines, export.headers)

@@ -5,11 +5,9 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.errors import StorageError
+from ordermill.errors import SPARK_ERRORS, StorageError, reporting_failure
 from ordermill.schemas import Schema, conform
 from ordermill.session import is_single_process
 
@@ -28,10 +26,22 @@ class Database:
     connections: int = 8
     batch_rows: int = 500
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session's ``spark.ordermill.jdbc.*`` settings name: url, user and so on."""
+        settings = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in settings:
+            raise StorageError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
+        return cls(settings.pop("url"), settings)
+
     def replace(self, table: str, rows: DataFrame, schema: Schema) -> None:
         """Create the table anew with the schema's types, and insert the rows in batches."""
         writer = conform(rows, schema).write.options(batchsize=self.batch_rows, numPartitions=self.connections)
-        with _reporting(f"replacing database table {table}"):
+        with reporting_failure(f"replacing database table {table}"):
             writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
 
     def read(
@@ -42,7 +52,7 @@ class Database:
         The database itself prunes the columns and applies simple filters.
         """
         options = {"url": self.url, "fetchsize": 10_000, **self.properties}
-        with _reporting(f"reading database table {table}"):
+        with reporting_failure(f"reading database table {table}"):
             rows = spark.read.load(format="jdbc", dbtable=table, **options)
             if split_on:
                 low, high = self._bounds(spark, table, split_on, options)
@@ -62,21 +72,14 @@ class Database:
 
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that the session's ``spark.ordermill.jdbc.*`` settings name, such as url and user.
+    """The session's database or, if a single-process session names none, an empty in-memory one.
 
-    Without a url, a single-process session gets an empty in-memory Derby database, dropped again on exit. It
-    opens no port, and for that reason cannot serve executors in other processes.
+    That one is Spark's bundled Derby and is dropped again on exit. It opens no port, and for that reason
+    cannot serve executors in other processes.
     """
-    settings = {
-        name.removeprefix(SETTINGS_PREFIX): value
-        for name, value in spark.conf.getAll.items()
-        if name.startswith(SETTINGS_PREFIX)
-    }
-    if "url" in settings:
-        yield Database(settings.pop("url"), settings)
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
+        yield Database.of_session(spark)
         return
-    if not is_single_process(spark):
-        raise StorageError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     url = f"jdbc:derby:memory:{uuid4().hex}"
     # Otherwise Derby leaves a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -84,13 +87,5 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
         yield Database(f"{url};create=true")
     finally:
         # Derby answers even a successful drop with an exception.
-        with suppress(Py4JJavaError, PySparkException):
+        with suppress(*SPARK_ERRORS):
             spark.read.jdbc(f"{url};drop=true", "SYS.SYSTABLES")
-
-
-@contextmanager
-def _reporting(action: str) -> Iterator[None]:
-    try:
-        yield
-    except (Py4JJavaError, PySparkException) as error:
-        raise StorageError(f"{action} failed") from error

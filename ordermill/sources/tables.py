@@ -1,8 +1,11 @@
 """The input tables of a data folder, which holds one ``<name>.parquet`` file or folder per table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
+from ordermill.session import concurrently
 
 INPUT_TABLES = {
     "customer_export": schemas.CUSTOMER_LINES,
@@ -20,3 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     columns = INPUT_TABLES[name]
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     return schemas.require_columns(rows, columns, name).selectExpr(*columns)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables, listing their files and footers side by side."""
+    return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))

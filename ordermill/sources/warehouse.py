@@ -12,12 +12,10 @@ from __future__ import annotations
 import re
 import uuid
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
-from ordermill.errors import StorageError
+from ordermill.errors import StorageError, reporting_failure
 from ordermill.operators.merging import latest_per_key, overlay
 from ordermill.schemas import Schema
 from ordermill.session import scratch_folder
@@ -48,10 +46,8 @@ class _Commits:
 
     def _write_hidden(self, rows: DataFrame) -> Folder:
         hidden = self.folder / "_pending" / uuid.uuid4().hex
-        try:
+        with reporting_failure(f"writing table {self.folder.path}"):
             rows.write.parquet(hidden.path)
-        except (Py4JJavaError, PySparkException) as error:
-            raise StorageError(f"writing {self.folder.path} failed; the table is as it was") from error
         return hidden
 
     def _commit(self, hidden: Folder, kind: str, label: str | None) -> Folder:

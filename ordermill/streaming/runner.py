@@ -69,6 +69,17 @@ class StreamRunner:
             return writer.start()
 
 
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait until the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        waiting = list(streams)
+        while waiting:
+            waiting = [stream for stream in waiting if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def _advance_state(batch: DataFrame) -> None:
     """Compute the whole batch. A stateful operator commits its state only for partitions that are consumed."""
     batch.write.format("noop").mode("append").save()
