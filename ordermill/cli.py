@@ -70,10 +70,11 @@ def backfill_orders(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def audit_tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Show the stored tables' nulls, unknown customers and amounts of zero or less."""
+    """Show the stored tables' nulls, absent or unknown customers and amounts of zero or less."""
     orders, customers = _stored(warehouse.orders), _stored(warehouse.customers)
     _show(
         nulls=stack([audits.null_profile(customers, "customers"), audits.null_profile(orders, "orders")]),
+        orders_without_customer=audits.null_keys(orders),
         unknown_customers=audits.orphan_keys(orders, "orders", customers),
         nonpositive_amounts=audits.nonpositive_amounts(orders),
     )

@@ -17,6 +17,7 @@ from ordermill.errors import UntrainableError
 from ordermill.ml.evaluation import accuracy_by
 from ordermill.ml.newton import Descent, starting_weights
 from ordermill.ml.splits import FEATURES, LABEL, require_enough_rows
+from ordermill.operators.quantiles import log_bucket
 from ordermill.operators.subsets import in_scans, membership, per_subset
 from ordermill.schemas import Schema, stack
 from ordermill.session import persisted
@@ -140,8 +141,8 @@ def _fit_together(rows: DataFrame, fits: Sequence[Fit], max_iterations: int) ->
             models = {number: model_of(number, descent) for number, descent in running.items()}
             for number, loss, gradient, pull, curvature in _loss_sums(points, models, terms).collect():
                 own = [terms.index(term) for term in fits[number].terms]
-                trained[number] = running[number]
-                trained[number].advance(loss, np.take(gradient, own), np.take(pull, own), np.take(curvature, own, 0)[:, own])
+                descent = trained[number] = running[number]
+                descent.advance(loss, np.take(gradient, own), np.take(pull, own), np.take(curvature, own, 0)[:, own])
             running = {number: descent for number, descent in trained.items() if not descent.converged}
     if running:
         log.warning("%d logistic model(s) did not converge in %d iterations", len(running), max_iterations)
@@ -150,9 +151,7 @@ def _fit_together(rows: DataFrame, fits: Sequence[Fit], max_iterations: int) ->
 
 def _start_descents(points: DataFrame, fits: Sequence[Fit], features: Sequence[str], steps: int) -> dict[int, Descent]:
     """Start each fit from its optimum for a logarithmic histogram of the rows that any of the fits uses."""
-    cell = [
-        F.expr(f"floor(signum({name}) * log1p(abs({_value(name)})) * {START_CELLS_PER_E_FOLD})") for name in features
-    ]
+    cell = [F.expr(log_bucket(name, START_CELLS_PER_E_FOLD)) for name in features]
     centre = [F.expr(f"sum({_value(name)} * count) / sum(count) AS {name}") for name in features]
     histogram = points.where("subsets != 0").groupBy(LABEL, *cell).agg(F.expr("sum(count) AS size"), *centre)
     cells = np.array(histogram.selectExpr(LABEL, "size", *features).orderBy(F.desc("size")).take(START_CELLS))

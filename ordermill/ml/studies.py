@@ -1,4 +1,4 @@
-"""Ways to judge the logistic model.
+"""Ways to assess the logistic model.
 
 A study lists the ``fits`` it needs and turns the trained models into a report. Keeping the two steps apart
 lets a job train the models of all its studies in the same passes.

@@ -7,8 +7,9 @@ from ordermill.exports import ORDER_EXPORT, Export
 from ordermill.functions.fields import is_missing
 from ordermill.functions.measures import count_total
 from ordermill.operators.cleaning import missing, parse_lines, unreadable
-from ordermill.operators.joins import of_unknown_customers
+from ordermill.operators.joins import lookup_join, of_unknown_customers
 from ordermill.schemas import stack
+from ordermill.session import materialize
 
 
 def field_profile(lines: DataFrame, export: Export) -> DataFrame:
@@ -66,6 +67,19 @@ def orders_without_customer(order_lines: DataFrame) -> DataFrame:
     return parse_lines(anonymous, ORDER_EXPORT).selectExpr("line_no", "order_id", "total_amount", "order_time")
 
 
+def repeated_uploads(files: DataFrame) -> DataFrame:
+    """The uploaded files whose whole text had arrived before, with the first_file_id that brought it."""
+    digests = materialize(files.selectExpr("file_id", "file_name", "sha2(csv_text, 256) AS digest"))
+    texts = digests.groupBy("digest").agg(F.expr("min(file_id) AS first_file_id"), F.expr("count(*) AS uploads"))
+    copies = lookup_join(digests, texts.where("uploads > 1"), "digest", spread_by="file_id")
+    return copies.where("file_id > first_file_id").selectExpr("file_id", "file_name", "first_file_id")
+
+
+def null_keys(rows: DataFrame, key: str = "customer_id") -> DataFrame:
+    """The rows of a stored table that lack their key; none after a sound import."""
+    return rows.where(f"{key} IS NULL")
+
+
 def nonpositive_amounts(orders: DataFrame) -> DataFrame:
     """The orders with an amount of zero, which the import keeps, or less."""
     return orders.where("total_amount <= 0")

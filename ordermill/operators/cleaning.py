@@ -13,22 +13,24 @@ from pyspark.sql import functions as F
 
 from ordermill.exports import ORDER_EXPORT, Export, Field
 from ordermill.functions.fields import is_missing
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import hottest, lookup_join
 from ordermill.operators.merging import keep_first
 from ordermill.schemas import require_columns
+from ordermill.session import materialize
 
 
 def parse_lines(lines: DataFrame, export: Export, position: Sequence[str] = ("line_no",)) -> DataFrame:
     """Rename and type the export's fields; a missing or unreadable field becomes null.
 
-    Beside the ``position`` columns and the values, the result has the original fields in the struct ``raw``,
-    the flag ``readable`` and, for orders, the ``order_date`` that the tables store.
+    Beside the ``position`` columns and the values, the result has the fields' texts in the struct ``raw``, all
+    other columns in ``unloaded``, the flag ``readable`` and, for orders, the ``order_date`` that tables store.
     """
     require_columns(lines, [*position, *export.headers], export.name)
-    originals = ", ".join(f"`{name}`" for name in lines.columns if name not in position)
+    others = ", ".join(f"`{name}`" for name in lines.columns if name not in (*position, *export.headers))
+    texts = lines.selectExpr(*position, f"struct({', '.join(export.headers)}) AS raw", f"struct({others}) AS unloaded")
     values = F.struct(*(field.parse(f"raw.{field.header}").alias(field.column) for field in export.fields))
     # Behind a generator each field is parsed once; a plain projection would be copied into every later filter.
-    parsed = lines.selectExpr(*position, f"struct({originals}) AS raw").select("*", F.inline(F.array(values)))
+    parsed = texts.select("*", F.inline(F.array(values)))
     derived = {"readable": ~reduce(operator.or_, map(unreadable, export.fields))}
     if "order_time" in export.columns:
         derived["order_date"] = F.expr("CAST(order_time AS DATE)")
@@ -55,7 +57,8 @@ def with_reason(parsed: DataFrame, export: Export, amount_required: bool | None
     if export.has_amounts:
         rules["negative_amount"] = "total_amount < 0"
         if amount_required is None:
-            amount_required = not parsed.where("readable AND total_amount < 0").isEmpty()
+            # ``first`` reads more and more partitions until it has a row, where ``isEmpty`` opens them all.
+            amount_required = parsed.where("readable AND total_amount < 0").select("readable").first() is not None
         if amount_required:
             rules["missing_amount"] = "total_amount IS NULL"
     rules["missing_customer"] = "customer_id IS NULL"
@@ -63,9 +66,9 @@ def with_reason(parsed: DataFrame, export: Export, amount_required: bool | None
     return parsed.selectExpr("*", f"CASE {cases} END AS reason")
 
 
-def kept_rows(judged: DataFrame, export: Export) -> DataFrame:
+def kept_rows(checked: DataFrame, export: Export) -> DataFrame:
     """The table rows that lines with a ``reason`` column leave: the first valid line of each key."""
-    valid = judged.where("reason IS NULL").selectExpr("line_no", *export.table_schema)
+    valid = checked.where("reason IS NULL").selectExpr("line_no", *export.table_schema)
     return keep_first(valid, export.key).drop("line_no")
 
 
@@ -79,19 +82,22 @@ def mergeable_orders(order_lines: DataFrame) -> DataFrame:
     return clean_lines(order_lines, ORDER_EXPORT).where("order_id IS NOT NULL")
 
 
-def rejected_lines(judged: DataFrame, export: Export) -> DataFrame:
-    """The lines that ``kept_rows`` drops: line_no, reason, raw and, for a duplicate, kept_line_no."""
-    valid = judged.where("reason IS NULL").selectExpr("line_no", export.key, "raw")
-    repeated = (
-        valid.groupBy(export.key)
-        .agg(F.expr("min(line_no) AS kept_line_no"), F.expr("count(*) AS line_count"))
-        .where("line_count > 1")
-        .drop("line_count")
+def rejected_lines(checked: DataFrame, export: Export) -> DataFrame:
+    """The lines that ``kept_rows`` drops: line_no, reason, kept_line_no of a duplicate, and all original fields."""
+    repeated = materialize(
+        checked.groupBy(export.key)
+        .agg(F.expr("min(line_no) FILTER (WHERE reason IS NULL) AS first_valid"), F.expr("count(*) AS count"))
+        .where("count > 1")
     )
-    duplicates = (
-        lookup_join(valid, repeated, export.key, spread_by="line_no", null_safe=True)
-        .where("line_no > kept_line_no")
-        .selectExpr("line_no", "'duplicate' AS reason", "raw", "kept_line_no")
+    hot = hottest(repeated, export.key)
+    return (
+        lookup_join(checked, repeated, export.key, "line_no", "left", null_safe=True, hot=hot)
+        .where("reason IS NOT NULL OR line_no > first_valid")
+        .selectExpr(
+            "line_no",
+            "coalesce(reason, 'duplicate') AS reason",
+            "IF(reason IS NULL, first_valid, NULL) AS kept_line_no",
+            "raw.*",
+            "unloaded.*",
+        )
     )
-    invalid = judged.where("reason IS NOT NULL").selectExpr("line_no", "reason", "raw")
-    return invalid.unionByName(duplicates, allowMissingColumns=True)

@@ -10,7 +10,7 @@ from ordermill.functions.measures import count_total, revenue
 from ordermill.operators.filters import orders_within
 from ordermill.operators.joins import of_known_customers
 from ordermill.operators.metrics import customer_totals
-from ordermill.operators.saved_settings import per_setting, settings_in_scans
+from ordermill.operators.saved_settings import Scan, for_all_settings, per_setting, with_summary
 from ordermill.operators.subsets import membership
 from ordermill.operators.weeks import customer_weeks, fill_empty_weeks
 
@@ -34,12 +34,12 @@ def daily_summaries(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def range_summaries(days: DataFrame, settings: DataFrame) -> DataFrame:
     """The summary of each setting's date range from the daily summaries alone; all days if it is reversed."""
-    covered = (
-        per_setting(days.select("*", membership([setting.date_condition for setting in scan])), scan)
-        for scan in settings_in_scans(settings)
-    )
+
+    def covered_days(scan: Scan) -> DataFrame:
+        return per_setting(days.select("*", membership([setting.date_condition for setting in scan])), scan)
+
     figures = (
-        schemas.stack(covered)
+        for_all_settings(settings, covered_days)
         .groupBy("setting_id")
         .agg(
             revenue("total_revenue"),
@@ -47,9 +47,7 @@ def range_summaries(days: DataFrame, settings: DataFrame) -> DataFrame:
             count_total("total_orders"),
         )
     )
-    return settings.join(figures, "setting_id", "left").selectExpr(
-        "setting_id", *(f"coalesce({name}, 0) AS {name}" for name in schemas.SUMMARY)
-    )
+    return with_summary(settings.select("setting_id"), figures)
 
 
 def weekly_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -59,12 +57,14 @@ def weekly_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("week_end")
         .agg(count_total("order_count"), F.expr(_SKETCH))
     )
-    return fill_empty_weeks(weeks, empty="NULL").selectExpr(
+    estimates = weeks.selectExpr(
         "week_end",
-        "coalesce(order_count, 0) AS order_count",
-        "coalesce(hll_sketch_estimate(customers), 0) AS unique_customers",
+        "order_count",
+        "hll_sketch_estimate(customers) AS unique_customers",
         "hll_sketch_estimate(hll_union_agg(customers) OVER (ORDER BY week_end)) AS customers_to_date",
     )
+    carried_on = F.expr("max(customers_to_date) OVER (ORDER BY week_end)")
+    return fill_empty_weeks(estimates).withColumn("customers_to_date", carried_on)
 
 
 def large_customers(orders: DataFrame, customers: DataFrame, share: Decimal = Decimal("0.001")) -> DataFrame:

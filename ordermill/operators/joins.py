@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ordermill.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLED_ROWS = 20
+MIN_HOT_ROWS = 2000
 MAX_SALTED_KEYS = 128
+SALTS_PER_PARTITION = 4
 
 
 def of_known_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
@@ -29,17 +30,27 @@ def with_customer_names(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", null_safe: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    hot: list | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` per key to a ``lookup`` with one, salting the hot keys.
+    """Join many ``rows`` per key to a ``lookup`` with one, salting the ``hot`` keys; by default a sample's.
 
     The rows of a hot key are dealt over all shuffle partitions by a hash of ``spread_by``, and only the
     lookup rows of those keys are copied. The result is that of the plain join whichever keys count as hot.
     """
+    if hot is None:
+        sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+        hot = hottest(sample.groupBy(key).agg(F.expr(f"count(*) / {SAMPLE_FRACTION} AS count")), key)
     lookup = lookup.withColumnRenamed(key, "lookup_key")
     condition = F.expr(f"{key} {'<=>' if null_safe else '='} lookup_key")
-    if hot := hot_keys(rows, key):
-        salts = 4 * shuffle_partitions(rows.sparkSession)
+    if hot:
+        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         salt = F.expr(f"pmod(hash({spread_by}), {salts})")
         rows = rows.withColumn("salt", F.when(_is_among(key, hot), salt).otherwise(0))
         last_salt = F.when(_is_among("lookup_key", hot), salts - 1).otherwise(0)
@@ -48,12 +59,12 @@ def lookup_join(
     return rows.join(lookup, condition, how).drop("lookup_key", "salt", "lookup_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys of a sample. Any key left out holds under 1 % of the rows, or few at all."""
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    hottest = counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return [row[key] for row in hottest.collect()]
+def hottest(counts: DataFrame, key: str) -> list:
+    """The keys to salt, given each key's ``count``. Any key left out holds under 1 % of the rows, or few at all."""
+    frequent = counts.where(f"count >= {MIN_HOT_ROWS}").orderBy(F.desc("count"))
+    return [row[key] for row in frequent.take(MAX_SALTED_KEYS)]
 
 
 def _is_among(key: str, values: list) -> Column:
-    return F.coalesce(F.col(key).isin([value for value in values if value is not None]), F.lit(None in values))
+    column = F.col(key)
+    return F.when(column.isNull(), None in values).otherwise(column.isin(set(values) - {None}))

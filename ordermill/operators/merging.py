@@ -27,15 +27,20 @@ def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(others.selectExpr(f"{key} AS other_key"), F.expr(f"{key} <=> other_key"), "left_anti")
 
 
-def only_new(arrivals: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """``without_keys`` for a ``history`` with unique keys that is far larger than the arrivals.
+def counterparts(history: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``history`` whose key occurs in the ``arrivals``, which should be stored or persisted.
 
-    An anti join can only broadcast its right side. Cutting the history down to the arriving keys first lets
-    Spark scan it without a shuffle whenever the arrivals are below its broadcast threshold.
+    New ids mostly lie above old ones, so the arrivals' key range lets the scan skip most of the history. What
+    remains needs no shuffle if the arrivals are below Spark's broadcast threshold.
     """
-    arriving = arrivals.selectExpr(f"{key} AS arriving_key")
-    repeated = history.select(key).join(arriving, F.expr(f"{key} <=> arriving_key"), "left_semi")
-    return without_keys(arrivals, repeated, key)
+    low, high = arrivals.selectExpr(f"min({key})", f"max({key})").first()
+    in_range = history.where(F.col(key).between(low, high) | F.col(key).isNull())
+    return in_range.join(arrivals.selectExpr(f"{key} AS arriving_key"), F.expr(f"{key} <=> arriving_key"), "left_semi")
+
+
+def only_new(arrivals: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The ``arrivals`` without a counterpart in the ``history``."""
+    return without_keys(arrivals, counterparts(history, arrivals, key), key)
 
 
 def overlay(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:

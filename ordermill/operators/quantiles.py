@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.constants import for_each
+
 Number = int | float | Decimal
 
 # The first histogram is logarithmic, so it needs no range: at most 11,200 buckets span all of BIGINT.
@@ -22,6 +24,11 @@ BUCKETS_PER_E_FOLD = 128
 SPLIT_PARTS = 4096
 
 
+def log_bucket(value: str, per_e_fold: int) -> str:
+    """SQL that numbers buckets of equal relative width, in the order of their values."""
+    return f"floor(signum({value}) * log1p(abs(CAST({value} AS DOUBLE))) * {per_e_fold})"
+
+
 class Bucket(NamedTuple):
     """The ``rows`` values of one group that lie from ``low`` to ``high``, both of which occur."""
 
@@ -42,9 +49,8 @@ class RankIndex:
     def __init__(self, rows: DataFrame, value: str, group: str = "0", weight: str = "1"):
         columns = rows.selectExpr(f"{group} AS group_id", f"{value} AS value", f"{weight} AS weight")
         self._values = columns.where("value IS NOT NULL")
-        self._type = dict(self._values.dtypes)["value"]
         self._buckets: dict[Hashable, list[Bucket]] = defaultdict(list)
-        self._add_buckets(f"floor(signum(value) * log1p(abs(CAST(value AS DOUBLE))) * {BUCKETS_PER_E_FOLD})")
+        self._add_buckets(self._values, log_bucket("value", BUCKETS_PER_E_FOLD))
 
     def size(self, group: Hashable = 0) -> int:
         """The number of values."""
@@ -82,25 +88,22 @@ class RankIndex:
 
     def _split(self, coarse: set[Bucket]) -> None:
         """Replace buckets by equal-width parts. A bucket's ends land in different parts, so this ends."""
-        cases = []
-        for number, bucket in enumerate(coarse):
+        for bucket in coarse:
             self._buckets[bucket.group].remove(bucket)
-            low, high = (f"CAST('{end}' AS {self._type})" for end in (bucket.low, bucket.high))
-            part = f"floor(CAST(value - {low} AS DOUBLE) / CAST({high} - {low} AS DOUBLE) * {SPLIT_PARTS})"
-            cases.append(
-                f"WHEN group_id = {bucket.group!r} AND value >= {low} AND value <= {high} "
-                f"THEN {number * (SPLIT_PARTS + 1)} + {part}"
-            )
-        self._add_buckets(f"CASE {' '.join(cases)} END")
-
-    def _add_buckets(self, bucket_number: str) -> None:
-        histogram = (
-            self._values.selectExpr("*", f"{bucket_number} AS bucket")
-            .where("bucket IS NOT NULL")
-            .groupBy("group_id", "bucket")
-            .agg(F.expr("min(value)"), F.expr("max(value)"), F.expr("sum(weight)"))
+        ranges = [{"owner": bucket.group, "low": bucket.low, "high": bucket.high} for bucket in coarse]
+        types = dict(self._values.dtypes)
+        schema = {"owner": types["group_id"], "low": types["value"], "high": types["value"]}
+        inside = self._values.select("*", for_each(ranges, schema)).where(
+            "group_id = owner AND value >= low AND value <= high"
+        )
+        part = f"floor(CAST(value - low AS DOUBLE) / CAST(high - low AS DOUBLE) * {SPLIT_PARTS})"
+        self._add_buckets(inside, "low", part)
+
+    def _add_buckets(self, values: DataFrame, *bucket_key: str) -> None:
+        histogram = values.groupBy("group_id", *map(F.expr, bucket_key)).agg(
+            F.expr("min(value)"), F.expr("max(value)"), F.expr("sum(weight)")
         )
-        for group, _, low, high, rows in histogram.collect():
+        for group, *_, low, high, rows in histogram.collect():
             self._buckets[group].append(Bucket(group, low, high, rows))
         for buckets in self._buckets.values():
             buckets.sort()

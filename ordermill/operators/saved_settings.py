@@ -4,11 +4,10 @@ Orders are not joined to the settings. Each order is tagged with the settings it
 and tag, and shuffled once; see ``subsets``. One scan serves up to 63 settings, and further ones take another.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from ordermill import schemas
 from ordermill.functions.measures import count_total, revenue
@@ -16,93 +15,94 @@ from ordermill.operators.filters import DateRange, Filters
 from ordermill.operators.joins import of_known_customers
 from ordermill.operators.metrics import customer_totals, summarize
 from ordermill.operators.ranking import top_customers
-from ordermill.operators.subsets import in_scans, membership, per_subset
+from ordermill.operators.subsets import in_scans, is_member, membership, per_subset
 from ordermill.operators.weeks import customer_weeks, fill_empty_weeks
-
-_ATTRIBUTES = {"setting_id": "BIGINT", "min_orders": "BIGINT"}
+from ordermill.session import materialize
 
 
 @dataclass(frozen=True)
 class Setting:
-    """A saved setting. With a reversed date range it has no ``filters``, and every order stays."""
+    """A saved setting, with its filters as SQL conditions on an order."""
 
     setting_id: int
-    filters: Filters | None
-
-    @property
-    def date_condition(self) -> str:
-        return self.filters.dates.condition if self.filters else "true"
-
-    @property
-    def order_condition(self) -> str:
-        return self.filters.order_condition if self.filters else "true"
+    date_condition: str = "true"
+    order_condition: str = "true"
+    min_orders: int = 0
 
-    @property
-    def min_orders(self) -> int:
-        return self.filters.min_orders if self.filters else 0
+    @classmethod
+    def of(cls, row: Row) -> "Setting":
+        """Under a reversed date range no filter applies, and every order stays."""
+        if row.start_date > row.end_date:
+            return cls(row.setting_id)
+        filters = Filters(DateRange(row.start_date, row.end_date), row.min_amount, row.min_orders)
+        return cls(row.setting_id, filters.dates.condition, filters.order_condition, filters.min_orders)
 
 
-def settings_in_scans(settings: DataFrame) -> Iterator[list[Setting]]:
-    """The rows of a settings table, as many at a time as one scan can serve; a single empty list for none."""
-    parsed = (
-        Setting(row.setting_id, None)
-        if row.start_date > row.end_date
-        else Setting(row.setting_id, Filters(DateRange(row.start_date, row.end_date), row.min_amount, row.min_orders))
-        for row in settings.toLocalIterator()
-    )
-    scans = in_scans(parsed)
-    yield next(scans, [])
-    yield from scans
-
-
-def per_setting(tagged: DataFrame, scan: list[Setting]) -> DataFrame:
-    """Repeat tagged rows for each setting they pass, with its setting_id and min_orders."""
-    attributes = [{"setting_id": setting.setting_id, "min_orders": setting.min_orders} for setting in scan]
-    return per_subset(tagged, dict(enumerate(attributes)), _ATTRIBUTES)
+Scan = Sequence[Setting]
 
 
 def summaries(orders: DataFrame, customers: DataFrame, settings: DataFrame) -> DataFrame:
     """The summary of every setting, with ``range_error`` on those whose date range is reversed."""
-    figures = summarize(_qualifying_totals(orders, customers, settings), per=["setting_id"])
-    return settings.join(figures, "setting_id", "left").selectExpr(
-        "setting_id",
-        "start_date > end_date AS range_error",
-        *(f"coalesce({name}, 0) AS {name}" for name in schemas.SUMMARY),
-    )
+    figures = for_all_settings(settings, lambda scan: summarize(_totals(orders, customers, scan), per=["setting_id"]))
+    return with_summary(settings.selectExpr("setting_id", "start_date > end_date AS range_error"), figures)
 
 
 def leaders(orders: DataFrame, customers: DataFrame, settings: DataFrame) -> DataFrame:
     """The top ten customers of every setting."""
-    return top_customers(_qualifying_totals(orders, customers, settings), per=["setting_id"])
+    return for_all_settings(settings, lambda scan: top_customers(_totals(orders, customers, scan), per=["setting_id"]))
 
 
 def weekly_series(orders: DataFrame, customers: DataFrame, settings: DataFrame) -> DataFrame:
     """The gap-free weekly revenue of every setting."""
-    shown = (
-        _sums_per_setting(orders, customers, settings, customer_weeks)
-        .withColumn("total_orders", F.expr("sum(total_orders) OVER (PARTITION BY customer_id, setting_id)"))
-        .where("total_orders >= min_orders AND week_end IS NOT NULL")
-    )
-    weeks = shown.groupBy("setting_id", "week_end").agg(revenue("total_revenue"))
+    weeks = for_all_settings(settings, lambda scan: _weeks(orders, customers, scan))
     return fill_empty_weeks(weeks, per=["setting_id"])
 
 
-def _qualifying_totals(orders: DataFrame, customers: DataFrame, settings: DataFrame) -> DataFrame:
+def for_all_settings(settings: DataFrame, compute: Callable[[Scan], DataFrame]) -> DataFrame:
+    """Stack what ``compute`` gives for the rows of a settings table, as many at a time as one scan can serve.
+
+    Scans after the first are computed one by one, so that the plan stays small however many settings there are.
+    """
+    scans = in_scans(map(Setting.of, settings.toLocalIterator()))
+    return schemas.stack([compute(next(scans, [])), *(materialize(compute(scan)) for scan in scans)])
+
+
+def per_setting(tagged: DataFrame, scan: Scan) -> DataFrame:
+    """Repeat tagged rows for each setting they pass, with its setting_id and min_orders."""
+    attributes = [{"setting_id": setting.setting_id, "min_orders": setting.min_orders} for setting in scan]
+    return per_subset(tagged, dict(enumerate(attributes)), {"setting_id": "BIGINT", "min_orders": "BIGINT"})
+
+
+def with_summary(settings: DataFrame, figures: DataFrame) -> DataFrame:
+    """Every setting beside its summary ``figures``; zeros where no order passes."""
+    zero_filled = (f"coalesce({name}, 0) AS {name}" for name in schemas.SUMMARY)
+    return settings.join(figures, "setting_id", "left").selectExpr(*settings.columns, *zero_filled)
+
+
+def _totals(orders: DataFrame, customers: DataFrame, scan: Scan) -> DataFrame:
+    """Per setting, the totals of the customers that pass its order-count filter."""
     return (
-        _sums_per_setting(orders, customers, settings, customer_totals)
+        per_setting(_tagged_sums(orders, customers, scan, customer_totals), scan)
         .groupBy("customer_id", "setting_id", "min_orders")
         .agg(revenue("total_revenue"), count_total("total_orders"))
         .where("total_orders >= min_orders")
     )
 
 
-def _sums_per_setting(
-    orders: DataFrame, customers: DataFrame, settings: DataFrame, sum_up: Callable[..., DataFrame]
-) -> DataFrame:
-    """Partial sums of known customers' orders for each setting, partitioned by customer."""
-    parts = []
-    for scan in settings_in_scans(settings):
-        tagged = orders.select("*", membership([setting.order_condition for setting in scan]))
-        sums = sum_up(tagged, per=["subsets"]).repartition("customer_id")
-        parts.append(per_setting(of_known_customers(sums, customers), scan))
-    return schemas.stack(parts)
+def _weeks(orders: DataFrame, customers: DataFrame, scan: Scan) -> DataFrame:
+    """Per setting, the revenue of each week with orders. A customer with too few orders loses the setting's tag."""
+    frequent = [
+        f"{is_member(number)} AND sum(IF({is_member(number)}, total_orders, 0)) "
+        f"OVER (PARTITION BY customer_id) >= {setting.min_orders}"
+        for number, setting in enumerate(scan)
+    ]
+    shown = _tagged_sums(orders, customers, scan, customer_weeks).withColumn("subsets", membership(frequent))
+    tagged_weeks = shown.where("week_end IS NOT NULL").groupBy("subsets", "week_end").agg(revenue("total_revenue"))
+    return per_setting(tagged_weeks, scan).groupBy("setting_id", "week_end").agg(revenue("total_revenue"))
+
+
+def _tagged_sums(orders: DataFrame, customers: DataFrame, scan: Scan, sum_up: Callable[..., DataFrame]) -> DataFrame:
+    """Known customers' sums for each combination of settings passed, partitioned by customer."""
+    conditions = [setting.order_condition for setting in scan]
+    tagged = orders.where(" OR ".join(["false", *conditions])).select("*", membership(conditions))
+    return of_known_customers(sum_up(tagged, per=["subsets"]).repartition("customer_id"), customers)

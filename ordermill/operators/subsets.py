@@ -4,7 +4,6 @@ A row's memberships are packed into the bits of one BIGINT. Rows can then be agg
 however many subsets they belong to, and are repeated per subset only inside the task that sums them up.
 """
 
-import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 from typing import TypeVar
@@ -12,7 +11,8 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.schemas import Schema, ddl
+from ordermill.functions.constants import for_each
+from ordermill.schemas import Schema
 
 T = TypeVar("T")
 
@@ -32,11 +32,13 @@ def membership(conditions: Sequence[str]) -> Column:
     return F.expr(f"{bits or '0L'} AS subsets")
 
 
-def per_subset(rows: DataFrame, attributes: Mapping[int, Mapping], schema: Schema) -> DataFrame:
-    """Repeat each row for every subset, given by number, that it belongs to, with that subset's attributes.
+def is_member(number: int) -> str:
+    """The SQL condition that a row belongs to the subset with this number."""
+    return f"(subsets & {1 << number}L) != 0"
+
 
-    The attributes form a single constant, so plans that differ only in them share their generated code.
-    """
-    records = json.dumps([{"subset_bit": 1 << number, **values} for number, values in attributes.items()])
-    constant = F.from_json(F.lit(records), f"ARRAY<STRUCT<subset_bit BIGINT, {ddl(schema)}>>")
-    return rows.select("*", F.inline(constant)).where("(subsets & subset_bit) != 0").drop("subsets", "subset_bit")
+def per_subset(rows: DataFrame, attributes: Mapping[int, Mapping], schema: Schema) -> DataFrame:
+    """Repeat each row for every subset, given by number, that it belongs to, with that subset's attributes."""
+    records = [{"subset_bit": 1 << number, **values} for number, values in attributes.items()]
+    paired = rows.select("*", for_each(records, {"subset_bit": "BIGINT", **schema}))
+    return paired.where("(subsets & subset_bit) != 0").drop("subsets", "subset_bit")

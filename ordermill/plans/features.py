@@ -69,7 +69,7 @@ def _log_report(prepared: PreparedFeatures) -> None:
     account = prepared.account
     log.info("read %d customers and %d orders", account.customer_rows, account.order_rows)
     log.info("amount fences: %s", prepared.fences.statistics())
-    log.info("removed %d of %d price pairs as outliers or for lack of an amount", account.removed_pairs, account.distinct_pairs)
+    log.info("removed %d of %d price pairs (outliers or no amount)", account.removed_pairs, account.distinct_pairs)
     log.info("%d customers have no counted order", account.zero_order_customers)
     log.info(
         "the feature table has %d rows and %d columns, and begins:\n%s",

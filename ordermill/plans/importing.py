@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import UnreadableFieldsError, reporting_failure
 from ordermill.exports import CUSTOMER_EXPORT, ORDER_EXPORT, Export
-from ordermill.operators import audits, cleaning
+from ordermill.operators import audits, cleaning, order_files
 from ordermill.schemas import small_frame, stack
 from ordermill.session import concurrently, persisted
 from ordermill.sources.csv_exports import read_export
@@ -94,14 +94,23 @@ def quarantine_dropped_lines(warehouse: Warehouse, lines: Mapping[Export, DataFr
     """
 
     def quarantine(export: Export) -> DataFrame:
-        judged = cleaning.with_reason(cleaning.parse_lines(lines[export], export), export)
-        rejected = cleaning.rejected_lines(judged, export).select("line_no", "reason", "kept_line_no", "raw.*")
+        checked = cleaning.with_reason(cleaning.parse_lines(lines[export], export), export)
+        rejected = cleaning.rejected_lines(checked, export)
         stored = warehouse.table(f"{export.name}_rejected", dict(rejected.dtypes)).replace(rejected)
         return stored.selectExpr(f"'{export.name}' AS table_name", "line_no", "reason", "kept_line_no")
 
     return stack(concurrently(warehouse.spark, *(partial(quarantine, export) for export in lines)))
 
 
+def scan_order_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The typed, uncleaned records of uploaded files. Those without a full header go to ``skipped_files``."""
+    refused = order_files.check_headers(files).where("NOT accepted")
+    table = warehouse.table("skipped_files", order_files.HEADER_CHECK)
+    if skipped := table.replace(refused).count():
+        log.warning("%d files lack required columns and are skipped; see %s", skipped, table.folder.path)
+    return order_files.parse_records(files).select(*order_files.RECORD_POSITION, *ORDER_EXPORT.columns, "readable")
+
+
 def quarantine_schema(export: Export) -> dict[str, str]:
     """The columns of an invalid line, after its position: the reason and the loaded fields as given."""
     return {"reason": "STRING"} | dict.fromkeys(export.headers, "STRING")
@@ -113,14 +122,14 @@ def _target(warehouse: Warehouse, export: Export) -> Table:
 
 def _stage(warehouse: Warehouse, export: Export, lines: DataFrame) -> tuple[Folder, dict]:
     """Clean one export into a staged table. The text is parsed once, and only invalid lines keep theirs."""
-    judged = cleaning.with_reason(cleaning.parse_lines(lines, export), export)
+    checked = cleaning.with_reason(cleaning.parse_lines(lines, export), export)
     quarantine = warehouse.table(f"{export.name}_quarantine", {"line_no": "BIGINT"} | quarantine_schema(export))
-    with persisted(judged.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)"))) as judged:
+    with persisted(checked.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)"))) as checked:
         counts, staged, _ = concurrently(
             warehouse.spark,
-            lambda: _count_lines(judged, export),
-            lambda: _target(warehouse, export).stage(cleaning.kept_rows(judged, export)),
-            lambda: quarantine.replace(judged.where("reason IS NOT NULL").select("line_no", "reason", "raw.*")),
+            lambda: _count_lines(checked, export),
+            lambda: _target(warehouse, export).stage(cleaning.kept_rows(checked, export)),
+            lambda: quarantine.replace(checked.where("reason IS NOT NULL").select("line_no", "reason", "raw.*")),
         )
     rows_stored = warehouse.spark.read.schema(f"{export.key} BIGINT").parquet(staged.path).count()
     for header, missing in zip(export.headers, counts.pop("missing")):
@@ -132,8 +141,8 @@ def _stage(warehouse: Warehouse, export: Export, lines: DataFrame) -> tuple[Fold
     return staged, report
 
 
-def _count_lines(judged: DataFrame, export: Export) -> dict:
-    counts = judged.agg(
+def _count_lines(checked: DataFrame, export: Export) -> dict:
+    counts = checked.agg(
         F.expr("count(*) AS lines_read"),
         F.expr("count_if(reason = 'unreadable') AS unreadable_lines"),
         F.expr("count_if(reason IN ('negative_amount', 'missing_amount')) AS amount_removed"),

@@ -4,16 +4,14 @@ Each job writes only the rows that change, as a single commit. So a stopped job
 and running it again with the same input changes nothing more.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.measures import week_end
 from ordermill.operators.cleaning import mergeable_orders
 from ordermill.operators.features import build_features
-from ordermill.operators.filters import DateRange, Filters, orders_within
-from ordermill.operators.merging import changed_rows, overlay
+from ordermill.operators.filters import DateRange, orders_within
+from ordermill.operators.merging import changed_rows, counterparts, overlay
 from ordermill.operators.outliers import exact_fences, price_pairs
 from ordermill.operators.weeks import week_totals
 from ordermill.schemas import WEEKLY_REVENUE
@@ -26,8 +24,8 @@ def merge_into(table: Table, incoming: DataFrame) -> DataFrame:
 
     Returns the merged table with each row's ``action``: 'inserted', 'updated' or 'kept'.
     """
-    before = table.read()
-    changes = table.upsert(changed_rows(before, incoming, table.key))
+    before, incoming = table.read(), materialize(incoming)
+    changes = table.upsert(changed_rows(counterparts(before, incoming, table.key), incoming, table.key))
     return overlay(before.selectExpr("*", "'kept' AS action"), changes, table.key)
 
 
@@ -54,15 +52,15 @@ def refresh_weekly_revenue(weekly: Table, orders: DataFrame, incoming: DataFrame
     Those are the weeks that incoming orders enter and the weeks that their stored versions leave. The calendar
     bounds their number, so they become a filter that reaches the scan of the orders.
     """
-    with persisted(incoming):
-        replaced = orders.join(incoming.select("order_id"), "order_id", "left_semi")
-        weeks = orders_within(replaced.unionByName(incoming)).select(week_end()).distinct()
-        touched = sorted(row.week_end for row in weeks.collect())
-        if touched:
-            span = Filters(DateRange(touched[0] - timedelta(days=6), touched[-1]))
-            merged = orders_within(overlay(orders, incoming, "order_id"), span).select("*", week_end())
-            totals = week_totals(merged.where(F.col("week_end").isin(touched)), customers)
-            weekly.upsert(totals.select(*WEEKLY_REVENUE), delete=weekly.read().where(F.col("week_end").isin(touched)))
+    incoming = materialize(incoming)
+    old_and_new = counterparts(orders, incoming, "order_id").unionByName(incoming)
+    sundays = orders_within(old_and_new).select(F.unix_date(week_end())).distinct()
+    if touched := sorted(day for (day,) in sundays.collect()):
+        span = f"order_date BETWEEN date_from_unix_date({touched[0] - 6}) AND date_from_unix_date({touched[-1]})"
+        is_touched = f"unix_date(week_end) IN ({', '.join(map(str, touched))})"
+        merged = orders_within(overlay(orders, incoming, "order_id")).where(span).select("*", week_end())
+        totals = week_totals(merged.where(is_touched), customers).select(*WEEKLY_REVENUE)
+        weekly.upsert(totals, delete=weekly.read().where(is_touched))
     return weekly.read()
 
 

@@ -67,7 +67,7 @@ def predict_with_forest(labelled: DataFrame, params: ForestParams = ForestParams
 
 
 def evaluate_logistic(labelled: DataFrame, features: tuple[str, ...] = FEATURES) -> LogisticReports:
-    """Train the logistic model and judge it in every way. All 32 fits that this takes share their passes."""
+    """Train the logistic model and assess it in every way. All 32 fits that this takes share their passes."""
     spark = labelled.sparkSession
     folds = stratified_folds(with_split(labelled))
     wanted = {"regularization": studies.RegularizationComparison(folds.rows, features)}
@@ -94,7 +94,7 @@ def evaluate_logistic(labelled: DataFrame, features: tuple[str, ...] = FEATURES)
 def search_forest(
     labelled: DataFrame, grid: Mapping[str, Sequence] = forest.SEARCH_GRID, features: tuple[str, ...] = FEATURES
 ) -> ForestReports:
-    """Cross-validate every candidate on the training split, refit the best and judge it on the other splits.
+    """Cross-validate every candidate on the training split, refit the best and score it on the other splits.
 
     Of candidates with equal scores, the first in the grid wins.
     """
@@ -115,7 +115,9 @@ def search_forest(
     importance = [{"feature": name, "importance": share} | asdict(best) for name, share in model.importances.items()]
     spark = labelled.sparkSession
     return ForestReports(
-        small_frame(spark, search, FOREST_SEARCH), small_frame(spark, importance, FOREST_IMPORTANCE), holdout.test_report()
+        search=small_frame(spark, search, FOREST_SEARCH),
+        importance=small_frame(spark, importance, FOREST_IMPORTANCE),
+        test_report=holdout.test_report(),
     )
 
 

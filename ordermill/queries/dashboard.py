@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators import estimates, filter_options, metrics, saved_settings, weeks
+from ordermill.operators import cohorts, estimates, filter_options, metrics, saved_settings, weeks
 from ordermill.operators.cleaning import mergeable_orders
 from ordermill.operators.filters import Filters, filter_orders, orders_within
 from ordermill.operators.ranking import top_customers
@@ -86,6 +86,12 @@ def weekly_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.weekly_leaders(orders_within(orders), customers)
 
 
+def monthly_repeat_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in every later month, and for how much."""
+    orders, customers = orders_and_customers(spark, data_dir)
+    return cohorts.monthly_cohorts(orders_within(orders), customers)
+
+
 def weekly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's revenue before and after the stored weekly table is refreshed for the order export."""
     orders, customers = orders_and_customers(spark, data_dir)

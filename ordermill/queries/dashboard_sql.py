@@ -120,6 +120,16 @@ SELECT *, CAST(row_number() OVER (PARTITION BY week_end {_BY_REVENUE}) AS INTEGE
        CAST(sum(total_revenue) OVER (PARTITION BY week_end) AS DECIMAL(28,2)) AS week_revenue
 FROM totals QUALIFY revenue_rank <= 10"""
 
+MONTHLY_COHORTS = f"""
+WITH {_JOINED},
+kept AS (
+    SELECT *, CAST(date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+    FROM joined WHERE {_COUNTS}),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS size FROM kept GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, order_date) AS INTEGER) AS months_later, {_SUMMARY},
+       unique_customers / size AS active_share
+FROM kept JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_later, size"""
+
 WEEKS_BEFORE_AND_AFTER_MERGE = f"""
 WITH {MERGED_ORDERS},
 counted AS (

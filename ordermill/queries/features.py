@@ -11,6 +11,7 @@ from ordermill.operators.outliers import FENCE_STATISTICS, exact_fences, price_p
 from ordermill.plans.features import prepare_features, write_features
 from ordermill.plans.incremental import refresh_features
 from ordermill.queries.inputs import orders_and_customers
+from ordermill.session import materialize
 from ordermill.sources.tables import read_table
 from ordermill.sources.warehouse import Warehouse
 
@@ -79,8 +80,8 @@ def customer_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, customers = orders_and_customers(spark, data_dir)
     table = Warehouse.scratch(spark).customer_features
     write_features(table, orders, customers)
-    merged_orders = overlay(orders, mergeable_orders(read_table(spark, data_dir, "order_export")), "order_id")
-    refreshed = refresh_features(table, merged_orders, customers)
+    incoming = materialize(mergeable_orders(read_table(spark, data_dir, "order_export")))
+    refreshed = refresh_features(table, overlay(orders, incoming, "order_id"), customers)
     return schemas.conform(refreshed, schemas.LABELLED_CUSTOMERS, keep=["action != 'kept' AS changed"])
 
 

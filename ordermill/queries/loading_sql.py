@@ -2,11 +2,11 @@
 
 from ordermill.queries.shared_sql import CUSTOMER_LINES, EXPORT_FIELDS, MERGED_ORDERS, ORDER_LINES
 
-_JUDGED_LINES = f"""{CUSTOMER_LINES}, {ORDER_LINES},
+_CHECKED_LINES = f"""{CUSTOMER_LINES}, {ORDER_LINES},
 keyed_lines AS (
     SELECT 'customer_export' AS export, line_no, customer_id AS key_value, reason FROM customer_lines
     UNION ALL SELECT 'order_export', line_no, order_id, reason FROM order_lines),
-judged_lines AS (
+checked_lines AS (
     SELECT export, line_no, first_line_no,
            coalesce(reason, CASE WHEN line_no > first_line_no THEN 'duplicate' ELSE 'kept' END) AS outcome
     FROM (SELECT *, min(line_no) OVER (PARTITION BY export, key_value, reason) AS first_line_no FROM keyed_lines))"""
@@ -16,7 +16,7 @@ IMPORTED_CUSTOMERS = f"WITH {CUSTOMER_LINES} SELECT customer_id, customer_name F
 IMPORTED_ORDERS = f"WITH {ORDER_LINES} FROM imported_orders"
 
 IMPORT_ACCOUNT = f"""
-WITH {_JUDGED_LINES}
+WITH {_CHECKED_LINES}
 SELECT table_name, count(line_no) AS lines_read,
        count(*) FILTER (outcome = 'unreadable') AS unreadable_lines,
        count(*) FILTER (outcome IN ('negative_amount', 'missing_amount')) AS amount_removed,
@@ -24,17 +24,17 @@ SELECT table_name, count(line_no) AS lines_read,
        count(*) FILTER (outcome = 'duplicate') AS duplicates_removed,
        count(*) FILTER (outcome = 'kept') AS rows_stored
 FROM (VALUES ('customers', 'customer_export'), ('orders', 'order_export')) t (table_name, export)
-LEFT JOIN judged_lines USING (export)
+LEFT JOIN checked_lines USING (export)
 GROUP BY table_name"""
 
 UNREADABLE_FIELDS = f"""
 WITH {EXPORT_FIELDS} SELECT table_name, line_no, column_name, field_text FROM export_fields WHERE bad"""
 
 REJECTED_LINES = f"""
-WITH {_JUDGED_LINES}
+WITH {_CHECKED_LINES}
 SELECT export AS table_name, line_no, outcome AS reason,
        CASE WHEN outcome = 'duplicate' THEN first_line_no END AS kept_line_no
-FROM judged_lines WHERE outcome != 'kept'"""
+FROM checked_lines WHERE outcome != 'kept'"""
 
 UPSERTED_ORDERS = f"""
 WITH {MERGED_ORDERS}

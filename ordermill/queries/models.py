@@ -1,4 +1,4 @@
-"""Queries that train, judge and apply the repeat-customer models."""
+"""Queries that train, evaluate and apply the repeat-customer models."""
 
 import logging
 from collections.abc import Callable
@@ -16,6 +16,7 @@ from ordermill.operators.filters import DateRange
 from ordermill.operators.outliers import exact_fences, price_pairs
 from ordermill.plans import training
 from ordermill.plans.end_to_end import run_to_predictions
+from ordermill.plans.features import write_features
 from ordermill.queries.inputs import REPORT_YEAR, both_exports_as_csv, orders_and_customers
 from ordermill.session import materialize, persisted
 from ordermill.sources.tables import read_table
@@ -85,6 +86,13 @@ def logistic_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return HoldoutResult(training.predict_with_logistic(_labelled(spark, data_dir))).test_report()
 
 
+@_empty_if_untrainable(evaluation.THRESHOLD_OPTIONS)
+def logistic_threshold_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade of precision against recall on the validation rows, for decision thresholds from 0.05 to 0.95."""
+    predictions = training.predict_with_logistic(_labelled(spark, data_dir))
+    return evaluation.threshold_options(predictions.where("split = 'validation'"))
+
+
 @_empty_if_untrainable(studies.CrossValidation.schema)
 def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's accuracy on each of five folds of all labelled rows, and their mean."""
@@ -130,6 +138,12 @@ def forest_search_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.store_reports(Warehouse.scratch(spark), "forest", reports).search
 
 
+@_empty_if_untrainable(evaluation.CLASSIFICATION_REPORT)
+def forest_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support on the test rows, if the best forest of the search passes validation."""
+    return training.search_forest(_labelled(spark, data_dir)).test_report
+
+
 @_empty_if_untrainable(training.FOREST_IMPORTANCE)
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the impurity that the best forest removes, with that forest's parameters."""
@@ -157,6 +171,18 @@ def next_period_repeat_model(
     return training.predict_with_logistic(materialize(labelled))
 
 
+@_empty_if_untrainable(training.SPLIT_ACCURACY)
+def stored_features_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``logistic_train_evaluate``, on the feature table prepared from the stored orders and customers.
+
+    That table's label follows from its order count, so expect an accuracy close to 1.
+    """
+    warehouse = Warehouse.scratch(spark)
+    write_features(warehouse.customer_features, *orders_and_customers(spark, data_dir))
+    reports = training.evaluate_logistic(warehouse.customer_features.read())
+    return training.store_reports(warehouse, "logistic", reports).accuracy
+
+
 def score_stored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored customer's repeat score, by a model trained on the labelled rows, saved and loaded again."""
     warehouse = Warehouse.scratch(spark)

@@ -6,7 +6,8 @@ SELECT customer_id, repeat_customer,
 FROM labelled_customers"""
 
 REVENUE_RULE_REPORT = """
-WITH scored AS (SELECT repeat_customer AS truth, CAST(total_revenue > 3000 AS INTEGER) AS guess FROM labelled_customers),
+WITH scored AS (
+    SELECT repeat_customer AS truth, CAST(total_revenue > 3000 AS INTEGER) AS guess FROM labelled_customers),
 counts AS (
     SELECT label, (SELECT count(*) FROM scored WHERE truth = label) AS support,
            (SELECT count(*) FROM scored WHERE guess = label) AS guesses,

@@ -44,3 +44,8 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer ids in the orders and training tables that the customers table lacks."""
     customers, *children = read_tables(spark, data_dir, *STORED_TABLES)
     return stack(audits.orphan_keys(rows, name, customers) for rows, name in zip(children, STORED_TABLES[1:]))
+
+
+def repeated_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order files that are exact copies of an earlier upload, and that upload."""
+    return audits.repeated_uploads(read_table(spark, data_dir, "order_files"))

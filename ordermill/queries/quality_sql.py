@@ -60,3 +60,7 @@ FROM (SELECT 'stored_orders' AS table_name, customer_id FROM stored_orders
       UNION ALL SELECT 'labelled_customers', customer_id FROM labelled_customers)
 WHERE customer_id NOT IN (SELECT customer_id FROM stored_customers)
 GROUP BY table_name, customer_id"""
+
+REPEATED_UPLOADS = """
+SELECT file_id, file_name, min(file_id) OVER (PARTITION BY csv_text) AS first_file_id
+FROM order_files QUALIFY file_id > first_file_id"""

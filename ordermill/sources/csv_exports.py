@@ -7,6 +7,7 @@ from ordermill.errors import reporting_failure
 from ordermill.exports import Export
 from ordermill.operators.ranking import with_running_totals
 from ordermill.schemas import Schema, ddl, require_columns
+from ordermill.session import materialize
 
 # RFC 4180: a quote is escaped by doubling it, and neither a backslash nor white space is special.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -36,12 +37,17 @@ def read_export(spark: SparkSession, path: str, export: Export, multiline: bool
 
 
 def _numbered(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Number the records from 1. One task reads a file split in order, so only split sizes need sorting."""
-    placed = lines.selectExpr(
-        *columns,
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
+    """Number the records from 1. One task reads a file split in order, so only split sizes need sorting.
+
+    How files are split depends on the executors alive at the time, so they are read just once.
+    """
+    placed = materialize(
+        lines.selectExpr(
+            *columns,
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS place",
+        )
     )
     splits = placed.groupBy("file", "split").agg(F.expr("max(place) AS last_place"), F.expr("count(*) AS size"))
     ends = with_running_totals(splits, [F.asc("file"), F.asc("split")], {"last_line_no": "size"})

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import SPARK_ERRORS, StorageError, reporting_failure
+from ordermill.functions.fields import MAX_NAME_LENGTH
 from ordermill.schemas import Schema, conform
 from ordermill.session import is_single_process
 
@@ -16,7 +17,7 @@ SETTINGS_PREFIX = "spark.ordermill.jdbc."
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. ``properties`` go to JDBC as they are: user, password, type overrides and so on.
+    """Connection settings. ``properties`` go to JDBC as they are: user, password and so on.
 
     ``connections`` bounds how many tasks use the database at once, for reading and for writing.
     """
@@ -41,6 +42,9 @@ class Database:
     def replace(self, table: str, rows: DataFrame, schema: Schema) -> None:
         """Create the table anew with the schema's types, and insert the rows in batches."""
         writer = conform(rows, schema).write.options(batchsize=self.batch_rows, numPartitions=self.connections)
+        # Derby's VARCHAR counts UTF-16 units and refuses Spark's null strings, so there names stay a CLOB.
+        if "customer_name" in schema and not self.url.startswith("jdbc:derby"):
+            writer.option("createTableColumnTypes", f"customer_name VARCHAR({MAX_NAME_LENGTH})")
         with reporting_failure(f"replacing database table {table}"):
             writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
 
@@ -71,15 +75,13 @@ class Database:
 
 
 @contextmanager
-def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The session's database or, if a single-process session names none, an empty in-memory one.
+def in_memory_database(spark: SparkSession) -> Iterator[Database]:
+    """An empty database inside the application's own process, dropped again on exit.
 
-    That one is Spark's bundled Derby and is dropped again on exit. It opens no port, and for that reason
-    cannot serve executors in other processes.
+    It is Spark's bundled Derby. It opens no port, and for that reason cannot serve executors in other processes.
     """
-    if spark.conf.get(f"{SETTINGS_PREFIX}url", None) or not is_single_process(spark):
-        yield Database.of_session(spark)
-        return
+    if not is_single_process(spark):
+        raise StorageError("an in-memory database needs a local master; pass one that all executors can reach")
     url = f"jdbc:derby:memory:{uuid4().hex}"
     # Otherwise Derby leaves a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -22,6 +22,8 @@ from ordermill.session import scratch_folder
 from ordermill.sources.folders import Folder
 
 MAX_CHANGE_COMMITS = 16
+# A later commit wins, and within one commit a row wins over the deletion of its key.
+_CHANGE_ORDER = "2 * CAST(left(substring_index(_metadata.file_path, '/', -2), 10) AS BIGINT) + IF(deleted, 0, 1)"
 
 
 class _Commits:
@@ -72,7 +74,7 @@ class Table(_Commits):
             return rows
         changed = self._scan(changes, {"deleted": "BOOLEAN"})
         if len(changes) > 1:
-            changed = latest_per_key(changed, self.key, "_metadata.file_path")
+            changed = latest_per_key(changed, self.key, _CHANGE_ORDER)
         return overlay(rows, changed, self.key).where("deleted IS NULL").selectExpr(*self.schema)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -98,7 +100,7 @@ class Table(_Commits):
         typed = schemas.conform(rows, self.schema, [name for name in rows.columns if name not in self.schema])
         changes = typed.selectExpr("*", "CAST(NULL AS BOOLEAN) AS deleted")
         if delete is not None:
-            changes = overlay(delete.selectExpr(self.key, "true AS deleted"), changes, self.key)
+            changes = schemas.stack([changes, delete.selectExpr(self.key, "true AS deleted")])
         if self.has(label):
             commit = self.folder / f"[0-9]*.{label}"
         else:

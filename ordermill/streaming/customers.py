@@ -43,10 +43,9 @@ class OrdersWithCustomers:
         self.table = runner.warehouse.append_table("orders_with_customers", schemas.NAMED_ORDERS)
 
     def start(self, accepted_orders: DataFrame, accepted_customers: DataFrame) -> StreamingQuery:
-        arrivals = schemas.stack(
-            [accepted_orders.selectExpr("*", "true AS is_order"), accepted_customers.selectExpr("*", "false AS is_order")]
-        )
-        return self.runner.each_batch("orders_with_customers", arrivals, self._match)
+        orders = accepted_orders.selectExpr("*", "true AS is_order")
+        customers = accepted_customers.selectExpr("*", "false AS is_order")
+        return self.runner.each_batch("orders_with_customers", schemas.stack([orders, customers]), self._match)
 
     def _match(self, arrivals: DataFrame, label: str) -> None:
         self.customers.append(arrivals.where("NOT is_order"), label)
@@ -73,7 +72,8 @@ class RepeatAnnouncements:
 
     def start(self, accepted_orders: DataFrame) -> StreamingQuery:
         if not self.stored_counts.exists():
-            self.stored_counts.replace(self.stored_orders.groupBy("customer_id").agg(F.expr("count(*) AS stored_order_count")))
+            counts = self.stored_orders.groupBy("customer_id").agg(F.expr("count(*) AS stored_order_count"))
+            self.stored_counts.replace(counts)
         return self.runner.each_batch("repeat_announcements", accepted_orders, self._count)
 
     def announced(self) -> DataFrame:

@@ -72,7 +72,8 @@ class LiveSummary:
         """Follow an append-only stream of unique orders. Until the first arrives, the summary is all zeros."""
         if not self.table.exists():
             self.table.replace(summarize(self.totals.read()))
-        return self.runner.each_batch("live_summary", customer_totals(orders_within(orders, self.filters)), self._publish)
+        totals = customer_totals(orders_within(orders, self.filters))
+        return self.runner.each_batch("live_summary", totals, self._publish)
 
     def _publish(self, changed_totals: DataFrame, label: str) -> None:
         self.totals.upsert(qualifying(changed_totals, self.customers, self.filters), label=label)

@@ -130,14 +130,15 @@ def _settings(rng: random.Random) -> list[tuple]:
 
 
 def _id_text(rng: random.Random, number: int) -> str | None:
-    return rng.choice(ODD_IDS) if rng.random() < 0.12 else rng.choice(["{}", "{}", "{}.0", " {:+}", "{:05} "]).format(number)
+    spellings = ["{}", "{}", "{}.0", " {:+}", "{:05} "]
+    return rng.choice(ODD_IDS) if rng.random() < 0.12 else rng.choice(spellings).format(number)
 
 
 def _order_fields(rng: random.Random, day: int) -> tuple:
     created = date(2024, 5, 1) + timedelta(day - rng.choice([0, 0, 0, 3, 7, 40]))
     return (
         _id_text(rng, rng.randrange(500, 2000)),
-        rng.choice(ODD_AMOUNTS) if rng.random() < 0.15 else rng.choice(["500", "1000.00", f"{rng.random() * 9000:.3f}"]),
+        rng.choice(ODD_AMOUNTS if rng.random() < 0.15 else ["500", "1000.00", f"{rng.random() * 9000:.3f}"]),
         rng.choice(ODD_TIMES) if rng.random() < 0.12 else f"{created} {rng.randrange(24):02}:30:00",
         _id_text(rng, _customer(rng, 260)),
         rng.choice(NAMES),

@@ -37,6 +37,7 @@ EQUIVALENT_SQL = {
     quality.nonpositive_amount_audit: quality_sql.NONPOSITIVE_ORDERS,
     quality.duplicate_key_audit: quality_sql.REPEATED_KEYS,
     quality.orphan_key_audit: quality_sql.ORPHAN_KEYS,
+    quality.repeated_upload_audit: quality_sql.REPEATED_UPLOADS,
     dashboard.dashboard_refresh: dashboard_sql.STACKED_PANELS,
     dashboard.dashboard_filtered_orders: dashboard_sql.FILTERED_ORDERS,
     dashboard.dashboard_summary: dashboard_sql.FILTERED_SUMMARY,
@@ -51,6 +52,7 @@ EQUIVALENT_SQL = {
     dashboard.customer_revenue_ranking: dashboard_sql.REVENUE_RANKING,
     dashboard.weekly_repeat_revenue: dashboard_sql.FIRST_AND_REPEAT_ORDERS,
     dashboard.weekly_top_customers: dashboard_sql.WEEKLY_TOP_CUSTOMERS,
+    dashboard.monthly_repeat_cohorts: dashboard_sql.MONTHLY_COHORTS,
     dashboard.weekly_revenue_refresh: dashboard_sql.WEEKS_BEFORE_AND_AFTER_MERGE,
     dashboard.exports_to_dashboard: dashboard_sql.IMPORTED_WEEKLY_SUMMARIES,
     features.amount_outlier_bounds: features_sql.OUTLIER_BOUNDS,

@@ -3,7 +3,7 @@
 import pytest
 
 from ordermill.cli import main
-from ordermill.sources.database import session_database
+from ordermill.sources.database import in_memory_database
 from ordermill.sources.warehouse import Warehouse
 from tests.helpers import rows_of, stored_rows
 
@@ -15,7 +15,8 @@ def exports(tmp_path):
     """The arguments for 120 customers, of which the first 60 have two orders and the others one."""
     customers, orders = tmp_path / "customers.csv", tmp_path / "orders.csv"
     customers.write_text("customer_id,name\n" + "".join(f"{n},Customer {n}\n" for n in range(120)))
-    orders.write_text(f"{ORDER_HEADER}\n" + "".join(f"{n},{100 + n},2024-01-{1 + n % 28:02},{n % 120}\n" for n in range(180)))
+    lines = (f"{n},{100 + n},2024-01-{1 + n % 28:02},{n % 120}" for n in range(180))
+    orders.write_text("\n".join([ORDER_HEADER, *lines]))
     return ["--customers", str(customers), "--orders", str(orders)]
 
 
@@ -57,9 +58,10 @@ def test_streams_and_uploads(run, warehouse, exports, tmp_path):
 
 
 def test_tables_travel_through_a_database(spark, run, warehouse, exports, tmp_path, session_settings):
-    with session_database(spark) as database:
+    with in_memory_database(spark) as database:
         session_settings({"spark.ordermill.jdbc.url": database.url})
-        assert run("import", *exports) == run("database", "push") == main(["database", str(tmp_path / "copy"), "pull"]) == 0
+        assert run("import", *exports) == run("database", "push") == 0
+        assert main(["database", str(tmp_path / "copy"), "pull"]) == 0
     assert rows_of(Warehouse(spark, str(tmp_path / "copy")).orders.read()) == rows_of(warehouse.orders.read())
 
 

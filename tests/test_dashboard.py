@@ -49,7 +49,8 @@ def test_a_time_on_the_last_day_is_in_range(spark):
 def test_options_reach_the_largest_row_count_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(filter_options, "OPTIONS_PER_CHUNK", 3)
     rows = [order(None, 1, "2024-01-01", 1), *(order(n, 1, "2024-01-01", 1 + n // 9) for n in range(11))]
-    options = filter_options.summaries_by_min_orders(frame(spark, ORDERS, *rows), frame(spark, CUSTOMERS, (1, ""), (2, "")))
+    customers = frame(spark, CUSTOMERS, (1, "a"), (2, "b"))
+    options = filter_options.summaries_by_min_orders(frame(spark, ORDERS, *rows), customers)
     assert rows_of(options) == [(1, 12, 2, 11), (2, 12, 2, 11), *((n, 10, 1, 9) for n in range(3, 10)), (10, 0, 0, 0)]
 
 

@@ -8,7 +8,7 @@ import pytest
 from ordermill.errors import StorageError
 from ordermill.plans import databases
 from ordermill.schemas import CUSTOMERS, ORDERS
-from ordermill.sources.database import Database, session_database
+from ordermill.sources.database import Database, in_memory_database
 from ordermill.sources.folders import Folder
 from tests.helpers import frame, order, rows_of
 
@@ -38,13 +38,14 @@ def test_declared_tables_refuse_rows_that_break_their_keys_or_types(spark, tmp_p
         (None, "null_key"), (2, "repeated_key"), (2, "repeated_key"), (3, "name_too_long"),
     ]
     assert rows_of(spark.table("shop.refused_orders").select("order_id", "violation")) == [
-        (None, "null_key"), (3, "amount_out_of_range"), (4, "unknown_customer"), (5, "repeated_key"), (5, "repeated_key"),
+        (None, "null_key"), (3, "amount_out_of_range"), (4, "unknown_customer"),
+        (5, "repeated_key"), (5, "repeated_key"),
     ]
     assert spark.table("shop.customer_data").isEmpty()
 
 
 def test_database_tables_are_replaced_and_read_by_column(spark):
-    with session_database(spark) as database:
+    with in_memory_database(spark) as database:
         database.replace("orders", frame(spark, ORDERS, order(1, 1, None, 1)), ORDERS)
         rows = [order(None, "0.01", "1999-12-31", 7), *(order(2**40 + n, n, None, 7) for n in range(1200))]
         database.replace("orders", frame(spark, ORDERS, *rows), ORDERS)

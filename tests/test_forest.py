@@ -16,12 +16,13 @@ from ordermill.sources.tables import read_table
 from tests.datasets import labelled_rows
 from tests.helpers import frame, rows_of, sql_rows
 
+MISLABELLED = "abs(repeat_customer - CAST(total_orders > 1 AS INT))"
 SMALL_GRID = {"trees": (10, 30), "max_depth": (0, 2)}
 
 
 def accuracy_floor(data_dir: str, row_count: int) -> float:
     """Nearly what the rule behind the labels achieves, less the sampling error of ``row_count`` rows."""
-    [(noise,)] = sql_rows(data_dir, "SELECT avg(abs(repeat_customer - (total_orders > 1)::INT)) FROM labelled_customers")
+    [(noise,)] = sql_rows(data_dir, f"SELECT avg({MISLABELLED}) FROM labelled_customers")
     return 1 - 1.25 * noise - 1 / sqrt(row_count)
 
 
@@ -32,7 +33,8 @@ def recursive_tree(counts: np.ndarray, min_leaf: int, max_depth: int, min_split:
         return 2 * part[:, 0].sum() * part[:, 1].sum() / part.sum()
 
     filled = np.flatnonzero(counts.sum(axis=1))
-    cuts = [cut for cut in (filled[:-1] + filled[1:]) // 2 + 1 if min(counts[:cut].sum(), counts[cut:].sum()) >= min_leaf]
+    midpoints = (filled[:-1] + filled[1:]) // 2 + 1
+    cuts = [cut for cut in midpoints if min(counts[:cut].sum(), counts[cut:].sum()) >= min_leaf]
     if not cuts or not impurity(counts) or counts.sum() < min_split or 0 < max_depth <= depth:
         return [counts[:, 1].sum() / counts.sum()] * len(counts)
     best = min(cuts, key=lambda cut: round(impurity(counts[:cut]) + impurity(counts[cut:]), 9))
@@ -101,9 +103,19 @@ def test_search_scores_the_whole_grid(spark, filled_dir):
     assert search[~search.is_best][["validation_accuracy", "test_accuracy"]].isna().all(axis=None)
 
 
+def test_the_best_forest_is_reported_on_the_test_rows(spark, awkward_dir):
+    test_rows = models.train_val_test_split(spark, awkward_dir).where("split = 'test'")
+    report = {row.report_row: row for row in models.forest_test_report(spark, awkward_dir).collect()}
+    assert report["1"].support == test_rows.where("repeat_customer = 1").count()
+    assert report["weighted avg"].recall_score >= accuracy_floor(awkward_dir, test_rows.count())
+
+
 def test_cross_validation_does_not_see_the_held_out_fold(spark):
     unlearnable = spark.range(600).selectExpr(
-        "id AS customer_id", "id AS total_orders", "hash(id) AS total_revenue", "pmod(hash(id, 1), 2) AS repeat_customer"
+        "id AS customer_id",
+        "id AS total_orders",
+        "hash(id) AS total_revenue",
+        "pmod(hash(id, 1), 2) AS repeat_customer",
     )
     trainer, params = ForestTrainer(stratified_folds(unlearnable)), ForestParams(trees=30)
     assert trainer.fit(params).transform(unlearnable).where("prediction = repeat_customer").count() > 540
@@ -129,11 +141,12 @@ def test_importance_goes_to_the_feature_that_decides(spark):
 
 
 def test_importances_of_the_best_forest_add_up_to_one(spark, awkward_dir):
-    importances = {row.feature: row.importance for row in models.forest_feature_importance(spark, awkward_dir).collect()}
+    importances = dict(models.forest_feature_importance(spark, awkward_dir).select("feature", "importance").collect())
     assert set(importances) == set(FEATURES) and sum(importances.values()) == pytest.approx(1)
 
 
 def test_both_models_are_compared_on_the_same_folds(spark, sample_dir):
     comparison = rows_of(models.model_comparison(spark, sample_dir))
-    assert [row[:3] for row in comparison] == [row[:3] for row in rows_of(models.logistic_cross_validation(spark, sample_dir))]
+    logistic_alone = rows_of(models.logistic_cross_validation(spark, sample_dir))
+    assert [row[:3] for row in comparison] == [row[:3] for row in logistic_alone]
     assert all(accuracy >= accuracy_floor(sample_dir, row_count) for _, row_count, _, accuracy in comparison)

@@ -65,7 +65,8 @@ def test_a_small_shop_from_exports_to_features(warehouse, exports):
     assert rows_of(dashboard.weekly_revenue) == [
         (date(2024, 1, day), revenue) for day, revenue in [(7, 200), (14, 200), (21, 0), (28, 5300)]
     ]
-    assert [row[0] for row in rows_of(filter_orders(orders, customers, Filters(min_amount=150, min_orders=2)))] == [3, 4]
+    frequent = filter_orders(orders, customers, Filters(min_amount=150, min_orders=2))
+    assert rows_of(frequent.select("order_id")) == [(3,), (4,)]
 
     features = prepare_features(warehouse, orders, customers)
     assert (features.fences.lower, features.fences.upper) == (Decimal("-131.25"), Decimal("518.75"))
@@ -162,4 +163,4 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, session_set
 def test_dropped_lines_keep_all_their_fields(spark, warehouse):
     lines = frame(spark, ORDER_EXPORT.line_schema, (8, "1.0", "6", None, "2", "again"), (3, "1", "5", "", "2", None))
     importing.quarantine_dropped_lines(warehouse, {ORDER_EXPORT: lines})
-    assert stored_rows(warehouse, "order_export_rejected") == [(8, "duplicate", 3, "1.0", "6", None, "2", "again")]
+    assert stored_rows(warehouse, "order_export_rejected") == [(8, "duplicate", 3, "1.0", "2", "6", None, "again")]

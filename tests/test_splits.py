@@ -16,7 +16,8 @@ def customers(spark, count: int):
 
 
 @pytest.mark.parametrize(
-    ("count", "sizes"), [(1114, (779, 167, 168)), (100, (70, 15, 15)), (170, (119, 25, 26)), (1, (0, 0, 1)), (0, (0, 0, 0))]
+    ("count", "sizes"),
+    [(1114, (779, 167, 168)), (100, (70, 15, 15)), (170, (119, 25, 26)), (1, (0, 0, 1)), (0, (0, 0, 0))],
 )
 def test_split_sizes_are_exact(spark, count, sizes):
     found = Counter(row.split for row in with_split(customers(spark, count), min_rows=0).collect())

@@ -129,7 +129,9 @@ def test_a_late_order_corrects_its_week_once(runner, orders, customers, tmp_path
     forget_last_batch(tmp_path, "live_weekly_revenue")
     orders.deliver("3,1,2024-01-01,1", "4,5,2024-01-15,2")
     await_all(job.start(intake.accepted_orders(orders.lines)))
-    assert rows_of(job.table.read()) == [(date(2024, 1, 7), 1, 1), (date(2024, 1, 14), 0, 0), (date(2024, 1, 21), 15, 2)]
+    assert rows_of(job.table.read()) == [
+        (date(2024, 1, 7), 1, 1), (date(2024, 1, 14), 0, 0), (date(2024, 1, 21), 15, 2),
+    ]
 
 
 def test_a_week_closes_only_after_more_than_seven_days_and_for_good(runner, take_in, tmp_path):
@@ -213,7 +215,8 @@ def test_a_repeated_amount_counts_once_across_batches(runner, take_in):
 def test_repeat_scores(spark, filled_dir):
     totals = run_sql(
         filled_dir,
-        f"""SELECT customer_id, count(DISTINCT total_amount) AS total_orders, sum(DISTINCT total_amount) AS total_revenue
+        f"""SELECT customer_id, count(DISTINCT total_amount) AS total_orders,
+                   sum(DISTINCT total_amount) AS total_revenue
             FROM ({streams_sql.ACCEPTED_LINES}) GROUP BY customer_id ORDER BY customer_id""",
     )
     model = Logistic(run_sql(filled_dir, "FROM labelled_customers").to_pandas())

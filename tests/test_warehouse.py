@@ -77,8 +77,9 @@ def test_a_reload_gives_the_same_table_when_repeated(spark, warehouse):
     warehouse.orders.replace(frame(spark, ORDERS, *kept, *dropped))
     loaded = order(2, 20, "2024-02-01", 1)
     incoming = frame(spark, ORDERS, loaded, order(4, 40, "2024-01-31", 1))
+    february = DateRange(date(2024, 2, 1), date(2024, 2, 29))
     for _ in range(2):
-        result = incremental.reload_date_range(warehouse.orders, incoming, DateRange(date(2024, 2, 1), date(2024, 2, 29)))
+        result = incremental.reload_date_range(warehouse.orders, incoming, february)
         assert rows_of(result.drop("reloaded")) == rows_of(warehouse.orders.read()) == [loaded, *kept]
 
 
