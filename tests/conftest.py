@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone far from UTC and with daylight saving shows up any date that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

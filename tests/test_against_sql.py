@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ordermill.queries import (
@@ -75,8 +77,28 @@ EQUIVALENT_SQL = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future result of each selected query. Small jobs leave most cores idle, so several run at a time."""
+    selected = dict.fromkeys(
+        item.callspec.params["query"] for item in request.session.items if item.module is request.module
+    )
+
+    def run(query):
+        return query(spark.newSession(), data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EQUIVALENT_SQL, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, data_dir, query):
-    actual, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, EQUIVALENT_SQL[query])
+def test_query_equals_its_sql(data_dir, results, query):
+    actual, expected = results[query].result(), run_sql(data_dir, EQUIVALENT_SQL[query])
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(actual, expected)

@@ -41,7 +41,8 @@ class Inbox:
 
 
 @pytest.fixture
-def runner(warehouse):
+def runner(warehouse, session_settings):
+    session_settings({"spark.sql.shuffle.partitions": "2"})
     return StreamRunner(warehouse)
 
 
