@@ -19,3 +19,8 @@ def revenue(amount: str = "total_amount", name: str = "total_revenue") -> Column
 def count_total(count: str, name: str | None = None) -> Column:
     """The sum of partial counts, 0 where there is nothing to add."""
     return F.expr(f"coalesce(sum({count}), 0) AS {name or count}")
+
+
+def order_totals() -> tuple[Column, Column, Column]:
+    """A group's total_revenue, order_count (its rows) and total_orders (its rows with an id)."""
+    return revenue(), F.expr("count(*) AS order_count"), F.expr("count(order_id) AS total_orders")

@@ -11,7 +11,8 @@ from ordermill import schemas
 from ordermill.functions.measures import count_total, revenue
 from ordermill.operators.filters import DateRange, Filters
 from ordermill.operators.joins import of_known_customers
-from ordermill.operators.outliers import Fences
+from ordermill.operators.outliers import Fences, exact_fences, price_pairs
+from ordermill.session import materialize, persisted
 
 # A customer with more counted orders than this is a repeat customer.
 REPEAT_THRESHOLD = 1
@@ -82,22 +83,24 @@ def feature_account(
     )
 
 
-def reconcile_revenue(orders: DataFrame, customers: DataFrame, fences: Fences) -> DataFrame:
+def reconcile_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per ordering customer: its revenue as stored, on the dashboard and in the features, and what explains it.
 
     feature_revenue and the losses to repeated amounts, outliers and a missing customer add up to stored_revenue.
     """
-    pairs = orders.groupBy("customer_id", "total_amount").agg(
-        revenue(name="stored"), revenue(f"IF({Filters().order_condition}, total_amount, NULL)", "shown")
-    )
-    per_customer = pairs.groupBy("customer_id").agg(
-        revenue("stored", "stored_revenue"),
-        revenue("shown", "shown"),
-        revenue(f"IF({fences.inside}, total_amount, NULL)", "kept"),
-        revenue("stored - total_amount", "repeated_amount_loss"),
-        revenue(f"IF({fences.inside}, NULL, total_amount)", "outlier_loss"),
-    )
-    return per_customer.join(customers.selectExpr("customer_id", "true AS found"), "customer_id", "left").selectExpr(
+    shown_count = F.expr(f"count_if({Filters().order_condition}) AS shown_count")
+    with persisted(price_pairs(orders, shown_count)) as pairs:
+        inside = exact_fences(pairs).inside
+        sums = materialize(
+            pairs.groupBy("customer_id").agg(
+                revenue("total_amount * order_count", "stored_revenue"),
+                revenue("total_amount * shown_count", "shown"),
+                revenue(f"IF({inside}, total_amount, NULL)", "kept"),
+                revenue("total_amount * (order_count - 1)", "repeated_amount_loss"),
+                revenue(f"IF({inside}, NULL, total_amount)", "outlier_loss"),
+            )
+        )
+    return sums.join(customers.selectExpr("customer_id", "true AS found"), "customer_id", "left").selectExpr(
         "customer_id",
         "found IS NOT NULL AS known",
         "stored_revenue",

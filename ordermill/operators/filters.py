@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.errors import DateRangeError
-from ordermill.operators.joins import with_customer_names
+from ordermill.operators.joins import hottest, with_customer_names
+from ordermill.session import materialize
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,7 @@ def filter_orders(orders: DataFrame, customers: DataFrame, filters: Filters = Fi
     """The orders of known customers that pass all three filters, with the customer's name."""
     schemas.require_columns(customers, schemas.CUSTOMERS, "customers")
     passing = orders_within(orders, filters)
-    frequent = (
-        passing.groupBy("customer_id")
-        .agg(F.expr("count(order_id) AS total_orders"))
-        .where(f"total_orders >= {filters.min_orders}")
-    )
-    return with_customer_names(passing, customers.join(frequent, "customer_id", "left_semi"))
+    counts = passing.groupBy("customer_id").agg(F.expr("count(order_id) AS total_orders"))
+    frequent = materialize(counts.where(f"total_orders >= {filters.min_orders}"))
+    hot = hottest(frequent, "customer_id", "total_orders")
+    return with_customer_names(passing, customers.join(frequent, "customer_id", "left_semi"), hot)

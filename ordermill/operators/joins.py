@@ -24,9 +24,9 @@ def of_unknown_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
     return totals.join(customers.select("customer_id"), "customer_id", "left_anti")
 
 
-def with_customer_names(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer_names(orders: DataFrame, customers: DataFrame, hot: list | None = None) -> DataFrame:
     """Each order with its customer's name. Orders of unknown customers drop out."""
-    return lookup_join(orders, customers.select("customer_id", "customer_name"), "customer_id", "order_id")
+    return lookup_join(orders, customers.select("customer_id", "customer_name"), "customer_id", "order_id", hot=hot)
 
 
 def lookup_join(
@@ -59,9 +59,9 @@ def lookup_join(
     return rows.join(lookup, condition, how).drop("lookup_key", "salt", "lookup_salt")
 
 
-def hottest(counts: DataFrame, key: str) -> list:
+def hottest(counts: DataFrame, key: str, count: str = "count") -> list:
     """The keys to salt, given each key's ``count``. Any key left out holds under 1 % of the rows, or few at all."""
-    frequent = counts.where(f"count >= {MIN_HOT_ROWS}").orderBy(F.desc("count"))
+    frequent = counts.where(f"{count} >= {MIN_HOT_ROWS}").orderBy(F.desc(count))
     return [row[key] for row in frequent.take(MAX_SALTED_KEYS)]
 
 

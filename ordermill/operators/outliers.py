@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from math import ceil, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.quantiles import RankIndex
@@ -60,9 +60,9 @@ class Fences:
         return dict(zip(FENCE_STATISTICS, (self.count, *map(float, values))))
 
 
-def price_pairs(orders: DataFrame) -> DataFrame:
+def price_pairs(orders: DataFrame, *aggregates: Column) -> DataFrame:
     """The distinct (customer_id, total_amount) pairs, each with the ``order_count`` that it stands for."""
-    return orders.groupBy("customer_id", "total_amount").agg(F.expr("count(*) AS order_count"))
+    return orders.groupBy("customer_id", "total_amount").agg(F.expr("count(*) AS order_count"), *aggregates)
 
 
 def exact_fences(amounts: DataFrame) -> Fences:

@@ -11,7 +11,7 @@ from ordermill.operators.outliers import FENCE_STATISTICS, exact_fences, price_p
 from ordermill.plans.features import prepare_features, write_features
 from ordermill.plans.incremental import refresh_features
 from ordermill.queries.inputs import orders_and_customers
-from ordermill.session import materialize
+from ordermill.session import materialize, persisted
 from ordermill.sources.tables import read_table
 from ordermill.sources.warehouse import Warehouse
 
@@ -71,8 +71,8 @@ def customer_features_all_orders(spark: SparkSession, data_dir: str) -> DataFram
 def customer_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that feature preparation removes, and the customers left without orders or labelled repeat."""
     orders, customers = orders_and_customers(spark, data_dir)
-    pairs = price_pairs(orders)
-    return features.feature_account(pairs, customers, exact_fences(pairs))
+    with persisted(price_pairs(orders)) as pairs:
+        return materialize(features.feature_account(pairs, customers, exact_fences(pairs)))
 
 
 def customer_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +87,7 @@ def customer_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the stored orders, the dashboard and the feature table show different revenue for each customer."""
-    orders, customers = orders_and_customers(spark, data_dir)
-    return features.reconcile_revenue(orders, customers, exact_fences(price_pairs(orders)))
+    return features.reconcile_revenue(*orders_and_customers(spark, data_dir))
 
 
 def _stored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Exports as CSV files with a header: a file, or a folder of files that share one header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from math import ceil
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.errors import reporting_failure
@@ -8,6 +10,7 @@ from ordermill.exports import Export
 from ordermill.operators.ranking import with_running_totals
 from ordermill.schemas import Schema, ddl, require_columns
 from ordermill.session import materialize
+from ordermill.sources.folders import ANY_FILE_AGE
 
 # RFC 4180: a quote is escaped by doubling it, and neither a backslash nor white space is special.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -18,8 +21,8 @@ READ_OPTIONS = _DIALECT | {
     # The default for this is NUL, which would then be dropped from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
-# A file with quoted line breaks cannot be split, so no single file may grow large.
-WRITE_OPTIONS = _DIALECT | {"quoteAll": True, "maxRecordsPerFile": 250_000}
+MIN_FILE_LINES, MAX_FILE_LINES = 10_000, 1_000_000
+MAX_BROADCAST_SPLITS = 200_000
 
 
 def read_export(spark: SparkSession, path: str, export: Export, multiline: bool = True) -> DataFrame:
@@ -51,16 +54,25 @@ def _numbered(lines: DataFrame, columns: list[str]) -> DataFrame:
     )
     splits = placed.groupBy("file", "split").agg(F.expr("max(place) AS last_place"), F.expr("count(*) AS size"))
     ends = with_running_totals(splits, [F.asc("file"), F.asc("split")], {"last_line_no": "size"})
+    if ends.count() <= MAX_BROADCAST_SPLITS:
+        ends = F.broadcast(ends)
     return placed.join(ends, ["file", "split"]).selectExpr("last_line_no - (last_place - place) AS line_no", *columns)
 
 
 def stream_export(spark: SparkSession, inbox: str, export: Export, schema: Schema | None = None) -> DataFrame:
     """The lines of the CSV files that arrive under ``inbox``, which must have the declared columns."""
     reader = spark.readStream.schema(ddl(schema or export.line_schema))
-    return reader.options(recursiveFileLookup=True, **READ_OPTIONS).csv(inbox)
+    return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE, **READ_OPTIONS).csv(inbox)
 
 
 def write_export(lines: DataFrame, path: str) -> str:
     """Write archived export lines, unchanged, as CSV files into a new folder, and return its path."""
-    lines.write.options(**WRITE_OPTIONS).csv(path)
+    csv_writer(lines, lines.count()).save(path)
     return path
+
+
+def csv_writer(lines: DataFrame, lines_per_read: int) -> DataFrameWriter:
+    """A writer of export files. They cannot be split later, so they are sized to give every core a share."""
+    share = ceil(lines_per_read / lines.sparkSession.sparkContext.defaultParallelism)
+    file_lines = min(max(share, MIN_FILE_LINES), MAX_FILE_LINES)
+    return lines.write.format("csv").options(quoteAll=True, maxRecordsPerFile=file_lines, **_DIALECT)

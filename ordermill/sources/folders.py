@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 from ordermill.errors import StorageError
 
+# Left to itself, a file stream silently skips files last modified a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Folder:

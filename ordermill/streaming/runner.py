@@ -1,13 +1,12 @@
 """Starting streams so that they resume after a stop and write each batch once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.session import persisted
+from ordermill.session import default_settings, is_single_process, persisted
 from ordermill.sources.warehouse import AppendTable, Table, Warehouse
 
 # The state holds a row per order or customer ever seen, so it belongs on disk and not in the executors' heaps.
@@ -65,7 +64,7 @@ class StreamRunner:
             .outputMode(mode)
             .trigger(**trigger)
         )
-        with _state_settings(rows.sparkSession):
+        with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
             return writer.start()
 
 
@@ -85,14 +84,13 @@ def _advance_state(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults for a stream, which copies the session's settings when it starts."""
+    if not is_single_process(spark):
+        return STATE_SETTINGS
+    return STATE_SETTINGS | {
+        # Spark never merges state partitions, and its default of 200 stores would swamp one machine.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # Hadoop's local file system keeps a checksum beside every file already.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }

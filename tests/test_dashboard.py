@@ -105,7 +105,7 @@ def test_large_customers(spark, data_dir):
         data_dir,
         f"""WITH {KEPT}
         SELECT customer_id, sum(total_amount) AS own, sum(sum(total_amount)) OVER () AS overall
-        FROM kept GROUP BY customer_id QUALIFY own * 1000 >= overall""",
+        FROM kept GROUP BY customer_id QUALIFY own * 1000 >= overall AND overall > 0""",
     )
     expected = [(customer_id, float(own), overall) for customer_id, own, overall in exact]
     assert rows_of(dashboard.approx_top_customers(spark, data_dir)) == expected

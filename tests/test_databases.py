@@ -44,6 +44,14 @@ def test_declared_tables_refuse_rows_that_break_their_keys_or_types(spark, tmp_p
     assert spark.table("shop.customer_data").isEmpty()
 
 
+def test_a_managed_table_is_never_dropped(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE theirs LOCATION '{tmp_path}/theirs'")
+    spark.range(3).write.saveAsTable("theirs.customers")
+    with pytest.raises(StorageError, match="managed table"):
+        databases.create_declared_tables("theirs", Folder(spark, str(tmp_path)))
+    assert spark.table("theirs.customers").count() == 3
+
+
 def test_database_tables_are_replaced_and_read_by_column(spark):
     with in_memory_database(spark) as database:
         database.replace("orders", frame(spark, ORDERS, order(1, 1, None, 1)), ORDERS)

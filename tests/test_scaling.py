@@ -18,7 +18,7 @@ REPORTS = [
     dashboard.dashboard_filtered_orders, dashboard.dashboard_summary, dashboard.dashboard_weekly_revenue,
     dashboard.dashboard_filter_bounds, dashboard.order_count_options, dashboard.settings_summaries,
     dashboard.settings_weekly_revenue, dashboard.weekly_repeat_revenue, dashboard.approx_top_customers,
-    features.customer_features_report, features.revenue_reconciliation, loading.customers_reload_diff,
+    dashboard.monthly_repeat_cohorts, features.revenue_reconciliation, loading.customers_reload_diff,
     loading.order_files_scan, quality.duplicate_key_audit, quality.orphan_key_audit, quality.post_load_audit,
 ]
 
