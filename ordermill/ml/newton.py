@@ -11,12 +11,17 @@ LOSS_MARGIN = 1e-9
 
 
 class Descent:
-    """The ``weights`` of one model, the intercept last. A step that raises the loss is halved until it fits."""
+    """The ``weights`` of one model, the intercept last.
+
+    A step that raises the loss shows that the start was a poor guess, and the descent begins again from zero,
+    where no row is saturated. From then on, such a step is halved until it lowers the loss.
+    """
 
     def __init__(self, start: np.ndarray, c: float):
         self.weights = self._accepted = start
         self.converged = False
         self._accepted_loss = np.inf
+        self._guessed = start.any()
         self._penalty = np.append(np.full(len(start) - 1, 1 / c), 0)
 
     def advance(self, loss: float, gradient: np.ndarray, pull: np.ndarray, curvature: np.ndarray) -> None:
@@ -26,7 +31,7 @@ class Descent:
         """
         loss += self._penalty @ self.weights**2 / 2
         if not loss <= self._accepted_loss * (1 + LOSS_MARGIN):
-            self.weights = (self.weights + self._accepted) / 2
+            self._retreat()
             return
         gradient = gradient + self._penalty * self.weights
         curvature = curvature + np.diag(self._penalty)
@@ -36,6 +41,14 @@ class Descent:
         self._accepted, self._accepted_loss = self.weights, loss
         self.weights = self.weights - step
         self.converged = gradient @ step <= LOSS_TOLERANCE * loss and all(abs(gradient) <= PULL_TOLERANCE * pull)
+        if not np.isfinite(step).all():
+            self._retreat()
+
+    def _retreat(self) -> None:
+        if self._guessed:
+            self.weights, self._accepted_loss, self._guessed = np.zeros(len(self.weights)), np.inf, False
+        else:
+            self.weights = (self.weights + self._accepted) / 2
 
 
 def starting_weights(centres: np.ndarray, labels: np.ndarray, counts: np.ndarray, c: float, steps: int) -> np.ndarray:

@@ -5,7 +5,7 @@ from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ordermill.errors import SPARK_ERRORS, StorageError, reporting_failure
 from ordermill.functions.fields import MAX_NAME_LENGTH
@@ -13,6 +13,14 @@ from ordermill.schemas import Schema, conform
 from ordermill.session import is_single_process
 
 SETTINGS_PREFIX = "spark.ordermill.jdbc."
+LOAD_ATTEMPTS = 3
+DERBY_PROPERTIES = {
+    # No log file in the working directory.
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    # Tasks that take turns at a table load it twice as fast as tasks that compete for its rows.
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+}
 
 
 @dataclass(frozen=True)
@@ -40,13 +48,23 @@ class Database:
         return cls(settings.pop("url"), settings)
 
     def replace(self, table: str, rows: DataFrame, schema: Schema) -> None:
-        """Create the table anew with the schema's types, and insert the rows in batches."""
+        """Create the table anew with the schema's types, and insert the rows in batches.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice. So the rows are
+        counted afterwards, and such a load is repeated.
+        """
         writer = conform(rows, schema).write.options(batchsize=self.batch_rows, numPartitions=self.connections)
         # Derby's VARCHAR counts UTF-16 units and refuses Spark's null strings, so there names stay a CLOB.
         if "customer_name" in schema and not self.url.startswith("jdbc:derby"):
             writer.option("createTableColumnTypes", f"customer_name VARCHAR({MAX_NAME_LENGTH})")
         with reporting_failure(f"replacing database table {table}"):
-            writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+            expected = rows.count()
+            for _ in range(LOAD_ATTEMPTS):
+                writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
+                (stored,) = self._ask(rows.sparkSession, f"SELECT COUNT(*) AS stored_rows FROM {table}")
+                if stored == expected:
+                    return
+        raise StorageError(f"database table {table} holds {stored} rows, not the {expected} that were loaded")
 
     def read(
         self, spark: SparkSession, table: str, columns: Sequence[str] = ("*",), split_on: str | None = None
@@ -55,23 +73,23 @@ class Database:
 
         The database itself prunes the columns and applies simple filters.
         """
-        options = {"url": self.url, "fetchsize": 10_000, **self.properties}
         with reporting_failure(f"reading database table {table}"):
-            rows = spark.read.load(format="jdbc", dbtable=table, **options)
-            if split_on:
-                low, high = self._bounds(spark, table, split_on, options)
-                if low != high:
-                    ranges = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
-                    rows = spark.read.load(
-                        format="jdbc", dbtable=table, numPartitions=self.connections, **ranges, **options
-                    )
-            return rows.select(*columns)
-
-    def _bounds(self, spark: SparkSession, table: str, column: str, options: Mapping) -> tuple[int, int]:
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        quoted = dialect.quoteIdentifier(column)
-        query = f"SELECT MIN({quoted}) AS low_end, MAX({quoted}) AS high_end FROM {table}"
-        return spark.read.load(format="jdbc", query=query, **options).first()
+            ranges = self._ranges(spark, table, split_on) if split_on else {}
+            return self._load(spark, dbtable=table, **ranges).select(*columns)
+
+    def _ranges(self, spark: SparkSession, table: str, column: str) -> dict:
+        quoted = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(column)
+        low, high = self._ask(spark, f"SELECT MIN({quoted}) AS low_end, MAX({quoted}) AS high_end FROM {table}")
+        if low == high:
+            return {}
+        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+
+    def _ask(self, spark: SparkSession, query: str) -> Row:
+        """The one row of a query that the database answers itself."""
+        return self._load(spark, query=query).first()
+
+    def _load(self, spark: SparkSession, **options) -> DataFrame:
+        return spark.read.load(format="jdbc", **{"url": self.url, "fetchsize": 10_000, **self.properties, **options})
 
 
 @contextmanager
@@ -83,11 +101,15 @@ def in_memory_database(spark: SparkSession) -> Iterator[Database]:
     if not is_single_process(spark):
         raise StorageError("an in-memory database needs a local master; pass one that all executors can reach")
     url = f"jdbc:derby:memory:{uuid4().hex}"
-    # Otherwise Derby leaves a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    system = spark._jvm.System
+    unset = [name for name in DERBY_PROPERTIES if system.getProperty(name) is None]
+    for name in unset:
+        system.setProperty(name, DERBY_PROPERTIES[name])
     try:
         yield Database(f"{url};create=true")
     finally:
+        for name in unset:
+            system.clearProperty(name)
         # Derby answers even a successful drop with an exception.
         with suppress(*SPARK_ERRORS):
             spark.read.jdbc(f"{url};drop=true", "SYS.SYSTABLES")

@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ordermill.errors import StorageError
 from ordermill.plans import databases
@@ -64,6 +65,19 @@ def test_database_tables_are_replaced_and_read_by_column(spark):
         assert rows_of(database.read(spark, "orders", ["customer_id"]).distinct()) == [(7,)]
 
 
+def test_a_load_whose_rows_arrive_twice_is_repeated(spark, monkeypatch):
+    write, modes = DataFrameWriter.jdbc, [["overwrite", "append"], ["overwrite"]]
+
+    def write_twice_at_first(writer, url, table, mode, properties):
+        for actual_mode in modes.pop(0):
+            write(writer, url, table, actual_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
+    with in_memory_database(spark) as database:
+        database.replace("customers", frame(spark, CUSTOMERS, (1, "a")), CUSTOMERS)
+        assert rows_of(database.read(spark, "customers")) == [(1, "a")]
+
+
 def test_a_failed_connection_is_reported(spark):
     with pytest.raises(StorageError, match="reading database table orders"):
         Database("jdbc:unknown:nowhere").read(spark, "orders")
