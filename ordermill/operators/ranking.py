@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.session import materialize
+from ordermill.session import materialize, shuffle_partitions
 
 TOP_COUNT = 10
 
@@ -43,4 +43,6 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column], totals: Mappin
     )
     so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(name) + F.expr(f"sum({value})").over(so_far) for name, value in totals.items()}
-    return ranged.join(F.broadcast(offsets), "range_no").withColumns(running).drop("range_no")
+    # Hashing the range numbers, as the window would, puts several ranges into some tasks and none into others.
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "range_no")
+    return one_range_per_task.join(F.broadcast(offsets), "range_no").withColumns(running).drop("range_no")

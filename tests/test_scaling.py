@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.errors import StorageError
 from ordermill.operators import filter_options, order_files
 from ordermill.operators.joins import lookup_join
+from ordermill.operators.ranking import with_running_totals
 from ordermill.queries import dashboard, features, loading, models, quality
 from ordermill.session import scratch_folder, shared_root
 from tests.helpers import rows_of
@@ -76,6 +77,12 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, at_scale, hot_key):
     assert largest_task_share(joined.where("value IS NOT NULL")) < 0.25
 
 
+def test_a_ranking_full_of_ties_is_spread_evenly(spark, at_scale):
+    rows = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, 500, id) AS amount")
+    ranked = with_running_totals(rows, [F.desc("amount"), F.asc("id")], {"rank": "1"})
+    assert largest_task_share(ranked.where("rank > 0")) < 0.2
+
+
 def test_the_records_of_a_huge_file_are_parsed_by_many_tasks(spark):
     text = "'id,customer_id,total_amount,created_at' || repeat('\n1,2,3,2024-01-01', 70000) AS csv_text"
     assert largest_task_share(order_files.parse_records(spark.range(1).selectExpr("id AS file_id", text))) < 0.2
