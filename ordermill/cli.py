@@ -13,7 +13,6 @@ from ordermill.errors import JobError, StorageError
 from ordermill.exports import CUSTOMER_EXPORT, ORDER_EXPORT
 from ordermill.ml.splits import FEATURES
 from ordermill.operators import audits
-from ordermill.operators.cleaning import clean_lines, mergeable_orders
 from ordermill.operators.filters import DateRange, Filters
 from ordermill.operators.outliers import estimated_fences, exact_fences, price_pairs
 from ordermill.plans import databases, end_to_end, importing, incremental, training
@@ -53,20 +52,19 @@ def import_exports(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def merge_exports(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge CSV exports into the stored tables, and refresh the tables derived from the orders."""
+    """Merge CSV exports into the stored tables, and bring the feature table up to date."""
     if args.customers:
-        incoming = clean_lines(read_export(warehouse.spark, args.customers, CUSTOMER_EXPORT), CUSTOMER_EXPORT)
-        _show(customers=incremental.merge_into(warehouse.customers, incoming).groupBy("action").count())
+        lines = read_export(warehouse.spark, args.customers, CUSTOMER_EXPORT)
+        _show(customers=incremental.apply_customer_export(warehouse, lines).groupBy("action").count())
     if args.orders:
-        merged = incremental.apply_order_export(warehouse, read_export(warehouse.spark, args.orders, ORDER_EXPORT))
-        _show(orders=merged.groupBy("action").count())
+        lines = read_export(warehouse.spark, args.orders, ORDER_EXPORT)
+        _show(orders=incremental.apply_order_export(warehouse, lines).groupBy("action").count())
 
 
 def backfill_orders(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Replace one date range of the stored orders by that range of a CSV export."""
-    incoming = mergeable_orders(read_export(warehouse.spark, args.orders, ORDER_EXPORT))
-    orders = incremental.reload_date_range(warehouse.orders, incoming, DateRange(args.start, args.end))
-    _show(orders=orders.groupBy("reloaded").count())
+    """Replace one date range of the stored orders by that of a CSV export, and bring the feature table up to date."""
+    dates, lines = DateRange(args.start, args.end), read_export(warehouse.spark, args.orders, ORDER_EXPORT)
+    _show(orders=incremental.apply_backfill(warehouse, lines, dates).groupBy("reloaded").count())
 
 
 def audit_tables(warehouse: Warehouse, args: argparse.Namespace) -> None:

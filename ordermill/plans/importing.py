@@ -33,6 +33,8 @@ IMPORT_VERDICT = {"accepted": "BOOLEAN", "failed_fields": "BIGINT"}
 
 
 class FieldCheck(NamedTuple):
+    """Whether a load may go on, and the stored ``FIELD_FAILURES`` that speak against it."""
+
     accepted: bool
     failures: DataFrame
 
@@ -132,13 +134,18 @@ def _stage(warehouse: Warehouse, export: Export, lines: DataFrame) -> tuple[Fold
             lambda: quarantine.replace(checked.where("reason IS NOT NULL").select("line_no", "reason", "raw.*")),
         )
     rows_stored = warehouse.spark.read.schema(f"{export.key} BIGINT").parquet(staged.path).count()
+    return staged, _report(export, counts, rows_stored)
+
+
+def _report(export: Export, counts: dict, rows_stored: int) -> dict:
+    """Log the missing values and the removed lines, and return the export's ``IMPORT_REPORT`` row."""
     for header, missing in zip(export.headers, counts.pop("missing")):
         if missing:
             log.warning("%s: %s is missing on %d lines", export.name, header, missing)
     duplicates = counts.pop("valid_lines") - rows_stored
     report = {"table_name": export.table_name, **counts, "duplicates_removed": duplicates, "rows_stored": rows_stored}
     log.log(logging.INFO if rows_stored == counts["lines_read"] else logging.WARNING, "import report: %s", report)
-    return staged, report
+    return report
 
 
 def _count_lines(checked: DataFrame, export: Export) -> dict:

@@ -1,4 +1,4 @@
-"""Changing stored tables in place of replacing them: merges, backfills and refreshes of derived tables.
+"""Changing stored tables instead of replacing them: merges, backfills and refreshes of derived tables.
 
 Each job writes only the rows that change, as a single commit. So a stopped job leaves its table as it was,
 and running it again with the same input changes nothing more.
@@ -7,8 +7,9 @@ and running it again with the same input changes nothing more.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.exports import CUSTOMER_EXPORT
 from ordermill.functions.measures import week_end
-from ordermill.operators.cleaning import mergeable_orders
+from ordermill.operators.cleaning import clean_lines, mergeable_orders
 from ordermill.operators.features import build_features
 from ordermill.operators.filters import DateRange, orders_within
 from ordermill.operators.merging import changed_rows, counterparts, overlay
@@ -80,10 +81,34 @@ def apply_order_export(warehouse: Warehouse, order_lines: DataFrame) -> DataFram
     The weeks come first: once the orders are merged, the weeks that they left can no longer be told.
     """
     incoming = materialize(mergeable_orders(order_lines))
-    customers = warehouse.customers.read()
     if warehouse.weekly_revenue.exists():
-        refresh_weekly_revenue(warehouse.weekly_revenue, warehouse.orders.read(), incoming, customers)
+        refresh_weekly_revenue(warehouse.weekly_revenue, warehouse.orders.read(), incoming, warehouse.customers.read())
     merged = merge_into(warehouse.orders, incoming)
-    if warehouse.customer_features.exists():
-        refresh_features(warehouse.customer_features, warehouse.orders.read(), customers)
+    _update_features(warehouse)
+    return merged
+
+
+def apply_customer_export(warehouse: Warehouse, customer_lines: DataFrame) -> DataFrame:
+    """As ``apply_order_export``, for customers. A new one can bring orders of any week into the figures."""
+    merged = merge_into(warehouse.customers, clean_lines(customer_lines, CUSTOMER_EXPORT))
+    _rebuild_weeks(warehouse)
+    _update_features(warehouse)
     return merged
+
+
+def apply_backfill(warehouse: Warehouse, order_lines: DataFrame, dates: DateRange) -> DataFrame:
+    """As ``apply_order_export``, but replacing one date range of the orders; see ``reload_date_range``."""
+    reloaded = reload_date_range(warehouse.orders, mergeable_orders(order_lines), dates)
+    _rebuild_weeks(warehouse)
+    _update_features(warehouse)
+    return reloaded
+
+
+def _rebuild_weeks(warehouse: Warehouse) -> None:
+    if warehouse.weekly_revenue.exists():
+        store_weekly_revenue(warehouse.weekly_revenue, warehouse.orders.read(), warehouse.customers.read())
+
+
+def _update_features(warehouse: Warehouse) -> None:
+    if warehouse.customer_features.exists():
+        refresh_features(warehouse.customer_features, warehouse.orders.read(), warehouse.customers.read())

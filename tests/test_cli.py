@@ -43,7 +43,7 @@ def test_run_merge_and_backfill(run, warehouse, exports, tmp_path):
     assert run("merge", "--orders", tmp_path / "late.csv") == 0
     assert rows_of(warehouse.customer_features.read())[-1] == (119, "Customer 119", 2, 369, 1)
     assert run("backfill", "--orders", tmp_path / "late.csv", "--start", "2024-01-01", "--end", "2024-01-31") == 0
-    assert warehouse.orders.read().count() == 1
+    assert warehouse.orders.read().count() == warehouse.customer_features.read().where("total_orders > 0").count() == 1
 
 
 def test_streams_and_uploads(run, warehouse, exports, tmp_path):

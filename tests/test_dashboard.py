@@ -15,6 +15,7 @@ from ordermill.queries import dashboard
 from ordermill.queries.shared_sql import calendar, sunday
 from ordermill.schemas import CUSTOMERS, ORDERS
 from ordermill.sources.tables import read_table
+from tests.datasets import write_tables
 from tests.helpers import frame, order, rows_of, sql_rows
 
 KEPT = f"""kept AS (
@@ -109,3 +110,8 @@ def test_large_customers(spark, data_dir):
     )
     expected = [(customer_id, float(own), overall) for customer_id, own, overall in exact]
     assert rows_of(dashboard.approx_top_customers(spark, data_dir)) == expected
+
+
+def test_no_customer_is_large_without_revenue(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stored_customers=[(1, "a")], stored_orders=[order(1, 0, "2024-01-01", 1)])
+    assert dashboard.approx_top_customers(spark, data_dir).isEmpty()

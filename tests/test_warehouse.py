@@ -8,7 +8,7 @@ from ordermill.errors import StorageError
 from ordermill.operators.filters import DateRange
 from ordermill.plans import incremental
 from ordermill.plans.features import write_features
-from ordermill.schemas import CUSTOMERS, ORDER_LINES, ORDERS
+from ordermill.schemas import CUSTOMER_LINES, CUSTOMERS, ORDER_LINES, ORDERS
 from ordermill.sources import warehouse as warehouse_module
 from tests.helpers import frame, order, rows_of, stored_rows
 
@@ -99,3 +99,14 @@ def test_applying_an_export_again_after_a_stop_counts_it_once(spark, warehouse,
     weeks = [(date(2024, 1, 14), 11), (date(2024, 1, 21), 25), (date(2024, 1, 28), 14)]
     assert rows_of(warehouse.weekly_revenue.read()) == weeks
     assert rows_of(warehouse.customer_features.read()) == [(1, "a", 2, 27, 1), (2, "b", 2, 23, 1)]
+
+
+def test_a_new_customer_brings_its_earlier_orders_into_the_derived_tables(spark, warehouse):
+    customers = warehouse.customers.replace(frame(spark, CUSTOMERS, (1, "a")))
+    orders = warehouse.orders.replace(frame(spark, ORDERS, order(1, 10, "2024-01-01", 2)))
+    incremental.store_weekly_revenue(warehouse.weekly_revenue, orders, customers)
+    write_features(warehouse.customer_features, orders, customers)
+
+    incremental.apply_customer_export(warehouse, frame(spark, CUSTOMER_LINES, (1, "2", "b", None)))
+    assert rows_of(warehouse.weekly_revenue.read()) == [(date(2024, 1, 7), 10)]
+    assert rows_of(warehouse.customer_features.read()) == [(1, "a", 0, 0, 0), (2, "b", 1, 10, 0)]
