@@ -15,8 +15,15 @@ def of_known_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows whose customer exists.
 
     For rows that are already aggregated to a few per customer; single orders go through ``lookup_join``.
+    Customer ids are unique, so an inner join gives what a semi join would. Unlike that, it lets Spark broadcast
+    the totals of a small batch instead of shuffling all customers.
     """
-    return totals.join(customers.select("customer_id"), "customer_id", "left_semi")
+    return totals.join(customers.select("customer_id"), "customer_id")
+
+
+def of_ordering_customers(per_customer: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows of a large per-customer table that a batch of ``orders`` concerns; a mere scan if that is small."""
+    return per_customer.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def of_unknown_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill import schemas
 from ordermill.functions.measures import count_total
 from ordermill.operators.features import REPEAT_THRESHOLD
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, of_ordering_customers
 from ordermill.operators.merging import only_new
 from ordermill.operators.outliers import Fences, outliers
 from ordermill.session import persisted
@@ -50,7 +50,7 @@ class OrdersWithCustomers:
     def _match(self, arrivals: DataFrame, label: str) -> None:
         self.customers.append(arrivals.where("NOT is_order"), label)
         orders = self.waiting.read().unionByName(arrivals.where("is_order").select(*schemas.ORDERS))
-        known = self.customers.read().selectExpr("*", "true AS arrived")
+        known = of_ordering_customers(self.customers.read(), orders).selectExpr("*", "true AS arrived")
         with persisted(lookup_join(orders, known, "customer_id", "order_id", "left")) as matched:
             self.table.append(matched.where("arrived"), label)
             self.waiting.replace(matched.where("arrived IS NULL"), label)
@@ -59,8 +59,8 @@ class OrdersWithCustomers:
 class RepeatAnnouncements:
     """Each customer once, with the arriving order that makes it a repeat customer.
 
-    Counting starts from the stored orders. Only a customer's orders up to the deciding one are remembered, so
-    the memory holds two rows per customer at most.
+    Counting starts from the stored orders as they are at the first start. Only a customer's orders up to the
+    deciding one are remembered, so the memory holds two rows per customer at most.
     """
 
     def __init__(self, runner: StreamRunner, stored_orders: DataFrame):
@@ -90,7 +90,7 @@ class RepeatAnnouncements:
         )
         streamed = self.early_orders.read().selectExpr("customer_id", "1 AS streamed")
         history = (
-            schemas.stack([self.stored_counts.read(), streamed])
+            of_ordering_customers(schemas.stack([self.stored_counts.read(), streamed]), orders)
             .groupBy("customer_id")
             .agg(count_total("stored_order_count"), count_total("streamed"))
         )

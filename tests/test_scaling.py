@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import StorageError
 from ordermill.operators import filter_options, order_files
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import lookup_join, of_known_customers, of_ordering_customers
 from ordermill.operators.ranking import with_running_totals
 from ordermill.queries import dashboard, features, loading, models, quality
 from ordermill.session import scratch_folder, shared_root
@@ -62,6 +62,14 @@ def test_top_lists_are_cut_before_their_shuffle(plan_of, query):
     assert "row_number(), 10, Partial" in plan_of(query)
 
 
+@pytest.mark.parametrize("query", [dashboard.weekly_top_customers, dashboard.approx_top_customers])
+def test_totals_that_are_used_twice_are_shuffled_once(spark, sample_dir, at_scale, capsys, query):
+    result = query(spark, sample_dir)
+    result.collect()
+    result.explain()
+    assert re.search(r"ReusedExchange \[customer_id#\d+L, (week_end|sum)#", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("query", [models.train_val_test_split, models.stratified_folds, models.logistic_predictions])
 def test_assigning_and_scoring_shuffle_nothing(plan_of, query):
     assert "Exchange" not in plan_of(query)
@@ -77,6 +85,13 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, at_scale, hot_key):
     assert largest_task_share(joined.where("value IS NOT NULL")) < 0.25
 
 
+def test_a_small_batch_meets_a_large_customers_table_without_shuffling_it(spark, capsys):
+    batch, customers = spark.range(10).toDF("customer_id"), spark.range(10**10).toDF("customer_id")
+    for joined in (of_known_customers(batch, customers), of_ordering_customers(customers, batch)):
+        joined.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_a_ranking_full_of_ties_is_spread_evenly(spark, at_scale):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 2 = 0, 500, id) AS amount")
     ranked = with_running_totals(rows, [F.desc("amount"), F.asc("id")], {"rank": "1"})
