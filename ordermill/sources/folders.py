@@ -33,9 +33,9 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
-        """The absolute path with its file system's scheme."""
-        return self._system.makeQualified(self._location).toUri().toString()
+    def arrow_uri(self) -> str:
+        """The absolute path with the scheme by which PyArrow knows its file system."""
+        return self._system.makeQualified(self._location).toUri().toString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         return self._system.exists(self._location)
