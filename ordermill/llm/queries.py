@@ -1,10 +1,25 @@
 """The document operators as ready-made queries. Each takes ``(spark, data_dir)`` and reads whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.exact_dedup import find_exact_copies
 from ordermill.llm.jaccard import JaccardJoin
+from ordermill.llm.mixing import plan_mix
+from ordermill.llm.packing import pack_documents
+from ordermill.llm.pii import BASE_FORMATS, find_personal_data
+from ordermill.llm.quality import QualityClassifier, fit_quality_classifier
 from ordermill.llm.substrings import remove_repeated_passages
+from ordermill.llm.token_files import read_token_files, write_token_files
+from ordermill.session import scratch_folder
+
+# The standard mix deals these weights to the sources in the order of their names.
+SOURCE_WEIGHTS = (1, 2, 3)
+END_OF_DOCUMENT = 2
+# The quarter of the documents whose labels are kept for evaluation.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 <=> 2"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,13 +27,62 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def trained_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """The quality classifier fitted on the folder's labelled documents, but for the held-out ones."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(f"NOT ({HELD_OUT})")
+    return fit_quality_classifier(read_documents(spark, data_dir), labels)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix, as large as the corpus, takes from each document."""
+    plan = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans, counted by kind and digested, and the list of all its spans."""
+    found = find_personal_data(read_documents(spark, data_dir)).documents
+    found = found.withColumn("base", F.expr("filter(spans, span -> NOT span.learned)"))
+    counts = (f"CAST(size(filter(base, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in BASE_FORMATS)
+    digest = F.sha2(_listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(F.expr, counts), digest, _listed("spans").alias("spans"))
+
+
+def _listed(spans: str) -> Column:
+    return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated windows of 35 words, and a digest of what is left."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir), window=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def token_export(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and read back each document's start, length and checksum."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = (scratch_folder(spark, "tokens") / "dataset").path
+    write_token_files(read_documents(spark, data_dir), path, vocabulary, END_OF_DOCUMENT)
+    return read_token_files(spark, path, with_ids=False)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of the texts that equal it but for white space stays."""
+    return find_exact_copies(read_documents(spark, data_dir)).drop("row_key")
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a similarity of 0.85 on shingles of four words."""
     join = JaccardJoin(read_documents(spark, data_dir).select("doc_id", "text"), shingle_words=4, threshold=0.85)
     return join.components().select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 words that hold no two copies of a text."""
+    return pack_documents(read_documents(spark, data_dir)).drop("row_key")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out of the training."""
+    scores = trained_classifier(spark, data_dir).score(read_documents(spark, data_dir))
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
