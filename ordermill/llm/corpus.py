@@ -20,13 +20,13 @@ def documents(docs: DataFrame, **more: Column) -> DataFrame:
 
 
 def words_of(text: Column | str) -> Column:
-    """The words of a text, as an array."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words of a text, as an array. Splitting at one character is much faster than matching ``WORD``."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def word_count(text: Column | str) -> Column:
     """The number of words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(words_of(text)), F.lit(0)).cast("long")
 
 
 def content_key(value: Column | str) -> Column:

@@ -9,18 +9,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import content_key, documents, each_copy, words_of
+from ordermill.llm.corpus import WORD, content_key, documents, each_copy, words_of
 
 SAMPLE_BYTES = 2
 # A document's lowest rank is exponential with its total weight as rate. It exceeds this many times its mean with a
-# probability of 1e-11, so the logarithms of ranks that are certainly higher are not worth taking.
-RANK_HORIZON = 25
+# probability of 1e-7, far below that of two-byte samples agreeing by chance, so higher ranks need not be worked out.
+RANK_HORIZON = 16
 
 
 def fingerprint_documents(docs: DataFrame, samples: int = 64, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row: doc_id, the columns to ``keep``, and a binary fingerprint of two bytes per sample.
 
-    Equal texts, and so repeated rows, get equal fingerprints; that of a null, empty or blank text has no bytes.
+    Equal texts, and so repeated rows, get equal fingerprints; null, empty and blank texts share one of their own.
     Every word of a long text counts. A null doc_id is passed through, and an empty table gives no rows. Words are
     counted and ranked in the task that reads the text, so only the samples are shuffled.
     """
@@ -28,48 +28,52 @@ def fingerprint_documents(docs: DataFrame, samples: int = 64, seed: int = 0, kee
         raise ValueError("a fingerprint holds at least one sample")
     kept = {f"kept_{number}": F.col(name) for number, name in enumerate(keep)}
     keys = ["doc_id", "text_key", *kept]
-    words = F.sort_array(F.transform(words_of("text"), lambda word: F.xxhash64(F.lit(seed), word)))
+    words = F.when(F.col("text").rlike(WORD), words_of("text")).otherwise(F.lit([""]))
+    words = F.sort_array(F.transform(words, lambda word: F.xxhash64(F.lit(seed), word)))
     hashed = documents(docs, **kept).withColumns({"text_key": content_key("text"), "words": words})
-    # A text without words has one empty run, so that its row survives.
-    run_ends = "filter(sequence(0, size(words)), i -> i = size(words) OR get(words, i - 1) != words[i]) AS run_ends"
+    run_ends = "filter(sequence(1, size(words)), i -> NOT words[i - 1] <=> get(words, i)) AS run_ends"
     runs = hashed.selectExpr(*keys, "words", run_ends).selectExpr("*", "posexplode_outer(run_ends) AS (run, run_end)")
     terms = runs.selectExpr(
         *keys,
-        "run",
-        "get(words, run_end - 1) AS term",
+        "words[run_end - 1] AS term",
         "CAST(run_end - coalesce(get(run_ends, run - 1), 0) AS DOUBLE) AS weight",
-        f"try_divide({RANK_HORIZON}D, size(words)) AS horizon",
+        # The first term contends in every sample, so no sample stays empty, and repeated rows can be counted by it.
+        f"IF(run = 0, double('inf'), {RANK_HORIZON}D / size(words)) AS horizon",
     )
-    lowest = terms.groupBy(*keys).agg(
-        F.expr("count_if(run = 0) AS copies"),
-        *(F.expr(f"min({_rank(sample)}) AS rank_{sample}") for sample in range(samples)),
+    lowest = _contenders(terms, samples).groupBy(*keys).agg(
+        F.expr("count_if(sample = 0 AND horizon = double('inf')) AS copies"),
+        *(F.expr(f"min(rank) FILTER (WHERE sample = {sample}) AS rank_{sample}") for sample in range(samples)),
     )
     # A rank follows from the term and its step alone, so its hash stands for that pair.
     codes = ", ".join(f"right(hex(xxhash64(rank_{sample})), {2 * SAMPLE_BYTES})" for sample in range(samples))
-    fingerprint = F.expr(f"unhex(IF(rank_0 IS NULL, '', concat({codes}))) AS fingerprint")
+    fingerprint = F.expr(f"unhex(concat({codes})) AS fingerprint")
     restored = [F.col(own).alias(name) for own, name in zip(kept, keep)]
-    return each_copy(lowest.select("doc_id", *restored, fingerprint, "copies")).drop("copy")
+    return each_copy(lowest.select("doc_id", *kept, fingerprint, "copies")).select("doc_id", *restored, "fingerprint")
 
 
-def _rank(sample: int) -> str:
-    """The rank c / exp(r * (step - beta + 1)) of a weighted term, where step = floor(ln(weight) / r + beta).
+def _contenders(terms: DataFrame, samples: int) -> DataFrame:
+    """A row for each weighted term and ``sample`` in which its ``rank`` lies within the horizon.
 
-    From four uniform draws, r = -ln(u * v) and c = -ln(w * x) are Gamma(2, 1), and beta = -ln(v) / r is uniform and
-    independent of both. The rank then is c * u * (u * v) ^ step, and the step of a word that occurs once is 0.
+    The rank is c / exp(r * (step - beta + 1)), where step = floor(ln(weight) / r + beta). From four uniform draws,
+    r = -ln(u * v) and c = -ln(w * x) are Gamma(2, 1), and beta = -ln(v) / r is uniform and independent of both. The
+    rank then is c * u * (u * v) ^ step, and the step of a word that occurs once is 0.
     """
     u, v, w, x = (
         f"(({bits} + 0.5D) * {2.0**-32}D)"
-        for draw in (f"xxhash64({2 * sample}, term)", f"xxhash64({2 * sample + 1}, term)")
+        for draw in ("xxhash64(term ^ sample)", "xxhash64(term ^ ~sample)")
         for bits in (f"shiftrightunsigned({draw}, 32)", f"({draw} & {2**32 - 1})")
     )
     step = f"floor(ln({v} / weight) / ln({u} * {v}))"
-    rank = f"-ln({w} * {x}) * {u} * IF(weight = 1, 1D, pow({u} * {v}, {step}))"
-    at_least = f"(1D - {w} * {x}) * {u} * IF(weight = 1, 1D, {v})"
-    return f"IF({at_least} <= horizon * weight, CAST({rank} AS FLOAT), NULL)"
+    return (
+        terms.selectExpr("*", f"explode(sequence(0L, {samples - 1})) AS sample")
+        .where(f"(1D - {w} * {x}) * {u} * IF(weight = 1, 1D, {v}) <= horizon * weight")
+        .selectExpr("*", f"float(-ln({w} * {x}) * {u} * IF(weight <= 1, 1D, pow({u} * {v}, {step}))) AS rank")
+        .where("rank <= horizon")
+    )
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of samples in which two fingerprints agree: 1 for two empty ones, and 0 if only one is empty."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(one), F.length(other)), F.lit(SAMPLE_BYTES))
+    """The share of samples in which two fingerprints of one size and seed agree."""
+    starts = F.sequence(F.lit(1), F.length(one), F.lit(SAMPLE_BYTES))
     agreeing = F.filter(starts, lambda at: F.substring(one, at, SAMPLE_BYTES) == F.substring(other, at, SAMPLE_BYTES))
-    return F.when(one == other, 1.0).otherwise(F.size(agreeing) / F.size(starts))
+    return F.size(agreeing) / F.size(starts)

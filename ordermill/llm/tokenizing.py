@@ -13,7 +13,7 @@ from ordermill.llm.arrays import offsets_of
 CACHE_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 160
 # The bytes that may begin a white space character in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_BYTES = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class TextEncoder:
@@ -28,12 +28,15 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_piece = _splits_before_words(self._tokenizer)
+        added = (token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._begins_word = ~np.isin(np.arange(256), [*_SPACE_BYTES, *added])
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text starts and the last one ends."""
-        pieces, text_offsets = _cut_before_words(texts) if self._by_piece else (texts, np.arange(len(texts) + 1))
+        uncut = texts, np.arange(len(texts) + 1)
+        pieces, text_offsets = _cut_before_words(texts, self._begins_word) if self._by_piece else uncut
         coded = pieces.dictionary_encode()
         encoded = pa.array(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         data, offsets = _bytes_of(encoded.take(coded.indices))
@@ -69,14 +72,14 @@ def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_before_words(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and each text's offset among them.
 
     A space goes with the word after it; a tab or line break before a word is a piece by itself.
     """
     data, text_starts = _bytes_of(texts)
     spaces = np.flatnonzero((data[:-1] == 0x20) | ((data[:-1] >= 0x09) & (data[:-1] <= 0x0D)))
-    before_words = spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]
+    before_words = spaces[begins_word[data[spaces + 1]]]
     is_cut = np.zeros(len(data) + 1, bool)
     for cuts in (text_starts, before_words, before_words[data[before_words] != 0x20] + 1):
         is_cut[cuts] = True

@@ -11,7 +11,7 @@ ROLE_NAMES = {
     "assistant": ("a", "agent", "ai", "answer", "assistant", "bot", "chatbot", "model", "response", "support"),
 }
 ROLES = tuple(ROLE_NAMES)
-# Other names are known by the order in which they first speak.
+# Other names are known by the order in which they first speak; a named user or assistant takes up a place.
 STRANGERS = ("first stranger", "second stranger", "later stranger")
 # The values of each feature. "unmarked" is any line of a transcript without markers, and "bare text" any text of one
 # without blank lines or rules.
@@ -74,11 +74,15 @@ def _speakers(markers: list[re.Match | None]) -> list[str]:
     if not styles:
         return ["unmarked"] * len(markers)
     style, strangers = styles.most_common(1)[0][0], {}
+    named = {_ROLE_OF.get(marker[style].casefold()) for marker in markers if marker and marker[style]}
+    vacant = iter([stranger for role, stranger in zip(("user", "assistant"), STRANGERS) if role not in named])
 
     def speaker(marker: re.Match) -> str:
         if marker.lastindex != style:
             return "other style"
         name = marker[style].casefold()
-        return _ROLE_OF.get(name) or strangers.setdefault(name, STRANGERS[min(len(strangers), 2)])
+        if name not in _ROLE_OF and name not in strangers:
+            strangers[name] = next(vacant, STRANGERS[-1])
+        return _ROLE_OF.get(name) or strangers[name]
 
     return [speaker(marker) if marker else "nobody" for marker in markers]
