@@ -1,7 +1,7 @@
 """Encoding batches of texts with a ``tokenizers`` vocabulary, inside a task."""
 
-from array import array
-from itertools import chain
+import re
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +12,25 @@ from ordermill.llm.arrays import offsets_of
 
 CACHE_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 160
-# The bytes that may begin a white space character in UTF-8.
+_WORDS_PER_CALL = 256
+# The bytes that may begin a white space character in UTF-8, and marks that often trail a word.
 _SPACE_BYTES = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_MARKS = ".,;:!?"
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
-    A byte-level tokenizer never merges across the white space before a word. Texts are therefore cut there, and each
-    distinct piece is encoded once, which is several times faster. Any other tokenizer gets the texts uncut.
+    A byte-level tokenizer never merges across the white space before a word, nor a letter with a following mark.
+    Texts are therefore cut there, and each distinct piece is encoded once, which is several times faster. Any other
+    tokenizer gets the texts uncut.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_piece = _splits_before_words(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         added = (token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values())
         self._begins_word = ~np.isin(np.arange(256), [*_SPACE_BYTES, *added])
         self._known: dict[str, bytes] = {}
@@ -35,33 +38,56 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text starts and the last one ends."""
-        uncut = texts, np.arange(len(texts) + 1)
-        pieces, text_offsets = _cut_before_words(texts, self._begins_word) if self._by_piece else uncut
+        if self._token_bytes is None:
+            return self._encode_each(texts.to_pylist())
+        pieces, text_offsets = _cut_around_words(texts, self._begins_word)
         coded = pieces.dictionary_encode()
-        encoded = pa.array(self._ids_of(coded.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        data, offsets = _bytes_of(encoded.take(coded.indices))
+        data, offsets = _bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
         return data.view(np.uint32), offsets[text_offsets] // 4
 
-    def _ids_of(self, pieces: np.ndarray) -> list[bytes]:
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([*map(len, ids)])
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each distinct piece, as bytes."""
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        batches = (pieces[missing[start : start + 4096]].tolist() for start in range(0, len(missing), 4096))
-        encodings = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        for place, encoding in zip(missing, chain.from_iterable(encodings)):
-            found[place] = self._known[pieces[place]] = ids = array("I", encoding.ids).tobytes()
-            self._known_bytes += _BYTES_PER_ENTRY + 2 * len(ids)
-        return found
-
-
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
-        return False
+        texts = pieces.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, texts), object, len(texts))
+        new = np.equal(found, None)
+        data, starts = _bytes_of(pieces)
+        sizes, second_bytes = np.diff(starts), data.take(starts[:-1] + 1, mode="clip")
+        is_word = (sizes > 1) & (data[starts[:-1]] == 0x20) & self._begins_word[second_bytes]
+
+        # Words that bring their own space can stand in a row, and the tokens' lengths tell where each one ends.
+        ids, _ = self._encode_each(["".join(row) for row in batched(texts[new & is_word], _WORDS_PER_CALL)])
+        word_offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes[new & is_word]))
+        found[new & is_word] = _as_bytes(ids, word_offsets)
+        found[new & ~is_word] = _as_bytes(*self._encode_each(texts[new & ~is_word].tolist()))
+        self._known.update(zip(texts[new], found[new]))
+        self._known_bytes += (_BYTES_PER_ENTRY + 3 * sizes[new]).sum()
+        return pa.array(found, pa.large_binary())
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer is one whose texts may be cut."""
+    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+        return None
+    affixed = any(getattr(tokenizer.model, name, None) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
     added = tokenizer.get_added_tokens_decoder().values()
-    spaced = (token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
-    return splitter.use_regex and not any(spaced)
+    plain = (re.fullmatch(r"[\w<|>/\[\]]+", t.content, re.ASCII) and not (t.lstrip or t.rstrip) for t in added)
+    if affixed or not all(plain) or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = [*map(len, vocabulary)]
+    return lengths
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).to_numpy(zero_copy_only=False)
 
 
 def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,16 +98,19 @@ def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _cut_before_words(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+def _cut_around_words(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and each text's offset among them.
 
     A space goes with the word after it; a tab or line break before a word is a piece by itself.
     """
     data, text_starts = _bytes_of(texts)
-    spaces = np.flatnonzero((data[:-1] == 0x20) | ((data[:-1] >= 0x09) & (data[:-1] <= 0x0D)))
-    before_words = spaces[begins_word[data[spaces + 1]]]
     is_cut = np.zeros(len(data) + 1, bool)
-    for cuts in (text_starts, before_words, before_words[data[before_words] != 0x20] + 1):
+    is_cut[text_starts] = True
+    spaces = np.flatnonzero((data[:-1] == 0x20) | ((data[:-1] >= 0x09) & (data[:-1] <= 0x0D)))
+    before_words = spaces[begins_word[data[spaces + 1]] & ~is_cut[spaces + 1]]
+    marks = np.flatnonzero(np.isin(np.arange(256), list(_MARKS.encode()))[data[1:]]) + 1
+    after_letters = marks[((data[marks - 1] | 0x20) >= ord("a")) & ((data[marks - 1] | 0x20) <= ord("z"))]
+    for cuts in (before_words, before_words[data[before_words] != 0x20] + 1, after_letters):
         is_cut[cuts] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
