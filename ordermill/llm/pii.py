@@ -104,7 +104,7 @@ class PersonalData:
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
 ) -> PersonalData:
-    """Find the base spans of every text, and each mention of a known entity that overlaps none of them.
+    """Find the base spans of every text, and each candidate that is a known entity and overlaps none of them.
 
     ``seeds`` (value, kind) adds to the seed entities. There is one result row per input row, also for repeated rows
     and null doc_ids, but repeats add no support to a pattern. Null and empty texts have no spans, and long ones are
@@ -190,10 +190,10 @@ def _most_confident(entities: DataFrame) -> DataFrame:
 
 def _selective_edges(edges: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The edges of the patterns whose words announce an identifier, with each pattern's number of values."""
-    patterns = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("count").alias("mentions"))
+    patterns = edges.groupBy("pattern").agg(F.count("*").alias("n_values"), F.sum("count").alias("mentions"))
     words = "array_remove(split(pattern, ' '), '_')"
     cue = F.expr(f"xxhash64({words}[0], get({words}, 1))")
-    patterns = stored(patterns.where(F.col("values") >= bootstrap.min_support).withColumn("cue", cue))
+    patterns = stored(patterns.where(F.col("n_values") >= bootstrap.min_support).withColumn("cue", cue))
 
     spoken = texts.select(_cue_words(F.col("text")).alias("words")).selectExpr("words", "posexplode_outer(words)")
     cues = spoken.selectExpr("explode(array(xxhash64(col), xxhash64(col, nvl(get(words, pos + 1), '')))) AS cue")
@@ -201,17 +201,17 @@ def _selective_edges(edges: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -
         cues = cues.join(F.broadcast(patterns.select("cue")), "cue", "left_semi")
     counted = patterns.join(cues.groupBy("cue").count(), "cue")
     selective = stored(counted.where(F.col("mentions") >= bootstrap.min_selectivity * F.col("count")))
-    hot = hottest(patterns, "pattern", "values")
-    return lookup_join(edges.drop("count"), selective.select("pattern", "values"), "pattern", "value", hot=hot)
+    hot = hottest(patterns, "pattern", "n_values")
+    return lookup_join(edges.drop("count"), selective.select("pattern", "n_values"), "pattern", "value", hot=hot)
 
 
 def _trusted_patterns(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    by_kind = graph.join(known, "value").groupBy("pattern", "values", "kind")
+    by_kind = graph.join(known, "value").groupBy("pattern", "n_values", "kind")
     # Decimal sums do not depend on the order of the rows.
     scores = by_kind.agg(F.count("*").alias("support"), F.expr("sum(CAST(confidence AS DECIMAL(8, 6))) AS mass"))
-    patterns = scores.groupBy("pattern", "values").agg(
+    patterns = scores.groupBy("pattern", "n_values").agg(
         F.expr("max(struct(mass, kind)).kind AS kind"),
-        F.expr("CAST(sum(mass) AS DOUBLE) / (values + 1) AS confidence"),
+        F.expr("CAST(sum(mass) AS DOUBLE) / (n_values + 1) AS confidence"),
         F.sum("support").alias("support"),
     )
     trusted = (F.col("support") >= bootstrap.min_support) & (F.col("confidence") >= bootstrap.min_confidence)
