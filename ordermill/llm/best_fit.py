@@ -48,14 +48,18 @@ class _BinsByRoom:
 def best_fit(
     sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], capacity: int, max_per_source: int
 ) -> list[tuple[int, int]]:
-    """The bin of each item and its offset there. Largest first, each goes into the tightest bin that accepts it.
+    """The bin of each item and its offset there. Each goes into the tightest bin that accepts it.
 
-    A bin accepts one item of a cluster and ``max_per_source`` of a source; None conflicts with nothing.
+    A bin accepts one item of a cluster and ``max_per_source`` of a source; None conflicts with nothing. Items go in
+    largest first, but copies and those of a crowded source before the rest, which can then fill the bins they open.
     """
     conflicts = list(zip(_bits(sources, max_per_source), _bits(clusters, 1)))
+    crowd = max_per_source * sum(sizes) / capacity / 4
+    crowded = {source for source, count in Counter(sources).items() if count > crowd and source is not None}
+    is_easy = [not cluster and source not in crowded for source, (_, cluster) in zip(sources, conflicts)]
     bins, refusing, opened = _BinsByRoom(), [], 0
     places, previous = [(0, 0)] * len(sizes), None
-    for item in sorted(range(len(sizes)), key=lambda item: (-sizes[item], conflicts[item])):
+    for item in sorted(range(len(sizes)), key=lambda item: (is_easy[item], -sizes[item], conflicts[item])):
         # A bin that refused an item refuses all like it, so it stays out of the search while those follow.
         if conflicts[item] != previous:
             while refusing:

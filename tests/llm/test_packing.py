@@ -33,8 +33,9 @@ def scan_all_bins(items: list[tuple], capacity: int, max_per_source: int) -> lis
 @pytest.mark.parametrize("max_per_source", [1, 2, 9])
 def test_each_item_goes_into_the_tightest_compatible_bin(max_per_source):
     rng = random.Random(max_per_source)
-    sizes = sorted(rng.sample(range(1, 600_000), 150), reverse=True)
-    items = [(size, rng.choice(["hot", "hot", "b", None]), rng.choice([1, 1, 2, None, size])) for size in sizes]
+    early, late = (sorted(rng.sample(range(1, 600_000), count), reverse=True) for count in (130, 30))
+    items = [(size, rng.choice(["hot", "hot", "b", None]), rng.randrange(12)) for size in early]
+    items += [(size, None, rng.choice([None, size])) for size in late]
     places = best_fit(*zip(*items), 1_000_000, max_per_source)
     assert [offset for _, offset in places] == scan_all_bins(items, 1_000_000, max_per_source)
 
