@@ -13,12 +13,13 @@ ROLE_NAMES = {
 ROLES = tuple(ROLE_NAMES)
 # Other names are known by the order in which they first speak; a named user or assistant takes up a place.
 STRANGERS = ("first stranger", "second stranger", "later stranger")
-# The values of each feature. "unmarked" is any line of a transcript without markers, and "bare text" any text of one
-# without blank lines or rules.
+SEPARATORS = ("blank", "rule")
+# The values of each feature. "unmarked" is any line of a transcript without markers, and "bare text" a line of one
+# that does not part its turns by separators.
 FEATURES = {
     "speaker": (*ROLES, *STRANGERS, "other style", "nobody", "unmarked"),
-    "form": ("blank", "rule", "code", "quoted", "lead-in", "question", "text"),
-    "previous": ("nothing", "blank", "rule", "code", "lead-in", "text", "bare text"),
+    "form": (*SEPARATORS, "code", "quoted", "lead-in", "question", "text"),
+    "previous": ("nothing", *SEPARATORS, "code", "lead-in", "text", "bare text"),
 }
 
 _NAME = r"([^\W\d_]\w{0,19}(?: \w{1,20})?)"
@@ -45,9 +46,10 @@ def read_lines(transcript: str) -> list[Line]:
     markers = [_MARKER.match(text) for text in texts]
     speeches = [text[marker.end() :] if marker else text for text, marker in zip(texts, markers)]
     forms = _forms(texts, speeches)
-    plain = "text" if {"blank", "rule"} & set(forms) else "bare text"
-    previous = ["nothing", *(form if form in ("blank", "rule", "code", "lead-in") else plain for form in forms)]
     speakers = _speakers([None if form == "code" else marker for marker, form in zip(markers, forms)])
+    spaced = any(form in SEPARATORS and speaker != "nobody" for form, speaker in zip(forms, speakers[1:]))
+    telling, plain = (("code", "lead-in", *SEPARATORS), "text") if spaced else (("code", "lead-in"), "bare text")
+    previous = ["nothing", *(form if form in telling else plain for form in forms)]
     return list(map(Line, texts, speeches, zip(speakers, forms, previous)))
 
 

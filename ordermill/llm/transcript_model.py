@@ -13,13 +13,14 @@ from itertools import product
 
 import numpy as np
 
-from ordermill.llm.transcript_lines import FEATURES, ROLES, Line
+from ordermill.llm.transcript_lines import FEATURES, ROLES, SEPARATORS, Line
 
 START, PREAMBLE = "start", "preamble"
 STATES = (PREAMBLE, *(f"{role} {part}" for role, part in product(ROLES, ("opens", "continues", "gap"))))
 NEXT = "next"
-# Before any labelled line, each usual event counts this often, and any other possible one as much as the second.
-USUAL_COUNT, UNUSUAL_COUNT = 2.0, 0.05
+# What a usual event of each kind, and any other possible one, counts before a labelled line is seen.
+USUAL_COUNTS = {NEXT: 2.0, "speaker": 20.0, "form": 2.0, "previous": 2.0}
+UNUSUAL_COUNT = 0.05
 Event = tuple[str, str, str]
 
 
@@ -34,7 +35,7 @@ class TranscriptModel:
     @classmethod
     def from_counts(cls, counts: Mapping[Event, float] | None = None) -> TranscriptModel:
         """Estimate from the counts of (state, feature or ``NEXT``, value). With none, the usual layouts are known."""
-        counts = Counter(counts) + Counter(dict.fromkeys(_usual_events(), USUAL_COUNT))
+        counts = Counter(counts) + Counter({event: USUAL_COUNTS[event[1]] for event in _usual_events()})
 
         def log_shares(states: Iterable[str], feature: str, values: tuple[str, ...]) -> np.ndarray:
             events = [[(state, feature, value) for value in values] for state in states]
@@ -73,7 +74,9 @@ def events(lines: list[Line], states: list[str]) -> Iterator[Event]:
 
 
 def _possible(state: str, feature: str, value: str) -> bool:
-    """A turn can open anywhere, but only an open turn continues or ends, and a preamble comes first."""
+    """Only an open turn continues or ends, a preamble comes first, and no speech is ever lost in a gap."""
+    if feature == "form" and state.endswith(("opens", "gap")):
+        return state.endswith("gap") == (value in SEPARATORS)
     if feature != NEXT or value.endswith("opens"):
         return True
     if value == PREAMBLE:
@@ -86,16 +89,16 @@ def _usual_events() -> Iterator[Event]:
     silent = ("nobody", "unmarked")
     yield from product((START, PREAMBLE), [NEXT], (PREAMBLE, "system opens", "user opens"))
     yield from product([PREAMBLE], ["speaker"], ("nobody", "other style"))
-    yield from product([PREAMBLE], ["form"], ("text", "blank", "rule"))
+    yield from product([PREAMBLE], ["form"], ("text", *SEPARATORS))
     yield from product(["user opens"], ["speaker"], ("first stranger", "unmarked"))
     yield from product(["assistant opens"], ["speaker"], ("second stranger", "unmarked"))
     for role, answering in (("system", "user"), ("user", "assistant"), ("assistant", "user")):
         opens, continues, gap = f"{role} opens", f"{role} continues", f"{role} gap"
         yield opens, "speaker", role
         yield from product([opens], ["form"], ("text", "question", "lead-in"))
-        yield from product([opens], ["previous"], ("nothing", "blank", "rule", "code", "bare text"))
+        yield from product([opens], ["previous"], ("nothing", *SEPARATORS, "code", "bare text"))
         yield from product([continues], ["speaker"], (*silent, "other style", "later stranger"))
         yield from product([continues], ["previous"], ("text", "code", "lead-in", "bare text"))
         yield from product([gap], ["speaker"], silent)
-        yield from product([gap], ["form"], ("blank", "rule"))
+        yield from product([gap], ["form"], SEPARATORS)
         yield from product((opens, continues, gap), [NEXT], (continues, gap, f"{answering} opens"))
