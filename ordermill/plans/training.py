@@ -60,10 +60,12 @@ def predict_with_logistic(labelled: DataFrame, features: tuple[str, ...] = FEATU
     return logistic.fit_model(rows, Fit(TRAINING_ROWS, features)).transform(rows)
 
 
-def predict_with_forest(labelled: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+def predict_with_forest(
+    labelled: DataFrame, params: ForestParams = ForestParams(), max_training_rows: int = forest.MAX_TRAINING_ROWS
+) -> DataFrame:
     """Split the rows, grow one forest on the training split and predict every row."""
     rows = with_split(labelled)
-    return ForestTrainer(rows.where(TRAINING_ROWS)).fit(params).transform(rows)
+    return ForestTrainer(rows.where(TRAINING_ROWS), max_training_rows=max_training_rows).fit(params).transform(rows)
 
 
 def evaluate_logistic(labelled: DataFrame, features: tuple[str, ...] = FEATURES) -> LogisticReports:
@@ -92,14 +94,17 @@ def evaluate_logistic(labelled: DataFrame, features: tuple[str, ...] = FEATURES)
 
 
 def search_forest(
-    labelled: DataFrame, grid: Mapping[str, Sequence] = forest.SEARCH_GRID, features: tuple[str, ...] = FEATURES
+    labelled: DataFrame,
+    grid: Mapping[str, Sequence] = forest.SEARCH_GRID,
+    features: tuple[str, ...] = FEATURES,
+    max_training_rows: int = forest.MAX_TRAINING_ROWS,
 ) -> ForestReports:
     """Cross-validate every candidate on the training split, refit the best and score it on the other splits.
 
     Of candidates with equal scores, the first in the grid wins.
     """
     rows = with_split(labelled)
-    trainer = ForestTrainer(stratified_folds(rows.where(TRAINING_ROWS)), features)
+    trainer = ForestTrainer(stratified_folds(rows.where(TRAINING_ROWS)), features, max_training_rows=max_training_rows)
     per_fold = trainer.cross_validate(forest.grid_candidates(grid))
     scores = {params: sum(folds.values()) / len(folds) for params, folds in per_fold.items()}
     best = max(scores, key=scores.get)
@@ -121,12 +126,16 @@ def search_forest(
     )
 
 
-def compare_models(labelled: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+def compare_models(
+    labelled: DataFrame, params: ForestParams = ForestParams(), max_training_rows: int = forest.MAX_TRAINING_ROWS
+) -> DataFrame:
     """The accuracy of the logistic model and of a forest on each of the same folds."""
     spark = labelled.sparkSession
     folds = stratified_folds(labelled).require_full()
     linear, trees = concurrently(
-        spark, studies.CrossValidation(folds).run, lambda: ForestTrainer(folds).cross_validate([params])[params]
+        spark,
+        studies.CrossValidation(folds).run,
+        lambda: ForestTrainer(folds, max_training_rows=max_training_rows).cross_validate([params])[params],
     )
     records = [{"fold": fold, "forest_accuracy": accuracy} for fold, accuracy in trees.items()]
     both = linear.join(small_frame(spark, records, {"fold": "INT", "forest_accuracy": "DOUBLE"}), "fold")

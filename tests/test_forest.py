@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ordermill.ml import forest
-from ordermill.ml.forest import CellGrid, ForestParams, ForestTrainer
+from ordermill.ml.forest import ForestParams, ForestTrainer
 from ordermill.ml.splits import FEATURES, stratified_folds, with_split
 from ordermill.ml.trees import grow_trees
 from ordermill.plans import training
@@ -47,36 +47,58 @@ def test_trees_match_a_recursive_version(min_leaf):
     random = np.random.default_rng(min_leaf)
     draws = random.poisson(random.choice([0, 0.5, 2, 30], (40, 2)), (12, 40, 2))
     rules = [(0, 2), (3, 2), (0, 10), (6, 50)]
-    votes, _ = grow_trees(np.arange(40)[:, None], draws, min_leaf, rules, random)
+    points = np.arange(40)[:, None]
+    votes = grow_trees(points, draws, min_leaf, 1, (0, 2), random).votes(points, rules).T
     expected = [np.sum([recursive_tree(sample, min_leaf, *rule) for sample in draws], axis=0) for rule in rules]
     assert votes == pytest.approx(np.array(expected))
 
 
 def test_depth_is_unlimited_and_a_constant_feature_never_ends_a_branch():
     labels = np.arange(80) % 2
-    bins = np.column_stack([np.zeros(80, dtype=int), np.arange(80)])
+    points = np.column_stack([np.zeros(80, dtype=int), np.arange(80)])
     draws = np.tile(np.eye(2, dtype=int)[labels], (5, 1, 1))
-    votes, importance = grow_trees(bins, draws, 1, [(0, 2), (30, 2)], np.random.default_rng(0))
+    trees = grow_trees(points, draws, 1, 1, (0, 2), np.random.default_rng(0))
+    votes = trees.votes(points, [(0, 2), (30, 2)]).T
     assert (votes[0] == 5 * labels).all() and (votes[1] != 5 * labels).any()
-    assert importance[0] == pytest.approx([0, 5])
+    assert trees.importance(2) == pytest.approx([0, 5])
 
 
 def test_both_features_combine():
-    bins = np.array([(first, second) for first in range(6) for second in range(6)])
-    labels = ((bins[:, 0] < 2) != (bins[:, 1] < 4)).astype(int)
+    points = np.array([(first, second) for first in range(6) for second in range(6)])
+    labels = ((points[:, 0] < 2) != (points[:, 1] < 4)).astype(int)
     draws = np.tile(np.eye(2, dtype=int)[labels], (20, 1, 1))
-    votes, importance = grow_trees(bins, draws, 1, [(0, 2)], np.random.default_rng(0))
+    trees = grow_trees(points, draws, 1, 1, (0, 2), np.random.default_rng(0))
+    votes, importance = trees.votes(points, [(0, 2)]).T, trees.importance(2)
     assert (votes[0] == 20 * labels).all()
     assert importance.sum() == pytest.approx(20) and (importance > 4).all()
 
 
-def test_the_grid_is_bounded_and_places_rows_like_a_binary_search(spark):
-    rows = spark.range(50_000).selectExpr("id AS total_orders", "1e9D + pmod(hash(id), 99991) AS total_revenue")
-    grid = CellGrid.of(rows, FEATURES)
-    assert forest.MAX_CELLS / 4 < np.prod(grid.shape) <= forest.MAX_CELLS
-    placed = grid.with_cell(rows).toPandas()
-    bins = [np.searchsorted(grid.edges[name], placed[name]) for name in FEATURES]
-    assert (placed.cell == np.ravel_multi_index(bins, grid.shape)).all()
+def test_a_split_takes_the_best_of_the_features_it_looks_at():
+    random = np.random.default_rng(0)
+    points = random.random((200, 4))
+    draws = np.tile(np.eye(2, dtype=int)[(points[:, 2] > 0.5).astype(int)], (10, 1, 1))
+    assert grow_trees(points, draws, 1, 4, (0, 2), random).importance(4) == pytest.approx([0, 0, 10, 0])
+    assert [ForestParams(max_features=rule).growth(30)[1] for rule in ("sqrt", "log2", "all")] == [5, 4, 30]
+    with pytest.raises(ValueError, match="max_features"):
+        ForestParams(max_features="half").growth(2)
+
+
+def test_narrow_bands_of_revenue_are_told_apart(spark):
+    rows = spark.range(20_000).selectExpr("1 AS total_orders", "id AS total_revenue", "id DIV 20 % 2 AS repeat_customer")
+    predicted = ForestTrainer(rows).fit(ForestParams(trees=5)).transform(rows)
+    assert predicted.where("prediction = repeat_customer").count() >= 0.99 * 20_000
+
+
+def test_trees_see_a_bounded_sample_but_whole_folds_are_scored(spark, monkeypatch, caplog):
+    folds, params = stratified_folds(frame(spark, LABELLED_CUSTOMERS, *labelled_rows(1000))), ForestParams(trees=9)
+    with caplog.at_level("INFO", "ordermill"):
+        trainer = ForestTrainer(folds, max_training_rows=200)
+    assert trainer.sample.selectExpr("sum(negatives + positives)").first()[0] == 200 and "200 of the 1000" in caplog.text
+    whole = trainer.cross_validate([params])[params]
+    right_rows = [whole[fold] * sum(sizes) for fold, *sizes in zip(folds.numbers, *folds.sizes.values())]
+    assert right_rows == pytest.approx(np.round(right_rows)) and sum(right_rows) > 750
+    monkeypatch.setattr(forest, "POINTS_PER_CHUNK", 20)
+    assert trainer.cross_validate([params])[params] == whole
 
 
 def test_predictions_are_accurate_and_repeatable(spark, filled_dir):
