@@ -6,11 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import JobError, StorageError
 from ordermill.exports import CUSTOMER_EXPORT, ORDER_EXPORT
+from ordermill.ml.forest import MAX_TRAINING_ROWS
 from ordermill.ml.splits import FEATURES
 from ordermill.operators import audits
 from ordermill.operators.filters import DateRange, Filters
@@ -23,7 +25,7 @@ from ordermill.schemas import stack
 from ordermill.session import build_session
 from ordermill.sources.csv_exports import read_export, stream_export
 from ordermill.sources.database import Database
-from ordermill.sources.uploads import stream_uploads
+from ordermill.sources.folders import Arrivals
 from ordermill.sources.warehouse import Table, Warehouse
 from ordermill.streaming import intake
 from ordermill.streaming.customers import OutlierAlerts, RepeatAnnouncements
@@ -39,7 +41,7 @@ FOLLOWERS = {
     "closed-weeks": lambda runner, tables: ClosedWeeks(runner),
     "summary": lambda runner, tables: LiveSummary(runner, _stored(tables.customers)),
     "top-customers": lambda runner, tables: LiveTopCustomers(runner, _stored(tables.customers)),
-    "repeat-customers": lambda runner, tables: RepeatAnnouncements(runner, _stored(tables.orders)),
+    "repeat-customers": lambda runner, tables: RepeatAnnouncements(runner),
     "outliers": lambda runner, tables: OutlierAlerts(runner, exact_fences(price_pairs(_stored(tables.orders)))),
     "scores": lambda runner, tables: LiveRepeatScores(runner, training.load_model(tables)),
 }
@@ -47,8 +49,7 @@ FOLLOWERS = {
 
 def import_exports(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Clean both CSV exports and replace the customers and orders tables."""
-    options = {"multiline": not args.single_line, "strict": args.strict}
-    _show(report=importing.run_import(warehouse, args.customers, args.orders, args.run_id, **options))
+    _show(report=importing.run_import(warehouse, args.customers, args.orders, args.run_id, strict=args.strict))
 
 
 def merge_exports(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -81,7 +82,7 @@ def audit_tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def show_dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Refresh the dashboard tables for the given filters."""
     filters = Filters(DateRange(args.start, args.end), args.min_amount, args.min_orders)
-    _show(**refresh_dashboard(warehouse, _stored(warehouse.orders), _stored(warehouse.customers), filters)._asdict())
+    _show(**refresh_dashboard(warehouse, _existing(warehouse.orders), _stored(warehouse.customers), filters)._asdict())
 
 
 def build_feature_table(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -92,7 +93,8 @@ def build_feature_table(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def evaluate_model(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Train and evaluate the logistic model, or search the forest grid, and store the reports."""
-    evaluate = training.search_forest if args.model == "forest" else training.evaluate_logistic
+    search_forest = partial(training.search_forest, max_training_rows=args.max_training_rows)
+    evaluate = search_forest if args.model == "forest" else training.evaluate_logistic
     reports = evaluate(_labelled(warehouse, args), features=tuple(args.features))
     _show(**training.store_reports(warehouse, args.model, reports)._asdict())
 
@@ -112,32 +114,43 @@ def run_all_stages(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def sync_database(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Push both tables to, or pull them from, the database that spark.ordermill.jdbc.url names."""
+    """Push both tables, or the features, to the database that spark.ordermill.jdbc.url names, or pull them from it."""
     database = Database.of_session(warehouse.spark)
-    if args.direction == "push":
-        databases.push_tables(database, _stored(warehouse.orders), _stored(warehouse.customers))
-    else:
-        orders, customers = databases.pull_tables(warehouse.spark, database)
-        warehouse.customers.replace(customers)
-        warehouse.orders.replace(orders)
+    match args.direction, args.features:
+        case "push", True:
+            databases.push_features(database, _stored(warehouse.customer_features))
+        case "pull", True:
+            warehouse.customer_features.replace(databases.pull_features(warehouse.spark, database))
+        case "push", False:
+            databases.push_tables(database, _stored(warehouse.orders), _stored(warehouse.customers))
+        case "pull", False:
+            orders, customers = databases.pull_tables(warehouse.spark, database)
+            warehouse.customers.replace(customers.distinct())
+            warehouse.orders.replace(orders)
 
 
 def run_streams(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Take in the order lines that arrive in an inbox, and keep the chosen live tables current."""
-    runner = StreamRunner(warehouse, args.interval)
+    """Add the order lines that arrive in an inbox to the orders table, and keep the chosen live tables current."""
+    runner = StreamRunner(warehouse, args.interval, args.state_partitions)
     followers = [FOLLOWERS[name](runner, warehouse) for name in args.follow]
-    lines = stream_export(warehouse.spark, args.inbox, ORDER_EXPORT)
-    running = [intake.start_order_intake(runner, lines), intake.start_quarantine(runner, lines, ORDER_EXPORT)]
+    lines = stream_export(warehouse.spark, args.inbox, ORDER_EXPORT, Arrivals(args.max_batch_bytes, args.max_age_days))
+    taking_in = intake.start_order_intake(runner, lines)
     if not args.interval:
-        await_all(*running)
+        await_all(taking_in)
     accepted = intake.accepted_order_table(warehouse).read_stream()
-    await_all(*running, *(follower.start(accepted) for follower in followers))
+    await_all(taking_in, *(follower.start(accepted) for follower in followers))
 
 
 def import_uploads(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Import the order files, named <file id>.csv, that have arrived in a folder since the last run."""
+    """Add to the orders table the files, named <file id>.csv, that have arrived in a folder since the last run."""
     job = intake.FileImport(StreamRunner(warehouse, args.interval))
-    await_all(job.start(stream_uploads(warehouse.spark, args.inbox)))
+    await_all(job.start(args.inbox, Arrivals(args.max_batch_bytes, args.max_age_days)))
+
+
+def compact_tables(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite the orders and customers tables without the small files that streams and merges have added."""
+    for table in (warehouse.orders, warehouse.customers):
+        table.replace(_stored(table))
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -167,7 +180,6 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (load, everything):
         command.add_argument("--run-id", required=command is everything, help="finished stages of this id are skipped")
     load.add_argument("--strict", action="store_true", help="refuse the load if any field is unreadable")
-    load.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
 
     backfill, panels = job("backfill", backfill_orders), job("dashboard", show_dashboard)
     for command in (backfill, panels):
@@ -179,18 +191,25 @@ def build_parser() -> argparse.ArgumentParser:
 
     job("audit", audit_tables)
     job("features", build_feature_table).add_argument("--estimate", action="store_true", help="estimate the quartiles")
-    job("database", sync_database).add_argument("direction", choices=("push", "pull"))
+    job("compact", compact_tables)
+    database = job("database", sync_database)
+    database.add_argument("direction", choices=("push", "pull"))
+    database.add_argument("--features", action="store_true", help="move the feature table instead")
 
     evaluate, score = job("evaluate", evaluate_model), job("score", score_customers)
     for command in (evaluate, score):
         command.add_argument("--labelled", help="Parquet table to train on, in place of the feature table")
     evaluate.add_argument("--model", choices=("logistic", "forest"), default="logistic")
     evaluate.add_argument("--features", nargs="+", choices=FEATURES, default=FEATURES)
+    evaluate.add_argument("--max-training-rows", type=int, default=MAX_TRAINING_ROWS, help="rows that trees grow on")
 
     stream, uploads = job("stream", run_streams), job("uploads", import_uploads)
     for command in (stream, uploads):
         command.add_argument("--inbox", required=True, help="folder in which the files arrive")
         command.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+        command.add_argument("--max-batch-bytes", type=int, help="cut a backlog into batches, oldest files first")
+        command.add_argument("--max-age-days", type=int, default=Arrivals.max_age_days, help="forget older files")
+    stream.add_argument("--state-partitions", type=int, help="partitions of the live tables' state")
     stream.add_argument("--follow", nargs="+", choices=FOLLOWERS, default=[], help="live tables to keep current")
 
     query = commands.add_parser("query", help="Run a ready-made query on a folder of Parquet tables.")
@@ -219,10 +238,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _stored(table: Table) -> DataFrame:
+def _existing(table: Table) -> Table:
     if not table.exists():
         raise StorageError(f"there is no table {table.folder.path} yet")
-    return table.read()
+    return table
+
+
+def _stored(table: Table) -> DataFrame:
+    return _existing(table).read()
 
 
 def _labelled(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:

@@ -1,7 +1,7 @@
 """The two CSV exports: which fields are loaded, how they are read and which table they fill."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 
@@ -42,6 +42,10 @@ class Export:
     def has_amounts(self) -> bool:
         return "total_amount" in self.columns
 
+    def with_line_numbers(self) -> "Export":
+        """The same export, whose table also tells the line_no that each row came from."""
+        return replace(self, table_schema={**self.table_schema, "line_no": "BIGINT"})
+
 
 CUSTOMER_EXPORT = Export(
     name="customer_export",

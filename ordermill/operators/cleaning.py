@@ -68,8 +68,8 @@ def with_reason(parsed: DataFrame, export: Export, amount_required: bool | None
 
 def kept_rows(checked: DataFrame, export: Export) -> DataFrame:
     """The table rows that lines with a ``reason`` column leave: the first valid line of each key."""
-    valid = checked.where("reason IS NULL").selectExpr("line_no", *export.table_schema)
-    return keep_first(valid, export.key).drop("line_no")
+    valid = checked.where("reason IS NULL").selectExpr(*export.with_line_numbers().table_schema)
+    return keep_first(valid, export.key).select(*export.table_schema)
 
 
 def clean_lines(lines: DataFrame, export: Export) -> DataFrame:

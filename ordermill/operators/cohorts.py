@@ -1,6 +1,7 @@
-"""When customers come back: activity by the month of the first order and the months since."""
+"""When customers come back: activity by the month of the first order, and the wait for the second."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from ordermill.operators.joins import of_known_customers
 from ordermill.operators.metrics import customer_totals, summarize
@@ -20,3 +21,34 @@ def monthly_cohorts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return summarize(aged, per=["cohort_month", "months_later"]).selectExpr(
         "*", "unique_customers / max(unique_customers) OVER (PARTITION BY cohort_month) AS active_share"
     )
+
+
+def second_order_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of the share of known customers who have ordered again ``wait_days`` after their first.
+
+    A customer with one order has waited until the last order of all, and is at risk up to then. Orders are counted
+    per customer and day first, so the calendar bounds both a customer's rows and those of the final windows.
+    """
+    days = orders.groupBy("customer_id", "order_date").count()
+    histories = days.groupBy("customer_id").agg(F.expr("sort_array(collect_list(struct(order_date, count))) AS days"))
+    waits = of_known_customers(histories, customers).selectExpr(
+        "IF(days[0].count > 1, 0, datediff(get(days, 1).order_date, days[0].order_date)) AS repeated_after",
+        "IF(repeated_after IS NULL, days[0].order_date, NULL) AS waiting_since",
+        "element_at(days, -1).order_date AS last_date",
+    )
+    alike = waits.groupBy("repeated_after", "waiting_since").agg(F.expr("count(*) AS n"), F.expr("max(last_date) AS end"))
+    return (
+        alike.selectExpr("*", "coalesce(repeated_after, datediff(max(end) OVER (), waiting_since)) AS wait_days")
+        .groupBy("wait_days")
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(IF(waiting_since IS NULL, n, 0)) AS repeated_customers"))
+        .selectExpr(
+            "wait_days",
+            "sum(n) OVER (ORDER BY wait_days DESC) AS customers_at_risk",
+            "repeated_customers",
+            "n - repeated_customers AS waiting_customers",
+        )
+        .withColumn(
+            "repeat_share",
+            1 - F.product(F.expr("1 - repeated_customers / customers_at_risk")).over(Window.orderBy("wait_days")),
+        )
+    )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from ordermill.functions.fields import MAX_NAME_LENGTH
-from ordermill.operators.joins import lookup_join
+from ordermill.operators.joins import hottest, lookup_join, sampled_hot_keys
+from ordermill.session import materialize
 
 # The declared DECIMAL(10,2) holds amounts below this.
 AMOUNT_LIMIT = 100_000_000
@@ -25,7 +26,8 @@ def check_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     keyed = _check_primary_key(orders, "order_id", spread_by=", ".join(orders.columns))
     parents = customers.selectExpr("customer_id", "true AS has_parent")
-    return lookup_join(keyed, parents, "customer_id", "order_id", "left").selectExpr(
+    hot = sampled_hot_keys(orders, "customer_id")
+    return lookup_join(keyed, parents, "customer_id", "order_id", "left", hot=hot).selectExpr(
         *orders.columns,
         f"""CASE WHEN violation IS NOT NULL THEN violation
                  WHEN customer_id IS NOT NULL AND has_parent IS NULL THEN 'unknown_customer'
@@ -35,7 +37,7 @@ def check_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _check_primary_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Mark null keys and, since a table has no first row to prefer, all rows that share a key."""
-    repeated = rows.groupBy(key).count().where("count > 1")
-    return lookup_join(rows, repeated, key, spread_by, "left").selectExpr(
+    repeated = materialize(rows.groupBy(key).count().where("count > 1"))
+    return lookup_join(rows, repeated, key, spread_by, "left", hot=hottest(repeated, key)).selectExpr(
         *rows.columns, f"CASE WHEN {key} IS NULL THEN 'null_key' WHEN count > 1 THEN 'repeated_key' END AS violation"
     )

@@ -54,7 +54,7 @@ def _labelled_totals(
         .groupBy("customer_id")
         .agg(F.expr("count(*) AS total_orders"), revenue(), *extra)
     )
-    return customers.join(totals, "customer_id", "left").selectExpr(
+    return _distinct(customers).join(totals, "customer_id", "left").selectExpr(
         *schemas.CUSTOMERS,
         "coalesce(total_orders, 0) AS total_orders",
         "coalesce(total_revenue, 0) AS total_revenue",
@@ -63,6 +63,11 @@ def _labelled_totals(
     )
 
 
+def _distinct(customers: DataFrame) -> DataFrame:
+    """The customers without repeated rows, at the cost of the one shuffle that a join on their id needs anyway."""
+    return customers.select(*schemas.CUSTOMERS).repartition("customer_id").distinct()
+
+
 def feature_account(
     pairs: DataFrame, customers: DataFrame, fences: Fences, repeat_threshold: int = REPEAT_THRESHOLD
 ) -> DataFrame:
@@ -70,7 +75,7 @@ def feature_account(
     per_customer = pairs.groupBy("customer_id").agg(
         count_total("order_count"), F.expr("count(*) AS pairs"), F.expr(f"count_if({fences.inside}) AS kept")
     )
-    known = customers.selectExpr("customer_id", "true AS known", "customer_name IS NULL AS nameless")
+    known = _distinct(customers).selectExpr("customer_id", "true AS known", "customer_name IS NULL AS nameless")
     return per_customer.join(known, "customer_id", "full").agg(
         count_total("order_count", "order_rows"),
         count_total("pairs", "distinct_pairs"),

@@ -21,19 +21,16 @@ def of_known_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
     return totals.join(customers.select("customer_id"), "customer_id")
 
 
-def of_ordering_customers(per_customer: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows of a large per-customer table that a batch of ``orders`` concerns; a mere scan if that is small."""
-    return per_customer.join(orders.select("customer_id").distinct(), "customer_id", "left_semi")
-
-
 def of_unknown_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
     """The aggregated rows that ``of_known_customers`` leaves out."""
     return totals.join(customers.select("customer_id"), "customer_id", "left_anti")
 
 
-def with_customer_names(orders: DataFrame, customers: DataFrame, hot: list | None = None) -> DataFrame:
-    """Each order with its customer's name. Orders of unknown customers drop out."""
-    return lookup_join(orders, customers.select("customer_id", "customer_name"), "customer_id", "order_id", hot=hot)
+def with_customer_names(
+    orders: DataFrame, customers: DataFrame, hot: list | None = None, how: str = "inner"
+) -> DataFrame:
+    """Each order with its customer's name. Orders of unknown customers drop out, unless ``how`` is 'left'."""
+    return lookup_join(orders, customers.select("customer_id", "customer_name"), "customer_id", "order_id", how, hot=hot)
 
 
 def lookup_join(
@@ -52,8 +49,7 @@ def lookup_join(
     lookup rows of those keys are copied. The result is that of the plain join whichever keys count as hot.
     """
     if hot is None:
-        sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
-        hot = hottest(sample.groupBy(key).agg(F.expr(f"count(*) / {SAMPLE_FRACTION} AS count")), key)
+        hot = sampled_hot_keys(rows, key)
     lookup = lookup.withColumnRenamed(key, "lookup_key")
     condition = F.expr(f"{key} {'<=>' if null_safe else '='} lookup_key")
     if hot:
@@ -66,6 +62,12 @@ def lookup_join(
     return rows.join(lookup, condition, how).drop("lookup_key", "salt", "lookup_salt")
 
 
+def sampled_hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys to salt, as a sample of the rows shows them."""
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    return hottest(sample.groupBy(key).agg(F.expr(f"count(*) / {SAMPLE_FRACTION} AS count")), key)
+
+
 def hottest(counts: DataFrame, key: str, count: str = "count") -> list:
     """The keys to salt, given each key's ``count``. Any key left out holds under 1 % of the rows, or few at all."""
     frequent = counts.where(f"{count} >= {MIN_HOT_ROWS}").orderBy(F.desc(count))

@@ -1,8 +1,14 @@
 """Choosing between versions of a keyed row. Throughout, a null key is a key like any other."""
 
+from heapq import nlargest
+from itertools import batched, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+KEY_CELLS = 4096
+MAX_KEY_RANGES = 16
+
 
 def keep_first(rows: DataFrame, key: str, position: str = "line_no") -> DataFrame:
     """The row with the lowest ``position``, which must be unique, for each key.
@@ -28,14 +34,26 @@ def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def counterparts(history: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``history`` whose key occurs in the ``arrivals``, which should be stored or persisted.
+    """The rows of a large ``history`` whose integer key occurs in the ``arrivals``, which are stored or persisted.
 
-    New ids mostly lie above old ones, so the arrivals' key range lets the scan skip most of the history. What
+    The arriving keys lie in a few ranges, and a scan of a history sorted by key skips what lies between those. What
     remains needs no shuffle if the arrivals are below Spark's broadcast threshold.
     """
-    low, high = arrivals.selectExpr(f"min({key})", f"max({key})").first()
-    in_range = history.where(F.col(key).between(low, high) | F.col(key).isNull())
-    return in_range.join(arrivals.selectExpr(f"{key} AS arriving_key"), F.expr(f"{key} <=> arriving_key"), "left_semi")
+    nearby = history.where(" OR ".join(_key_ranges(arrivals, key)) or "false")
+    return nearby.join(arrivals.selectExpr(f"{key} AS arriving_key"), F.expr(f"{key} <=> arriving_key"), "left_semi")
+
+
+def _key_ranges(rows: DataFrame, key: str) -> list[str]:
+    """Conditions that together cover the rows' keys, and leave out the widest gaps between them."""
+    low, high, nulls = rows.selectExpr(f"min({key})", f"max({key})", f"count_if({key} IS NULL)").first()
+    conditions = [f"{key} IS NULL"] if nulls else []
+    if low is None:
+        return conditions
+    cell = F.expr(f"{key} DIV {(high - low) // KEY_CELLS + 1}")
+    cells = sorted(ends[1:] for ends in rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = nlargest(MAX_KEY_RANGES - 1, pairwise(cells), key=lambda pair: pair[1][0] - pair[0][1])
+    ends = sorted([low, high, *(end for before, after in gaps for end in (before[1], after[0]))])
+    return conditions + [f"{key} BETWEEN {first}L AND {last}L" for first, last in batched(ends, 2)]
 
 
 def only_new(arrivals: DataFrame, history: DataFrame, key: str) -> DataFrame:

@@ -1,16 +1,17 @@
-"""The outlier rule for order amounts: anything more than 1.5 interquartile ranges beyond a quartile."""
+"""The outlier rule: anything more than 1.5 interquartile ranges beyond a quartile."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
+from itertools import batched
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.quantiles import RankIndex
-from ordermill.session import persisted
+from ordermill.operators.quantiles import Number, RankIndex
+from ordermill.session import materialize, persisted
 
 QUARTILES = (Decimal("0.25"), Decimal("0.75"))
 FENCE_WIDTH = Decimal("1.5")
@@ -30,7 +31,7 @@ FENCE_STATISTICS = {
 
 @dataclass(frozen=True)
 class Fences:
-    """The quartiles of ``count`` amounts and the limits they set, in exact decimals."""
+    """The quartiles of ``count`` values and the limits they set, in exact decimals."""
 
     count: int
     q1: Decimal | None = None
@@ -52,6 +53,12 @@ class Fences:
         least, most = self.lower.quantize(CENT, ROUND_CEILING), self.upper.quantize(CENT, ROUND_FLOOR)
         return f"(total_amount >= {least} AND total_amount <= {most})"
 
+    def holds(self, column: str) -> str:
+        """As ``inside``, for any numeric column and in double precision."""
+        if not self.count:
+            return "CAST(NULL AS BOOLEAN)"
+        return f"{column} >= {float(self.lower)!r}D AND {column} <= {float(self.upper)!r}D"
+
     def statistics(self) -> dict:
         """The values of ``FENCE_STATISTICS``; only the count if there were no amounts."""
         if not self.count:
@@ -71,6 +78,20 @@ def exact_fences(amounts: DataFrame) -> Fences:
         return _fences_of(index, range(index.size()))
 
 
+def column_fences(rows: DataFrame, columns: Sequence[str], distinct_by: Sequence[str] = ()) -> dict[str, Fences]:
+    """The exact fences of each numeric column's non-null values, found in shared passes.
+
+    Rows that agree in all ``columns`` and in some to be ``distinct_by`` count once.
+    """
+    if distinct_by:
+        rows = materialize(rows.select(*columns, *distinct_by).distinct())
+    pairs = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in columns)
+    index = RankIndex(rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (name, value)"), "value", "name")
+    positions = {name: range(index.size(name)) for name in columns}
+    around = index.values_by_group({name: _around_quartiles(positions[name]) for name in columns})
+    return {name: _interpolated(positions[name], around[name]) for name in columns}
+
+
 def estimated_fences(amounts: DataFrame) -> Fences:
     """The fences from quartiles that a sketch of bounded size estimates in a single pass."""
     shares = ", ".join(map(str, QUARTILES))
@@ -115,9 +136,17 @@ def _amount_index(amounts: DataFrame) -> Iterator[RankIndex]:
 
 
 def _fences_of(index: RankIndex, positions: range) -> Fences:
-    if not positions:
-        return Fences(0)
-    places = [positions.start + share * (len(positions) - 1) for share in QUARTILES]
-    values = index.values_at([nearest(place) for place in places for nearest in (floor, ceil)])
-    q1, q3 = (low + (high - low) * (place % 1) for place, low, high in zip(places, values[::2], values[1::2]))
-    return Fences(len(positions), q1, q3)
+    return _interpolated(positions, index.values_at(_around_quartiles(positions)))
+
+
+def _quartile_places(positions: range) -> list[Decimal]:
+    return [positions.start + share * (len(positions) - 1) for share in QUARTILES if positions]
+
+
+def _around_quartiles(positions: range) -> list[int]:
+    return [nearest(place) for place in _quartile_places(positions) for nearest in (floor, ceil)]
+
+
+def _interpolated(positions: range, around: Sequence[Number]) -> Fences:
+    neighbours = zip(_quartile_places(positions), batched(map(Decimal, around), 2))
+    return Fences(len(positions), *(low + (high - low) * (place % 1) for place, (low, high) in neighbours))

@@ -14,7 +14,7 @@ from ordermill.ml import logistic
 from ordermill.ml.splits import TRAINING_ROWS, require_enough_rows, with_split
 from ordermill.operators.metrics import weekly_summaries
 from ordermill.plans import training
-from ordermill.plans.features import prepare_features
+from ordermill.plans.features import feature_report, prepare_features
 from ordermill.plans.importing import run_import
 from ordermill.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def run_to_predictions(warehouse: Warehouse, customers_csv: str, orders_csv: str
     if predictions.has(run_id):
         return predictions.read()
     run_import(warehouse, customers_csv, orders_csv, run_id)
-    if not warehouse.customer_features.has(run_id):
+    if not feature_report(warehouse).has(run_id):
         prepare_features(warehouse, warehouse.orders.read(), warehouse.customers.read(), run_id=run_id)
 
     rows = with_split(warehouse.customer_features.read(), min_rows=0)

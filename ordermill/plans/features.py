@@ -1,14 +1,14 @@
 """Feature preparation: from the customers and orders tables to the table that the models train on."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from ordermill import schemas
 from ordermill.operators.features import FEATURE_ACCOUNT, build_features, feature_account
-from ordermill.operators.outliers import FENCE_STATISTICS, Fences, exact_fences, price_pairs
+from ordermill.operators.outliers import FENCE_STATISTICS, Fences, column_fences, exact_fences, price_pairs
 from ordermill.session import concurrently, persisted
 from ordermill.sources.warehouse import Table, Warehouse
 
@@ -16,6 +16,11 @@ log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
 FEATURE_REPORT = FENCE_STATISTICS | FEATURE_ACCOUNT
+COLUMN_FENCES = (
+    {"column_name": "STRING", "value_count": "BIGINT"}
+    | dict.fromkeys(("q1", "q3", "lower_bound", "upper_bound"), "DOUBLE")
+    | {"rejected_rows": "BIGINT"}
+)
 
 FenceFinder = Callable[[DataFrame], Fences]
 
@@ -39,6 +44,33 @@ def write_features(
     return fences
 
 
+def feature_report(warehouse: Warehouse) -> Table:
+    """The account of the last preparation. It is written last, so its label tells that a run has finished."""
+    return warehouse.table("feature_report", FEATURE_REPORT)
+
+
+def remove_outliers(warehouse: Warehouse, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the table ``name`` by the rows that lie inside the fences of all numeric ``columns``, and return it.
+
+    All fences are taken before any row goes. They are logged and stored in ``<name>_fences`` with the rows that each
+    one rejects, which include those without a value.
+    """
+    fences = column_fences(schemas.require_columns(rows, columns, name), columns)
+    inside = {column: f"({limits.holds(column)}) IS TRUE" for column, limits in fences.items()}
+    kept, (total, *rejected) = concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(name, dict(rows.dtypes)).replace(rows.where(" AND ".join(inside.values()))),
+        lambda: rows.selectExpr("count(*)", *(f"count_if(NOT {test})" for test in inside.values())).first(),
+    )
+    report = [
+        limits.statistics() | {"column_name": column, "value_count": limits.count, "rejected_rows": count}
+        for (column, limits), count in zip(fences.items(), rejected)
+    ]
+    warehouse.table(f"{name}_fences", COLUMN_FENCES).replace(schemas.small_frame(warehouse.spark, report, COLUMN_FENCES))
+    log.info("removed %d of %d rows by these fences: %s", total - kept.count(), total, report)
+    return kept
+
+
 def prepare_features(
     warehouse: Warehouse,
     orders: DataFrame,
@@ -58,7 +90,7 @@ def prepare_features(
     preview, _ = concurrently(
         warehouse.spark,
         lambda: table.orderBy("customer_id").take(PREVIEW_ROWS),
-        lambda: warehouse.table("feature_report", FEATURE_REPORT).replace(report),
+        lambda: feature_report(warehouse).replace(report, run_id),
     )
     prepared = PreparedFeatures(table, fences, account, preview)
     _log_report(prepared)

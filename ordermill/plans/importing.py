@@ -15,7 +15,7 @@ from ordermill.schemas import small_frame, stack
 from ordermill.session import concurrently, persisted
 from ordermill.sources.csv_exports import read_export
 from ordermill.sources.folders import Folder
-from ordermill.sources.warehouse import Table, Warehouse
+from ordermill.sources.warehouse import OrderTable, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,20 +45,22 @@ def run_import(
     orders_csv: str,
     run_id: str | None = None,
     *,
-    multiline: bool = True,
     strict: bool = False,
+    keep_line_numbers: bool = False,
 ) -> DataFrame:
     """Import both CSV exports and return the stored ``IMPORT_REPORT``.
 
     If a run with this ``run_id`` has finished before, nothing is read or written. A ``strict`` import refuses
-    exports with an unreadable field, where the usual one sets such lines aside.
+    exports with an unreadable field, where the usual one sets such lines aside. With ``keep_line_numbers``, the
+    tables' files also hold each row's line_no.
     """
     reports = warehouse.table("import_report", IMPORT_REPORT)
     if reports.has(run_id):
         log.info("import %s has already finished", run_id)
         return reports.read()
     paths = {CUSTOMER_EXPORT: customers_csv, ORDER_EXPORT: orders_csv}
-    lines = {export: read_export(warehouse.spark, path, export, multiline) for export, path in paths.items()}
+    read = concurrently(warehouse.spark, *(partial(read_export, warehouse.spark, paths[kind], kind) for kind in paths))
+    lines = {export.with_line_numbers() if keep_line_numbers else export: rows for export, rows in zip(paths, read)}
     if strict and not check_fields(warehouse, lines).accepted:
         raise UnreadableFieldsError("the exports hold unreadable fields; the table import_failures lists them")
     return reports.replace(load_exports(warehouse, lines), run_id)
@@ -72,8 +74,9 @@ def load_exports(warehouse: Warehouse, lines: Mapping[Export, DataFrame]) -> Dat
     """
     with reporting_failure("cleaning the exports"):
         staged = concurrently(warehouse.spark, *(partial(_stage, warehouse, *item) for item in lines.items()))
-    for export, (folder, _) in zip(lines, staged):
-        _target(warehouse, export).publish(folder)
+    for tables, _ in staged:
+        for table, folder in tables.items():
+            table.publish(folder)
     return small_frame(warehouse.spark, [report for _, report in staged], IMPORT_REPORT)
 
 
@@ -118,23 +121,28 @@ def quarantine_schema(export: Export) -> dict[str, str]:
     return {"reason": "STRING"} | dict.fromkeys(export.headers, "STRING")
 
 
-def _target(warehouse: Warehouse, export: Export) -> Table:
+def table_of(warehouse: Warehouse, export: Export) -> Table:
+    """The table that an export fills."""
+    if export.key == warehouse.orders.key:
+        return OrderTable(warehouse.orders.folder, export.table_schema)
     return warehouse.table(export.table_name, export.table_schema, export.key)
 
 
-def _stage(warehouse: Warehouse, export: Export, lines: DataFrame) -> tuple[Folder, dict]:
-    """Clean one export into a staged table. The text is parsed once, and only invalid lines keep theirs."""
-    checked = cleaning.with_reason(cleaning.parse_lines(lines, export), export)
+def _stage(warehouse: Warehouse, export: Export, lines: DataFrame) -> tuple[dict[Table, Folder], dict]:
+    """Stage one export's table and quarantine. The text is parsed once, and only doubtful lines keep theirs."""
+    table = table_of(warehouse, export)
     quarantine = warehouse.table(f"{export.name}_quarantine", {"line_no": "BIGINT"} | quarantine_schema(export))
-    with persisted(checked.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)"))) as checked:
-        counts, staged, _ = concurrently(
+    doubted = cleaning.with_reason(cleaning.parse_lines(lines, export), export, amount_required=True)
+    with persisted(doubted.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)")).drop("reason")) as parsed:
+        checked = cleaning.with_reason(parsed, export)
+        counts, *staged = concurrently(
             warehouse.spark,
             lambda: _count_lines(checked, export),
-            lambda: _target(warehouse, export).stage(cleaning.kept_rows(checked, export)),
-            lambda: quarantine.replace(checked.where("reason IS NOT NULL").select("line_no", "reason", "raw.*")),
+            lambda: table.stage(cleaning.kept_rows(checked, export)),
+            lambda: quarantine.stage(checked.where("reason IS NOT NULL").select("line_no", "reason", "raw.*")),
         )
-    rows_stored = warehouse.spark.read.schema(f"{export.key} BIGINT").parquet(staged.path).count()
-    return staged, _report(export, counts, rows_stored)
+    rows_stored = warehouse.spark.read.schema(f"{export.key} BIGINT").parquet(staged[0].path).count()
+    return dict(zip((table, quarantine), staged)), _report(export, counts, rows_stored)
 
 
 def _report(export: Export, counts: dict, rows_stored: int) -> dict:

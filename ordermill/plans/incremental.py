@@ -1,9 +1,11 @@
 """Changing stored tables instead of replacing them: merges, backfills and refreshes of derived tables.
 
-Each job writes only the rows that change, as a single commit. So a stopped job leaves its table as it was,
-and running it again with the same input changes nothing more.
+Each job writes only the rows or months that change, as a single commit. So a stopped job leaves its table as it
+was, and running it again with the same input changes nothing more.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ordermill.operators.outliers import exact_fences, price_pairs
 from ordermill.operators.weeks import week_totals
 from ordermill.schemas import WEEKLY_REVENUE
 from ordermill.session import materialize, persisted
-from ordermill.sources.warehouse import Table, Warehouse
+from ordermill.sources.warehouse import OrderTable, Table, Warehouse
 
 
 def merge_into(table: Table, incoming: DataFrame) -> DataFrame:
@@ -26,18 +28,19 @@ def merge_into(table: Table, incoming: DataFrame) -> DataFrame:
     Returns the merged table with each row's ``action``: 'inserted', 'updated' or 'kept'.
     """
     before, incoming = table.read(), materialize(incoming)
-    changes = table.upsert(changed_rows(counterparts(before, incoming, table.key), incoming, table.key))
+    changes = materialize(changed_rows(counterparts(before, incoming, table.key), incoming, table.key))
+    table.upsert(changes)
     return overlay(before.selectExpr("*", "'kept' AS action"), changes, table.key)
 
 
-def reload_date_range(orders: Table, incoming: DataFrame, dates: DateRange) -> DataFrame:
+def reload_date_range(orders: OrderTable, incoming: DataFrame, dates: DateRange) -> DataFrame:
     """Replace the stored orders of a date range by the incoming ones of that range.
 
     A loaded order also replaces its stored version of another date. Returns the resulting table, with
     ``reloaded`` true on the loaded orders.
     """
-    before = orders.read()
-    loaded = orders.upsert(incoming.where(dates.condition), delete=before.where(dates.condition))
+    before, loaded = orders.read(), materialize(incoming.where(dates.condition))
+    orders.upsert(loaded, clear=dates)
     others = before.where(f"({dates.condition}) IS NOT TRUE").selectExpr("*", "false AS reloaded")
     return overlay(others, loaded.selectExpr("*", "true AS reloaded"), orders.key)
 
@@ -47,24 +50,29 @@ def store_weekly_revenue(weekly: Table, orders: DataFrame, customers: DataFrame)
     return weekly.replace(week_totals(orders_within(orders), customers))
 
 
-def refresh_weekly_revenue(weekly: Table, orders: DataFrame, incoming: DataFrame, customers: DataFrame) -> DataFrame:
+def refresh_weekly_revenue(weekly: Table, orders: OrderTable, incoming: DataFrame, customers: DataFrame) -> DataFrame:
     """Recompute the weeks that merging ``incoming`` into ``orders`` touches, and return the weekly table.
 
     Those are the weeks that incoming orders enter and the weeks that their stored versions leave. The calendar
-    bounds their number, so they become a filter that reaches the scan of the orders.
+    bounds their number, so they become a filter that spares the orders' other months.
     """
     incoming = materialize(incoming)
-    old_and_new = counterparts(orders, incoming, "order_id").unionByName(incoming)
+    old_and_new = counterparts(orders.read(), incoming, "order_id").unionByName(incoming)
     sundays = orders_within(old_and_new).select(F.unix_date(week_end())).distinct()
     if touched := sorted(day for (day,) in sundays.collect()):
-        span = f"order_date BETWEEN date_from_unix_date({touched[0] - 6}) AND date_from_unix_date({touched[-1]})"
+        span = DateRange(*(_date_of(day) for day in (touched[0] - 6, touched[-1])))
         is_touched = f"unix_date(week_end) IN ({', '.join(map(str, touched))})"
-        merged = orders_within(overlay(orders, incoming, "order_id")).where(span).select("*", week_end())
+        merged = orders_within(overlay(orders.read(span), incoming, "order_id")).select("*", week_end())
         totals = week_totals(merged.where(is_touched), customers).select(*WEEKLY_REVENUE)
-        weekly.upsert(totals, delete=weekly.read().where(is_touched))
+        weekly.replace(weekly.read().where(f"NOT {is_touched}").union(totals))
     return weekly.read()
 
 
+def _date_of(unix_day: int) -> date:
+    """The date of a day number; the last week of the calendar ends beyond it."""
+    return date.fromordinal(min(date(1970, 1, 1).toordinal() + unix_day, date.max.toordinal()))
+
+
 def refresh_features(features: Table, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Merge into the feature table the customers whose features differ for ``orders``; see ``merge_into``.
 
@@ -82,7 +90,7 @@ def apply_order_export(warehouse: Warehouse, order_lines: DataFrame) -> DataFram
     """
     incoming = materialize(mergeable_orders(order_lines))
     if warehouse.weekly_revenue.exists():
-        refresh_weekly_revenue(warehouse.weekly_revenue, warehouse.orders.read(), incoming, warehouse.customers.read())
+        refresh_weekly_revenue(warehouse.weekly_revenue, warehouse.orders, incoming, warehouse.customers.read())
     merged = merge_into(warehouse.orders, incoming)
     _update_features(warehouse)
     return merged

@@ -92,13 +92,19 @@ def monthly_repeat_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.monthly_cohorts(orders_within(orders), customers)
 
 
+def time_to_second_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers who have ordered again by each day after their first order, allowing for those waiting."""
+    orders, customers = orders_and_customers(spark, data_dir)
+    return cohorts.second_order_curve(orders_within(orders), customers)
+
+
 def weekly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's revenue before and after the stored weekly table is refreshed for the order export."""
     orders, customers = orders_and_customers(spark, data_dir)
-    table = Warehouse.scratch(spark).weekly_revenue
-    before = incremental.store_weekly_revenue(table, orders, customers)
+    warehouse = Warehouse.scratch(spark)
+    before = incremental.store_weekly_revenue(warehouse.weekly_revenue, warehouse.orders.replace(orders), customers)
     incoming = mergeable_orders(read_table(spark, data_dir, "order_export"))
-    after = incremental.refresh_weekly_revenue(table, orders, incoming, customers)
+    after = incremental.refresh_weekly_revenue(warehouse.weekly_revenue, warehouse.orders, incoming, customers)
     both = before.withColumnRenamed("total_revenue", "revenue_before").join(after, "week_end", "full")
     return weeks.fill_empty_weeks(both.fillna(0))
 

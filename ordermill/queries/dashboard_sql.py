@@ -148,3 +148,15 @@ shown AS (
     WHERE {_COUNTS} QUALIFY count(order_id) OVER (PARTITION BY customer_id) >= 1),
 {calendar("shown")}
 SELECT week_end, {_SUMMARY} FROM calendar LEFT JOIN shown USING (week_end) GROUP BY week_end"""
+
+SECOND_ORDER_CURVE = """
+WITH kept AS (
+    FROM stored_orders SEMI JOIN stored_customers USING (customer_id)
+    WHERE order_date IS NOT NULL AND total_amount >= 0),
+waits AS (
+    SELECT CAST(coalesce(days[2], (SELECT max(order_date) FROM kept)) - days[1] AS INTEGER) AS wait_days,
+           count(days[2]) AS repeated_customers, count(*) AS customers
+    FROM (SELECT list(order_date ORDER BY order_date) AS days FROM kept GROUP BY customer_id) GROUP BY wait_days)
+SELECT wait_days, customers_at_risk, repeated_customers, customers - repeated_customers AS waiting_customers,
+       1 - product(1 - repeated_customers / customers_at_risk) OVER (ORDER BY wait_days) AS repeat_share
+FROM (SELECT *, CAST(sum(customers) OVER (ORDER BY wait_days DESC) AS BIGINT) AS customers_at_risk FROM waits)"""

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.ml.splits import FEATURES
 from ordermill.operators import features, outliers
 from ordermill.operators.cleaning import mergeable_orders
+from ordermill.operators.drift import feature_drift
 from ordermill.operators.merging import overlay
 from ordermill.operators.outliers import FENCE_STATISTICS, exact_fences, price_pairs
-from ordermill.plans.features import prepare_features, write_features
+from ordermill.plans.features import prepare_features, remove_outliers, write_features
 from ordermill.plans.incremental import refresh_features
 from ordermill.queries.inputs import orders_and_customers
 from ordermill.session import materialize, persisted
@@ -47,6 +49,12 @@ def amount_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outliers(orders, exact_fences(price_pairs(orders)))
 
 
+def training_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows as written after those with an outlier in either feature are removed."""
+    labelled = read_table(spark, data_dir, "labelled_customers")
+    return remove_outliers(Warehouse.scratch(spark), "training_rows", labelled, FEATURES)
+
+
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table as written: each customer's orders and revenue without outliers, and its repeat label."""
     prepared = prepare_features(Warehouse.scratch(spark), *orders_and_customers(spark, data_dir))
@@ -85,6 +93,14 @@ def customer_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.conform(refreshed, schemas.LABELLED_CUSTOMERS, keep=["action != 'kept' AS changed"])
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the stored customers lies from that of the training table."""
+    orders, customers = orders_and_customers(spark, data_dir)
+    with persisted(price_pairs(orders)) as pairs:
+        scoring = features.build_features(pairs, customers, exact_fences(pairs))
+        return feature_drift(read_table(spark, data_dir, "labelled_customers"), scoring, FEATURES)
+
+
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the stored orders, the dashboard and the feature table show different revenue for each customer."""
     return features.reconcile_revenue(*orders_and_customers(spark, data_dir))

@@ -61,3 +61,26 @@ SELECT customer_id, known, {total("total_amount")} AS stored_revenue,
        {total("if(NOT repeated AND NOT inside, total_amount, 0)")} AS outlier_loss,
        {total("if(NOT repeated AND inside AND NOT known, total_amount, 0)")} AS orphan_loss
 FROM marked GROUP BY customer_id, known"""
+
+TRAINING_ROWS_INSIDE_FENCES = """
+SELECT * EXCLUDE (o, r)
+FROM (SELECT *, quantile_cont(total_orders, [0.25, 0.75]) OVER () AS o,
+             quantile_cont(total_revenue, [0.25, 0.75]) OVER () AS r FROM labelled_customers)
+WHERE total_orders BETWEEN o[1] - 1.5 * (o[2] - o[1]) AND o[2] + 1.5 * (o[2] - o[1])
+  AND total_revenue BETWEEN r[1] - 1.5 * (r[2] - r[1]) AND r[2] + 1.5 * (r[2] - r[1])"""
+
+FEATURE_DRIFT = f"""
+WITH {STORED_FENCES},
+sides AS (
+    SELECT true AS trains, total_orders, total_revenue FROM labelled_customers
+    UNION ALL SELECT false, total_orders, total_revenue FROM ({_totals("pairs")})),
+shares AS (
+    SELECT *, count(*) FILTER (trains) OVER up_to / nullif(count(*) FILTER (trains) OVER whole, 0)
+              - count(*) FILTER (NOT trains) OVER up_to / nullif(count(*) FILTER (NOT trains) OVER whole, 0) AS gap
+    FROM (SELECT trains, unnest(['total_orders', 'total_revenue']) AS feature,
+                 unnest([total_orders, total_revenue]) AS value FROM sides)
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
+SELECT feature, count(*) FILTER (trains) AS training_rows, count(*) FILTER (NOT trains) AS scoring_rows,
+       avg(value) FILTER (trains) AS training_mean, avg(value) FILTER (NOT trains) AS scoring_mean,
+       max(abs(gap)) AS distance
+FROM (VALUES ('total_orders'), ('total_revenue')) names (feature) LEFT JOIN shares USING (feature) GROUP BY feature"""

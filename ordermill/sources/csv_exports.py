@@ -1,16 +1,16 @@
-"""Exports as CSV files with a header: a file, or a folder of files that share one header."""
+"""Exports as CSV files with a header: a file, or a folder of files that share one header and line end."""
 
 from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.errors import reporting_failure
+from ordermill.errors import StorageError, reporting_failure
 from ordermill.exports import Export
-from ordermill.operators.ranking import with_running_totals
-from ordermill.schemas import Schema, ddl, require_columns
-from ordermill.session import materialize
-from ordermill.sources.folders import ANY_FILE_AGE
+from ordermill.functions import csv_text
+from ordermill.schemas import ddl, require_columns
+from ordermill.sources.csv_records import read_lines, read_records
+from ordermill.sources.folders import Arrivals
 
 # RFC 4180: a quote is escaped by doubling it, and neither a backslash nor white space is special.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,47 +22,48 @@ READ_OPTIONS = _DIALECT | {
     "charToEscapeQuoteEscaping": '"',
 }
 MIN_FILE_LINES, MAX_FILE_LINES = 10_000, 1_000_000
-MAX_BROADCAST_SPLITS = 200_000
 
 
-def read_export(spark: SparkSession, path: str, export: Export, multiline: bool = True) -> DataFrame:
-    """The export's ``line_no`` and loaded fields, as text and chosen by name.
+def read_export(spark: SparkSession, path: str, export: Export) -> DataFrame:
+    """The export's ``line_no`` and loaded fields, as text and chosen by name; an empty field is null.
 
-    Files without a ``line_no`` column are numbered by path and place in the file. Spark reads a file that may
-    hold quoted line breaks in one task; pass ``multiline=False`` to have large files without any split.
+    Records without a ``line_no`` column are numbered from 1, by path and place in the file. Large files are read in
+    parallel. Numbered files that each fit one task go straight through Spark's reader, which saves a shuffle.
     """
     with reporting_failure(f"reading {path}"):
-        lines = spark.read.options(**READ_OPTIONS | {"multiLine": multiline}).csv(path)
-    require_columns(lines, export.headers, path)
-    if "line_no" not in lines.columns:
-        return _numbered(lines, export.headers)
+        lines = spark.read.options(**READ_OPTIONS, **_line_end(spark, path)).csv(path)
+        require_columns(lines, export.headers, path)
+        if "line_no" not in lines.columns or _has_large_file(spark, path):
+            lines = _read_in_splits(spark, path, lines.columns, ["line_no", *export.headers])
     return lines.selectExpr("CAST(line_no AS BIGINT) AS line_no", *export.headers)
 
 
-def _numbered(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Number the records from 1. One task reads a file split in order, so only split sizes need sorting.
+def _line_end(spark: SparkSession, path: str, **options) -> dict[str, str]:
+    """The option that names the header's line end. Left to guess it, Spark rewrites line breaks inside quotes."""
+    header = read_lines(spark, path, **options).first()
+    return {"lineSep": "\r\n" if header.value.endswith("\r") else "\n"} if header else {}
 
-    How files are split depends on the executors alive at the time, so they are read just once.
-    """
-    placed = materialize(
-        lines.selectExpr(
-            *columns,
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS place",
-        )
-    )
-    splits = placed.groupBy("file", "split").agg(F.expr("max(place) AS last_place"), F.expr("count(*) AS size"))
-    ends = with_running_totals(splits, [F.asc("file"), F.asc("split")], {"last_line_no": "size"})
-    if ends.count() <= MAX_BROADCAST_SPLITS:
-        ends = F.broadcast(ends)
-    return placed.join(ends, ["file", "split"]).selectExpr("last_line_no - (last_place - place) AS line_no", *columns)
-
-
-def stream_export(spark: SparkSession, inbox: str, export: Export, schema: Schema | None = None) -> DataFrame:
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.format("binaryFile").load(path).where(f"length > {task_bytes}").isEmpty()
+
+
+def _read_in_splits(spark: SparkSession, path: str, header: list[str], wanted: list[str]) -> DataFrame:
+    records = read_records(spark, path).selectExpr("*", f"{csv_text.fields('record')} AS fields")
+    headers = records.where("is_header").selectExpr(f"transform(fields, field -> {csv_text.unquoted('field')})")
+    if headers.distinct().count() > 1:
+        raise StorageError(f"the files in {path} have different headers")
+    texts = {name: f"get(fields, {header.index(name)})" for name in wanted if name in header}
+    values = {"line_no": "record_no"} | {name: f"nullif({csv_text.unquoted(text)}, '')" for name, text in texts.items()}
+    return records.where("NOT is_header").selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
+def stream_export(spark: SparkSession, inbox: str, export: Export, arrivals: Arrivals = Arrivals()) -> DataFrame:
     """The lines of the CSV files that arrive under ``inbox``, which must have the declared columns."""
-    reader = spark.readStream.schema(ddl(schema or export.line_schema))
-    return reader.options(recursiveFileLookup=True, **ANY_FILE_AGE, **READ_OPTIONS).csv(inbox)
+    line_end = _line_end(spark, inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(ddl(export.line_schema))
+    return reader.options(recursiveFileLookup=True, **arrivals.options, **READ_OPTIONS, **line_end).csv(inbox)
 
 
 def write_export(lines: DataFrame, path: str) -> str:
@@ -72,7 +73,7 @@ def write_export(lines: DataFrame, path: str) -> str:
 
 
 def csv_writer(lines: DataFrame, lines_per_read: int) -> DataFrameWriter:
-    """A writer of export files. They cannot be split later, so they are sized to give every core a share."""
+    """A writer of export files. A stream cannot split them, so they are sized to give every core a share."""
     share = ceil(lines_per_read / lines.sparkSession.sparkContext.defaultParallelism)
     file_lines = min(max(share, MIN_FILE_LINES), MAX_FILE_LINES)
     return lines.write.format("csv").options(quoteAll=True, maxRecordsPerFile=file_lines, **_DIALECT)

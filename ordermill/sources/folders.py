@@ -10,8 +10,22 @@ from pyspark.sql import SparkSession
 
 from ordermill.errors import StorageError
 
-# Left to itself, a file stream silently skips files last modified a week before the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+@dataclass(frozen=True)
+class Arrivals:
+    """How a stream takes the files in a folder.
+
+    ``max_batch_bytes`` cuts a backlog into batches, oldest files first, so the files' times must then follow their
+    order. A stream forgets, and silently skips, files ``max_age_days`` older than the newest one it has seen.
+    """
+
+    max_batch_bytes: int | None = None
+    max_age_days: int = 36_500
+
+    @property
+    def options(self) -> dict[str, str]:
+        limit = {"maxBytesPerTrigger": str(self.max_batch_bytes)} if self.max_batch_bytes else {}
+        return {"maxFileAge": f"{self.max_age_days}d", **limit}
 
 
 @dataclass(frozen=True)

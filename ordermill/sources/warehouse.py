@@ -11,23 +11,30 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.errors import StorageError, reporting_failure
-from ordermill.operators.merging import latest_per_key, overlay
+from ordermill.operators.filters import DateRange
+from ordermill.operators.merging import counterparts, latest_per_key, overlay
 from ordermill.schemas import Schema
-from ordermill.session import scratch_folder
+from ordermill.session import default_settings, scratch_folder
 from ordermill.sources.folders import Folder
 
 MAX_CHANGE_COMMITS = 16
-# A later commit wins, and within one commit a row wins over the deletion of its key.
-_CHANGE_ORDER = "2 * CAST(left(substring_index(_metadata.file_path, '/', -2), 10) AS BIGINT) + IF(deleted, 0, 1)"
+_COMMIT_NUMBER = "CAST(left(substring_index(_metadata.file_path, '/', -2), 10) AS BIGINT)"
+_MONTH = "order_month"
+# By default, listing more than 32 folders takes a job with a task for each.
+_LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
 
 class _Commits:
-    """A folder of commits, each named ``<number>.<kind>.<label>``."""
+    """A folder of commits, each named ``<prefix><number>.<kind>.<label>``."""
+
+    prefix = ""
 
     def __init__(self, folder: Folder, schema: Schema):
         self.folder = folder
@@ -36,7 +43,7 @@ class _Commits:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return any(self.folder.names_descending("[0-9]*"))
+        return any(self._names())
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has been committed."""
@@ -44,17 +51,28 @@ class _Commits:
             return False
         if not re.fullmatch(r"[\w-]+", label):
             raise StorageError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
-        return any(self.folder.names_descending(f"[0-9]*.{label}"))
+        return any(self._names(f".{label}"))
+
+    def _names(self, suffix: str = "") -> Iterator[str]:
+        return self.folder.names_descending(f"{self.prefix}[0-9]*{suffix}")
+
+    def _live_commits(self) -> Iterator[tuple[str, Folder]]:
+        """The kind and folder of each commit, from the newest back to the last full one."""
+        for name in self._names():
+            kind = name.split(".")[1]
+            yield kind, self.folder / name
+            if kind == "full":
+                return
 
-    def _write_hidden(self, rows: DataFrame) -> Folder:
+    def _write_hidden(self, writer: DataFrameWriter) -> Folder:
         hidden = self.folder / "_pending" / uuid.uuid4().hex
         with reporting_failure(f"writing table {self.folder.path}"):
-            rows.write.parquet(hidden.path)
+            writer.parquet(hidden.path)
         return hidden
 
     def _commit(self, hidden: Folder, kind: str, label: str | None) -> Folder:
-        newest = next(self.folder.names_descending("[0-9]*"), "0")
-        commit = self.folder / f"{int(newest.split('.')[0]) + 1:010d}.{kind}.{label or uuid.uuid4().hex}"
+        number = int(next(self._names(), "0").removeprefix(self.prefix).split(".")[0]) + 1
+        commit = self.folder / f"{self.prefix}{number:010d}.{kind}.{label or uuid.uuid4().hex}"
         hidden.move_to(commit)
         return commit
 
@@ -68,14 +86,15 @@ class Table(_Commits):
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write. Later writes do not affect the returned frame."""
-        full, changes = self._live_commits()
-        rows = self._scan([full]) if full else schemas.empty_frame(self.spark, self.schema)
+        commits = list(self._live_commits())
+        full, changes = ([folder.path for kind, folder in commits if kind == wanted] for wanted in ("full", "change"))
+        rows = self._scan(full) if full else schemas.empty_frame(self.spark, self.schema)
         if not changes:
             return rows
-        changed = self._scan(changes, {"deleted": "BOOLEAN"})
+        changed = self._scan(changes)
         if len(changes) > 1:
-            changed = latest_per_key(changed, self.key, _CHANGE_ORDER)
-        return overlay(rows, changed, self.key).where("deleted IS NULL").selectExpr(*self.schema)
+            changed = latest_per_key(changed, self.key, _COMMIT_NUMBER)
+        return overlay(rows, changed, self.key)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the table as read back."""
@@ -85,42 +104,89 @@ class Table(_Commits):
 
     def stage(self, rows: DataFrame) -> Folder:
         """Write a replacement that stays invisible until it is published."""
-        return self._write_hidden(schemas.conform(rows, self.schema))
+        return self._write_hidden(schemas.conform(rows, self.schema).write)
 
     def publish(self, staged: Folder, label: str | None = None) -> None:
         """Make a staged replacement the whole table."""
         self._commit(staged, "full", label)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None, label: str | None = None) -> DataFrame:
-        """Insert or replace ``rows`` by key and remove the other keys in ``delete``.
-
-        Only the changes are written; the table is rewritten once in ``MAX_CHANGE_COMMITS`` upserts. Extra
-        columns of ``rows`` are stored with the change, and the rows are returned as read back.
-        """
-        typed = schemas.conform(rows, self.schema, [name for name in rows.columns if name not in self.schema])
-        changes = typed.selectExpr("*", "CAST(NULL AS BOOLEAN) AS deleted")
-        if delete is not None:
-            changes = schemas.stack([changes, delete.selectExpr(self.key, "true AS deleted")])
-        if self.has(label):
-            commit = self.folder / f"[0-9]*.{label}"
-        else:
-            if len(self._live_commits()[1]) >= MAX_CHANGE_COMMITS:
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert or replace ``rows`` by key. Only they are written, and the table once in ``MAX_CHANGE_COMMITS``."""
+        if not self.has(label):
+            if sum(kind == "change" for kind, _ in self._live_commits()) >= MAX_CHANGE_COMMITS:
                 self.replace(self.read())
-            commit = self._commit(self._write_hidden(changes), "change", label)
-        written = self.spark.read.schema(changes.schema).parquet(commit.path)
-        return written.where("deleted IS NULL").selectExpr(*typed.columns)
+            self._commit(self.stage(rows), "change", label)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(self.schema)).parquet(*paths)
+
+
+class OrderTable(Table):
+    """Orders partitioned by month and sorted by id within each file, so that every read is a plain, pruned scan.
 
-    def _live_commits(self) -> tuple[str | None, list[str]]:
-        """The path of the newest full commit and those of the changes made since."""
-        changes = []
-        for name in self.folder.names_descending("[0-9]*"):
-            if name.split(".")[1] == "full":
-                return (self.folder / name).path, changes
-            changes.append((self.folder / name).path)
-        return None, changes
+    A change rewrites just the months it touches, and new orders are added as further files.
+    """
 
-    def _scan(self, paths: list[str], extra: Schema | None = None) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl({**self.schema, **(extra or {})})).parquet(*paths)
+    # Spark reads partitions from several folders in one scan only if those folders are named as partitions too.
+    prefix = "commit="
+
+    def __init__(self, folder: Folder, schema: Schema = schemas.ORDERS):
+        super().__init__(folder, schema, key="order_id")
+
+    def read(self, dates: DateRange | None = None) -> DataFrame:
+        """The current orders, or only those of some ``dates``. Later writes do not affect the returned frame."""
+        orders = self._with_months()
+        return (orders.where(f"{_in_months_of(dates)} AND {dates.condition}") if dates else orders).drop(_MONTH)
+
+    def stage(self, rows: DataFrame) -> Folder:
+        # Adaptive execution cuts a large month into several files and gives small ones to a common task.
+        by_month = _with_month(schemas.conform(rows, self.schema)).hint("rebalance", F.col(_MONTH))
+        return self._write_hidden(by_month.sortWithinPartitions(_MONTH, self.key).write.partitionBy(_MONTH))
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add orders whose ids the table does not hold yet."""
+        if not self.has(label):
+            self._commit(self.stage(rows), "append", label)
+
+    def upsert(self, rows: DataFrame, label: str | None = None, clear: DateRange | None = None) -> None:
+        """Insert or replace stored ``rows`` by id, in place of all orders of the dates to ``clear``."""
+        if self.has(label):
+            return
+        stored = self._with_months()
+        touched = [_with_month(rows), counterparts(stored, rows, self.key)]
+        if clear:
+            touched.append(stored.where(_in_months_of(clear)))
+            stored = stored.where(f"({clear.condition}) IS NOT TRUE")
+        months = [month for (month,) in schemas.stack(touched).select(_MONTH).distinct().collect()]
+        staged = self.stage(overlay(stored.where(F.col(_MONTH).isin(months)), rows, self.key))
+        # A month's folder supersedes the earlier ones even if no order is left in it.
+        for month in months:
+            (staged / f"{_MONTH}={month}").create()
+        self._commit(staged, "months", label)
+
+    def _with_months(self) -> DataFrame:
+        paths, superseded = [], set()
+        for kind, commit in self._live_commits():
+            months = set(commit.names_descending(f"{_MONTH}=*")) - superseded
+            paths += [(commit / month).path for month in sorted(months)]
+            if kind == "months":
+                superseded |= months
+        columns = {**self.schema, _MONTH: "INT"}
+        if not paths:
+            return schemas.empty_frame(self.spark, columns)
+        with default_settings(self.spark, _LISTING_SETTINGS):
+            reader = self.spark.read.schema(schemas.ddl(columns)).option("basePath", self.folder.path)
+            return reader.parquet(*paths).select(*columns)
+
+
+def _with_month(orders: DataFrame) -> DataFrame:
+    """Add the month as a number such as 202401, or 0 without a date."""
+    return orders.selectExpr("*", f"coalesce(year(order_date) * 100 + month(order_date), 0) AS {_MONTH}")
+
+
+def _in_months_of(dates: DateRange) -> str:
+    limits = ((">=", dates.start), ("<=", dates.end))
+    return " AND ".join(f"{_MONTH} {sign} {day.year * 100 + day.month}" for sign, day in limits if day) or "true"
 
 
 class AppendTable(_Commits):
@@ -129,7 +195,7 @@ class AppendTable(_Commits):
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless rows with this label were added before."""
         if not self.has(label):
-            self._commit(self._write_hidden(schemas.conform(rows, self.schema)), "append", label)
+            self._commit(self._write_hidden(schemas.conform(rows, self.schema).write), "append", label)
 
     def read(self) -> DataFrame:
         """All rows added so far."""
@@ -151,7 +217,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self.customers = self.table("customers", schemas.CUSTOMERS, key="customer_id")
-        self.orders = self.table("orders", schemas.ORDERS, key="order_id")
+        self.orders = OrderTable(self.root / "orders")
         self.customer_features = self.table("customer_features", schemas.CUSTOMER_FEATURES, key="customer_id")
         self.weekly_revenue = self.table("weekly_revenue", schemas.WEEKLY_REVENUE, key="week_end")
 

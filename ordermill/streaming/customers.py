@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill import schemas
+from ordermill.exports import CUSTOMER_EXPORT
 from ordermill.functions.measures import count_total
+from ordermill.operators.cleaning import parse_lines, with_reason
 from ordermill.operators.features import REPEAT_THRESHOLD
-from ordermill.operators.joins import lookup_join, of_ordering_customers
-from ordermill.operators.merging import only_new
+from ordermill.operators.joins import lookup_join
+from ordermill.operators.merging import counterparts, without_keys
 from ordermill.operators.outliers import Fences, outliers
 from ordermill.session import persisted
+from ordermill.streaming.intake import accepted_order_table
 from ordermill.streaming.runner import StreamRunner
 
 REPEAT_ANNOUNCEMENTS = {
@@ -32,74 +35,87 @@ OUTLIER_ALERTS = {
 class OrdersWithCustomers:
     """Each order with its customer's name, appended once, as soon as both have arrived.
 
-    A stream-stream join would keep every order in its state for good, all of one customer's in one partition.
-    But a customer arrives only once, so only the orders still waiting for theirs need to be kept.
+    A stream-stream join would keep every order in its state for good, all of one customer's in one partition. Here
+    the state is one row per customer: its name, and the batches between which its orders came. An order without a
+    customer is set aside once, and a batch's waiting orders are read again only if one of their customers arrives.
     """
 
     def __init__(self, runner: StreamRunner):
         self.runner = runner
-        self.customers = runner.warehouse.append_table("arrived_customers", schemas.CUSTOMERS)
-        self.waiting = runner.warehouse.table("orders_awaiting_customer", schemas.ORDERS)
+        self.deferred = runner.warehouse.append_table("deferred_orders", schemas.ORDERS | {"batch_time": "BIGINT"})
         self.table = runner.warehouse.append_table("orders_with_customers", schemas.NAMED_ORDERS)
 
-    def start(self, accepted_orders: DataFrame, accepted_customers: DataFrame) -> StreamingQuery:
-        orders = accepted_orders.selectExpr("*", "true AS is_order")
-        customers = accepted_customers.selectExpr("*", "false AS is_order")
+    def start(self, accepted_orders: DataFrame, customer_lines: DataFrame) -> StreamingQuery:
+        """Follow an append-only stream of orders, such as that of the accepted orders table, and the export's lines."""
+        batch_time = "unix_millis(current_timestamp())"
+        orders = accepted_orders.selectExpr(*schemas.ORDERS, f"{batch_time} AS batch_time")
+        lines = with_reason(parse_lines(customer_lines, CUSTOMER_EXPORT), CUSTOMER_EXPORT).where("reason IS NULL")
+        lines = lines.selectExpr(*schemas.CUSTOMERS, "line_no", f"{batch_time} AS line_time")
+        customers = schemas.stack([orders, lines]).groupBy("customer_id").agg(
+            F.expr("min_by(customer_name, line_no) AS customer_name"),
+            F.expr("min(line_time) AS arrival"),
+            F.expr("min(line_time) = max(coalesce(line_time, batch_time)) AS is_new"),
+            F.expr("min(batch_time) AS first_order"),
+            F.expr("max(batch_time) AS last_order"),
+        )
         return self.runner.each_batch("orders_with_customers", schemas.stack([orders, customers]), self._match)
 
-    def _match(self, arrivals: DataFrame, label: str) -> None:
-        self.customers.append(arrivals.where("NOT is_order"), label)
-        orders = self.waiting.read().unionByName(arrivals.where("is_order").select(*schemas.ORDERS))
-        known = of_ordering_customers(self.customers.read(), orders).selectExpr("*", "true AS arrived")
-        with persisted(lookup_join(orders, known, "customer_id", "order_id", "left")) as matched:
-            self.table.append(matched.where("arrived"), label)
-            self.waiting.replace(matched.where("arrived IS NULL"), label)
+    def waiting(self) -> DataFrame:
+        """The orders whose customer has not arrived yet."""
+        return without_keys(self.deferred.read().select(*schemas.ORDERS), self.table.read(), "order_id")
+
+    def _match(self, batch: DataFrame, label: str) -> None:
+        orders = batch.where("batch_time IS NOT NULL").select(*self.deferred.schema)
+        known = batch.where("arrival IS NOT NULL")
+        awaited = known.where("is_new AND first_order < arrival")
+        since, until = awaited.selectExpr("min(first_order)", "max(least(last_order, arrival - 1))").first()
+        if since is not None:
+            earlier = self.deferred.read().where(F.col("batch_time").between(since, until))
+            orders = orders.union(counterparts(earlier, awaited, "customer_id"))
+        names = known.select(*schemas.CUSTOMERS, "arrival")
+        with persisted(lookup_join(orders, names, "customer_id", "order_id", "left")) as matched:
+            self.table.append(matched.where("arrival IS NOT NULL"), label)
+            self.deferred.append(matched.where("arrival IS NULL").sortWithinPartitions("customer_id"), label)
 
 
 class RepeatAnnouncements:
-    """Each customer once, with the arriving order that makes it a repeat customer.
+    """Each customer once, with the accepted order that makes it a repeat customer.
 
-    Counting starts from the stored orders as they are at the first start. Only a customer's orders up to the
-    deciding one are remembered, so the memory holds two rows per customer at most.
+    The counts live in the state store. At the first start they are seeded with the stored orders that did not come
+    through the intake, so no later batch reads a table.
     """
 
-    def __init__(self, runner: StreamRunner, stored_orders: DataFrame):
-        self.runner, self.stored_orders = runner, stored_orders
-        self.stored_counts = runner.warehouse.table(
+    def __init__(self, runner: StreamRunner):
+        self.runner = runner
+        self.stored_counts = runner.warehouse.append_table(
             "stored_order_counts", {"customer_id": "BIGINT", "stored_order_count": "BIGINT"}
         )
-        self.early_orders = runner.warehouse.append_table("early_orders", REPEAT_ANNOUNCEMENTS | {"order_no": "BIGINT"})
+        self.table = runner.warehouse.append_table("repeat_announcements", REPEAT_ANNOUNCEMENTS)
 
     def start(self, accepted_orders: DataFrame) -> StreamingQuery:
+        """Follow the stream of the accepted orders table. Orders without an id do not count."""
         if not self.stored_counts.exists():
-            counts = self.stored_orders.groupBy("customer_id").agg(F.expr("count(*) AS stored_order_count"))
-            self.stored_counts.replace(counts)
-        return self.runner.each_batch("repeat_announcements", accepted_orders, self._count)
-
-    def announced(self) -> DataFrame:
-        """The announcements so far."""
-        return self.early_orders.read().where(f"order_no > {REPEAT_THRESHOLD}").select(*REPEAT_ANNOUNCEMENTS)
+            warehouse = self.runner.warehouse
+            stored = without_keys(warehouse.orders.read(), accepted_order_table(warehouse).read(), "order_id")
+            self.stored_counts.append(stored.groupBy("customer_id").agg(F.expr("count(*) AS stored_order_count")))
+        orders = accepted_orders.where("order_id IS NOT NULL")
+        counts = schemas.stack([self.stored_counts.read_stream(), orders]).groupBy("customer_id").agg(
+            count_total("stored_order_count"), F.expr("count(order_id) AS streamed")
+        )
+        batches = schemas.stack([orders, counts.where("streamed > 0")])
+        return self.runner.each_batch("repeat_announcements", batches, self._announce)
 
-    def _count(self, orders: DataFrame, label: str) -> None:
+    def _announce(self, batch: DataFrame, label: str) -> None:
         deciding = REPEAT_THRESHOLD + 1
+        orders = batch.where("streamed IS NULL").drop("stored_order_count", "streamed")
+        counts = batch.where("streamed IS NOT NULL").select("customer_id", "stored_order_count", "streamed")
         # Spark applies a rank limit within each task before the shuffle, so a hot customer arrives cut short.
         earliest = (
-            only_new(orders.where("order_id IS NOT NULL"), self.stored_orders, "order_id")
-            .selectExpr("*", "row_number() OVER (PARTITION BY customer_id ORDER BY line_no) AS place")
+            orders.selectExpr("*", "row_number() OVER (PARTITION BY customer_id ORDER BY line_no) AS place")
             .where(f"place <= {deciding}")
+            .join(counts.join(orders.groupBy("customer_id").count(), "customer_id"), "customer_id")
         )
-        streamed = self.early_orders.read().selectExpr("customer_id", "1 AS streamed")
-        history = (
-            of_ordering_customers(schemas.stack([self.stored_counts.read(), streamed]), orders)
-            .groupBy("customer_id")
-            .agg(count_total("stored_order_count"), count_total("streamed"))
-        )
-        numbered = (
-            earliest.join(history, "customer_id", "left")
-            .fillna(0, ["stored_order_count", "streamed"])
-            .selectExpr("*", "stored_order_count + streamed + place AS order_no")
-        )
-        self.early_orders.append(numbered.where(f"order_no <= {deciding}"), label)
+        self.table.append(earliest.where(f"stored_order_count + streamed - count + place = {deciding}"), label)
 
 
 class OutlierAlerts:

@@ -15,7 +15,6 @@ from ordermill.operators.weeks import fill_empty_weeks, week_totals
 from ordermill.streaming.runner import StreamRunner
 
 WEEK_TOTALS = schemas.WEEKLY_REVENUE | {"order_count": "BIGINT"}
-CUSTOMER_TOTALS = {"customer_id": "BIGINT", "total_revenue": schemas.REVENUE, "total_orders": "BIGINT"}
 
 
 class LiveWeeklyRevenue:
@@ -61,23 +60,39 @@ class ClosedWeeks:
 
 
 class LiveSummary:
-    """The filtered summary. Once a customer passes the order-count filter, its earlier orders count too."""
+    """The filtered summary. Once a customer passes the order-count filter, its earlier orders count too.
+
+    The state store gives the new totals of a batch's customers, and those less the batch's orders are their old ones.
+    Only that difference is added to the summary, so no other customer's totals are read.
+    """
 
     def __init__(self, runner: StreamRunner, customers: DataFrame, filters: Filters = Filters()):
         self.runner, self.customers, self.filters = runner, customers, filters
-        self.totals = runner.warehouse.table("live_customer_totals", CUSTOMER_TOTALS, key="customer_id")
         self.table = runner.warehouse.table("live_summary", schemas.SUMMARY)
 
     def start(self, orders: DataFrame) -> StreamingQuery:
         """Follow an append-only stream of unique orders. Until the first arrives, the summary is all zeros."""
         if not self.table.exists():
-            self.table.replace(summarize(self.totals.read()))
-        totals = customer_totals(orders_within(orders, self.filters))
-        return self.runner.each_batch("live_summary", totals, self._publish)
+            self.table.replace(_added_up(self.table.read()))
+        counted = orders_within(orders, self.filters)
+        return self.runner.each_batch("live_summary", schemas.stack([counted, customer_totals(counted)]), self._publish)
+
+    def _publish(self, batch: DataFrame, label: str) -> None:
+        new = batch.where("total_orders IS NOT NULL")
+        old = batch.groupBy("customer_id").agg(
+            revenue("coalesce(total_revenue, -total_amount)"),
+            count_total("coalesce(total_orders, -int(order_id IS NOT NULL))", "total_orders"),
+            count_total("coalesce(order_count, -1)", "order_count"),
+        )
+        after, before = (
+            summarize(qualifying(totals.where("order_count > 0"), self.customers, self.filters)) for totals in (new, old)
+        )
+        change = after.union(before.selectExpr(*(f"-{name}" for name in schemas.SUMMARY)))
+        self.table.replace(_added_up(change.union(self.table.read())), label)
 
-    def _publish(self, changed_totals: DataFrame, label: str) -> None:
-        self.totals.upsert(qualifying(changed_totals, self.customers, self.filters), label=label)
-        self.table.replace(summarize(self.totals.read()), label)
+
+def _added_up(summaries: DataFrame) -> DataFrame:
+    return summaries.agg(*map(count_total, schemas.SUMMARY))
 
 
 class LiveTopCustomers:

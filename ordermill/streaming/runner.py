@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.session import default_settings, is_single_process, persisted
+from ordermill.session import default_settings, persisted
 from ordermill.sources.warehouse import AppendTable, Table, Warehouse
 
 # The state holds a row per order or customer ever seen, so it belongs on disk and not in the executors' heaps.
@@ -24,11 +24,13 @@ class StreamRunner:
     """Starts named streams that write to, and keep their checkpoints in, one warehouse.
 
     With an ``interval`` such as '1 minute' a stream runs until it is stopped. Without one it handles what has
-    arrived and ends, which suits a scheduler.
+    arrived and ends, which suits a scheduler. ``state_partitions`` stands in for the session's number of shuffle
+    partitions where that is left open; a stream keeps the number it first starts with.
     """
 
     warehouse: Warehouse
     interval: str | None = None
+    state_partitions: int | None = None
 
     def into(self, name: str, rows: DataFrame, table: AppendTable | Table, mode: str = "update") -> StreamingQuery:
         """Append each batch to a growing table, or upsert it into a keyed one."""
@@ -64,7 +66,8 @@ class StreamRunner:
             .outputMode(mode)
             .trigger(**trigger)
         )
-        with default_settings(rows.sparkSession, _state_settings(rows.sparkSession)):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with default_settings(rows.sparkSession, STATE_SETTINGS | partitions):
             return writer.start()
 
 
@@ -82,15 +85,3 @@ def await_all(*streams: StreamingQuery) -> None:
 def _advance_state(batch: DataFrame) -> None:
     """Compute the whole batch. A stateful operator commits its state only for partitions that are consumed."""
     batch.write.format("noop").mode("append").save()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """The defaults for a stream, which copies the session's settings when it starts."""
-    if not is_single_process(spark):
-        return STATE_SETTINGS
-    return STATE_SETTINGS | {
-        # Spark never merges state partitions, and its default of 200 stores would swamp one machine.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # Hadoop's local file system keeps a checksum beside every file already.
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    }

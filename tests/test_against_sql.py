@@ -65,6 +65,9 @@ EQUIVALENT_SQL = {
     features.customer_features_refresh: features_sql.REFRESHED_FEATURES,
     features.revenue_reconciliation: features_sql.REVENUE_RECONCILIATION,
     models.stratified_folds: models_sql.STRATIFIED_FOLDS,
+    dashboard.time_to_second_order: dashboard_sql.SECOND_ORDER_CURVE,
+    features.training_outlier_filter: features_sql.TRAINING_ROWS_INSIDE_FENCES,
+    features.feature_drift_report: features_sql.FEATURE_DRIFT,
     models.revenue_rule_report: models_sql.REVENUE_RULE_REPORT,
     streams.stream_import_orders: streams_sql.ACCEPTED_ORDERS,
     streams.stream_customers_upsert: streams_sql.CURRENT_CUSTOMERS,

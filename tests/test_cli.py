@@ -1,8 +1,11 @@
 """The command line, from CSV files to models and live tables. The shop is made up for the tests."""
 
+from datetime import date
+
 import pytest
 
 from ordermill.cli import main
+from ordermill.queries import loading
 from ordermill.sources.database import in_memory_database
 from ordermill.sources.warehouse import Warehouse
 from tests.helpers import rows_of, stored_rows
@@ -53,16 +56,24 @@ def test_streams_and_uploads(run, warehouse, exports, tmp_path):
     assert run("import", *exports) == run("stream", "--inbox", inbox, "--follow", "outliers", "top-customers") == 0
     assert stored_rows(warehouse, "outlier_alerts") == [(1, 500, 119, 9000, "high")]
     assert stored_rows(warehouse, "live_top_customers") == [(119, 9000, 1)]
-    assert run("uploads", "--inbox", inbox) == 0
-    assert len(stored_rows(warehouse, "uploaded_orders")) == 1
+    (inbox / "2.csv").write_text(f"{ORDER_HEADER}\n501,10,2024-03-01,119\n0,1,2024-03-02,119\n")
+    assert run("uploads", "--inbox", inbox) == run("compact") == run("dashboard", "--start", "2024-02-01") == 0
+    assert stored_rows(warehouse, "dashboard_summary") == [(9010, 1, 2)]
+    assert stored_rows(warehouse, "dashboard_filter_bounds") == [(date(2024, 1, 1), date(2024, 3, 1), 9000, 2)]
 
 
-def test_tables_travel_through_a_database(spark, run, warehouse, exports, tmp_path, session_settings):
+def test_tables_travel_through_a_database(spark, run, warehouse, exports, tmp_path, session_settings, empty_dir):
     with in_memory_database(spark) as database:
         session_settings({"spark.ordermill.jdbc.url": database.url})
         assert run("import", *exports) == run("database", "push") == 0
         assert main(["database", str(tmp_path / "copy"), "pull"]) == 0
-    assert rows_of(Warehouse(spark, str(tmp_path / "copy")).orders.read()) == rows_of(warehouse.orders.read())
+        assert run("features") == run("database", "push", "--features") == 0
+        assert main(["database", str(tmp_path / "copy"), "pull", "--features"]) == 0
+        loading.database_round_trip(spark, empty_dir)
+        assert database.read(spark, "orders").isEmpty()
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    assert rows_of(copy.orders.read()) == rows_of(warehouse.orders.read())
+    assert rows_of(copy.customer_features.read()) == rows_of(warehouse.customer_features.read())
 
 
 def test_a_named_query_can_be_written_out(spark, sample_dir, tmp_path):

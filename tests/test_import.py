@@ -1,9 +1,13 @@
 """The import of CSV exports. The customers and the corrupted fields are made up for the tests."""
 
+import csv
+import io
+import random
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.errors import MissingColumnsError, StorageError, UnreadableFieldsError
 from ordermill.exports import CUSTOMER_EXPORT, ORDER_EXPORT
@@ -156,10 +160,50 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, session_set
     for name, numbers in (("a.csv", range(1, 701)), ("b.csv", range(701, 3001))):
         (tmp_path / name).write_text("name,customer_id\n" + "".join(f"n,{number}\n" for number in numbers))
     session_settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
-    lines = read_export(spark, str(tmp_path), CUSTOMER_EXPORT, multiline=False)
+    lines = read_export(spark, str(tmp_path), CUSTOMER_EXPORT)
     assert rows_of(lines) == [(number, str(number), "n") for number in range(1, 3001)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_in_splits_as_python_reads_it(
+    spark, tmp_path, session_settings, at_scale, line_end
+):
+    rng, text = random.Random(1), io.StringIO()
+    writer = csv.writer(text, lineterminator=line_end)
+    writer.writerow(["name", "address", "customer_id"])
+    for number in range(1500):
+        writer.writerow(["".join(rng.choices(['"', ",", "\r\n", "\n", "\\", "é", " "], k=rng.randrange(9))), "", number])
+        text.write(rng.choice(["", "", line_end, f'5" nail,,{number}{line_end}']))
+    writer.writerow(['a line longer than any split\r\n\r\n1,"2",3\n' * 200, "", 1])
+    (tmp_path / "all.csv").write_bytes(f"\ufeff{text.getvalue()}".encode())
+
+    session_settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
+    lines = read_export(spark, str(tmp_path / "all.csv"), CUSTOMER_EXPORT)
+    _, *records = filter(None, csv.reader(io.StringIO(text.getvalue(), newline="")))
+    assert rows_of(lines) == [(place, number, name or None) for place, (name, _, number) in enumerate(records, start=1)]
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_a_small_numbered_windows_file_keeps_both_kinds_of_line_break(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'line_no,customer_id,name,address\r\n7,1,"a\r\nb\nc",\r\n')
+    assert rows_of(read_export(spark, str(tmp_path), CUSTOMER_EXPORT)) == [(7, "1", "a\r\nb\nc")]
+
+
+def test_a_run_that_stops_before_the_feature_report_still_writes_it(warehouse, exports, stop_before_writing):
+    with stop_before_writing("feature_report"):
+        end_to_end.run_to_predictions(warehouse, *exports(), run_id="monday")
+    end_to_end.run_to_predictions(warehouse, *exports(), run_id="monday")
+    assert len(stored_rows(warehouse, "feature_report")) == 1
+
+
+def test_a_failed_import_publishes_no_quarantine(spark, warehouse):
+    customers = frame(spark, CUSTOMER_LINES, (1, None, "no id", None))
+    orders = frame(spark, ORDER_EXPORT.line_schema, (1, "1")).withColumn("id", F.expr("string(raise_error('lost'))"))
+    with pytest.raises(StorageError):
+        importing.load_exports(warehouse, {CUSTOMER_EXPORT: customers, ORDER_EXPORT: orders})
+    assert not warehouse.table("customer_export_quarantine", {}).exists()
+
+
 def test_dropped_lines_keep_all_their_fields(spark, warehouse):
     lines = frame(spark, ORDER_EXPORT.line_schema, (8, "1.0", "6", None, "2", "again"), (3, "1", "5", "", "2", None))
     importing.quarantine_dropped_lines(warehouse, {ORDER_EXPORT: lines})

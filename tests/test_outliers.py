@@ -7,8 +7,8 @@ from fractions import Fraction
 from math import ceil, floor
 
 from ordermill.operators.features import build_features
-from ordermill.operators.outliers import Fences, exact_fences, iterated_fences, outliers
-from ordermill.plans.features import prepare_features
+from ordermill.operators.outliers import Fences, column_fences, exact_fences, iterated_fences, outliers
+from ordermill.plans.features import prepare_features, remove_outliers
 from ordermill.queries import features
 from ordermill.schemas import AMOUNT, CUSTOMERS, ORDERS
 from tests import brute_force
@@ -109,3 +109,17 @@ def test_feature_preparation_reports_what_it_did(spark, warehouse, caplog):
     assert stored_rows(warehouse, "feature_report") == [(5, 2.0, 4.0, 2.0, -1.0, 7.0, 7, 6, 4, 2, 7, 6, 1, 1)]
     assert "removed 2 of 6 price pairs" in caplog.text and "7 rows and 5 columns" in caplog.text
     assert "holds nulls" in caplog.text
+
+
+def test_the_rule_takes_any_columns_and_reports_their_fences(spark, warehouse):
+    rows = frame(spark, {"id": "INT", "size": "INT", "flat": "DOUBLE"}, (1, 1, 5.0), (2, 2, 5.0), (3, 4, None), (4, 10, 5.0))
+    assert rows_of(remove_outliers(warehouse, "kept", rows, ["size", "flat"]).select("id")) == [(1,), (2,), (4,)]
+    assert stored_rows(warehouse, "kept_fences") == [("flat", 3, 5, 5, 5, 5, 1), ("size", 4, 1.75, 5.5, -3.875, 11.125, 0)]
+    repeated = rows.union(rows.where("id = 4"))
+    assert column_fences(repeated, ["size"], distinct_by=["id"]) == column_fences(rows, ["size"])
+
+
+def test_a_repeated_customer_row_gets_one_feature_row(spark, warehouse):
+    customers = frame(spark, CUSTOMERS, (1, "a"), (1, "a"))
+    prepared = prepare_features(warehouse, frame(spark, ORDERS, order(1, 5, None, 1)), customers)
+    assert rows_of(prepared.table) == [(1, "a", 1, 5, 0)] and prepared.account.order_rows == 1

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import StorageError
 from ordermill.operators import filter_options, order_files
-from ordermill.operators.joins import lookup_join, of_known_customers, of_ordering_customers
+from ordermill.operators.joins import lookup_join, of_known_customers
+from ordermill.operators.merging import counterparts
 from ordermill.operators.ranking import with_running_totals
 from ordermill.queries import dashboard, features, loading, models, quality
 from ordermill.session import scratch_folder, shared_root
@@ -87,7 +88,7 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, at_scale, hot_key):
 
 def test_a_small_batch_meets_a_large_customers_table_without_shuffling_it(spark, capsys):
     batch, customers = spark.range(10).toDF("customer_id"), spark.range(10**10).toDF("customer_id")
-    for joined in (of_known_customers(batch, customers), of_ordering_customers(customers, batch)):
+    for joined in (of_known_customers(batch, customers), counterparts(customers, batch, "customer_id")):
         joined.explain()
         assert "BroadcastHashJoin" in capsys.readouterr().out
 

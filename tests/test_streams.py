@@ -1,5 +1,6 @@
 """Streaming jobs across batch boundaries and stops. The lines built here are made up for the tests."""
 
+import os
 from collections import defaultdict
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -15,6 +16,7 @@ from ordermill.plans.training import load_model
 from ordermill.queries import streams, streams_sql
 from ordermill.schemas import CUSTOMERS, LABELLED_CUSTOMERS, ORDERS
 from ordermill.sources.csv_exports import stream_export
+from ordermill.sources.folders import Arrivals
 from ordermill.streaming import intake
 from ordermill.streaming.customers import OrdersWithCustomers, OutlierAlerts, RepeatAnnouncements
 from ordermill.streaming.dashboard import ClosedWeeks, LiveSummary, LiveTopCustomers, LiveWeeklyRevenue
@@ -37,7 +39,8 @@ class Inbox:
         """Add a file that holds the lines in reverse, so that only line_no tells their order."""
         records = [f"{next(self.line_numbers)},{line},\n" for line in lines]
         name = records[0].split(",")[0]
-        (self.folder / f"{name}.csv").write_text(f"{self.header}\n{''.join(reversed(records))}")
+        (self.folder / "_next").write_text(f"{self.header}\n{''.join(reversed(records))}")
+        (self.folder / "_next").rename(self.folder / f"{name}.csv")
 
 
 @pytest.fixture
@@ -79,14 +82,16 @@ def forget_last_batch(tmp_path, stream_name: str) -> None:
 def test_intake_takes_each_order_once_wherever_it_stops(spark, runner, orders, take_in, stop_before_writing, tmp_path):
     with stop_before_writing("accepted_orders"):
         take_in("1,-5,,1", "1,10,,1", "1.0,11,,1", ",12,,1")
+    with stop_before_writing("orders"):
+        await_all(intake.start_order_intake(runner, orders.lines))
     take_in("NA,13,,1", "2,20,2020-01-01,1", "1,14,,1")
     forget_last_batch(tmp_path, "order_intake")
     take_in("2,21,,1", "3,,,1", "3,30,,1")
 
     accepted = intake.accepted_order_table(runner.warehouse).read()
     assert rows_of(accepted.select("order_id", "total_amount")) == [(None, 12), (1, 10), (2, 20), (3, 30)]
-    await_all(intake.start_quarantine(runner, orders.lines, ORDER_EXPORT))
-    assert rows_of(intake.line_quarantine(runner.warehouse, ORDER_EXPORT).read()) == [
+    assert rows_of(accepted.select(*ORDERS)) == rows_of(runner.warehouse.orders.read())
+    assert rows_of(intake.line_quarantine(runner.warehouse).read()) == [
         (1, "negative_amount", "1", "1", "-5", None), (9, "missing_amount", "3", "1", None, None),
     ]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
@@ -107,7 +112,8 @@ def test_an_order_waits_for_its_customer(spark, runner, orders, tmp_path, stop_b
     names, job = Inbox(spark, tmp_path / "customers", CUSTOMER_EXPORT), OrdersWithCustomers(runner)
 
     def run() -> list[tuple]:
-        await_all(job.start(intake.accepted_orders(orders.lines), intake.accepted_customers(names.lines)))
+        await_all(intake.start_order_intake(runner, orders.lines))
+        await_all(job.start(intake.accepted_order_table(runner.warehouse).read_stream(), names.lines))
         return rows_of(job.table.read().select("order_id", "customer_name"))
 
     names.deliver("1,Ash")
@@ -115,10 +121,13 @@ def test_an_order_waits_for_its_customer(spark, runner, orders, tmp_path, stop_b
     assert run() == []
     names.deliver("2,Oak", "1,Renamed")
     orders.deliver("3,5,,1")
-    with stop_before_writing("orders_awaiting_customer"):
+    with stop_before_writing("deferred_orders"):
         run()
     assert run() == [(1, "Oak"), (3, "Ash")]
-    assert rows_of(job.waiting.read()) == [order(2, 5, None, 3)]
+    assert rows_of(job.waiting()) == [order(2, 5, None, 3)]
+    names.deliver("2,Again", "3,Elm")
+    orders.deliver("4,5,,3", "5,5,,2")
+    assert run() == [(1, "Oak"), (2, "Elm"), (3, "Ash"), (4, "Elm"), (5, "Oak")]
 
 
 def test_a_late_order_corrects_its_week_once(runner, orders, customers, tmp_path):
@@ -189,11 +198,52 @@ def test_a_customer_enters_the_top_ten_with_its_whole_history(runner, take_in, c
 
 def test_a_repeat_customer_is_announced_once(spark, runner, take_in, tmp_path):
     stored = frame(spark, ORDERS, order(100, 1, None, 1), order(101, 1, None, 2), order(None, 1, None, 2))
-    job = RepeatAnnouncements(runner, stored)
+    runner.warehouse.orders.replace(stored)
+    job = RepeatAnnouncements(runner)
     await_all(job.start(take_in("100,5,,1", ",5,,1", "1,5,,1", "2,5,,1", "3,5,,2", "4,5,,3")))
     forget_last_batch(tmp_path, "repeat_announcements")
     await_all(job.start(take_in("5,5,,3", "6,5,,3", "7,5,,1")))
-    assert rows_of(job.announced()) == [(1, 3, 1, None, 1), (3, 7, 5, None, 0)]
+    assert rows_of(job.table.read()) == [(1, 3, 1, None, 1), (3, 7, 5, None, 0)]
+
+
+def rows_read_and_written(spark) -> int:
+    """The rows that all finished stages of the application have read from or written to storage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    registry = context.env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    return sum(registry.counter(name).getCount() for name in ("recordsRead", "recordsWritten"))
+
+
+def test_the_work_per_batch_does_not_grow_with_the_history(spark, warehouse, runner, orders, tmp_path):
+    names, live = Inbox(spark, tmp_path / "customers", CUSTOMER_EXPORT), StreamRunner(warehouse, "100 milliseconds")
+    accepted, work = intake.accepted_order_table(warehouse).read_stream(), []
+    running = [
+        intake.start_order_intake(live, orders.lines),
+        OrdersWithCustomers(live).start(accepted, names.lines),
+        LiveSummary(live, spark.range(2000).toDF("customer_id")).start(accepted),
+        RepeatAnnouncements(live).start(accepted),
+    ]
+    try:
+        for first in range(0, 2000, 200):
+            before = rows_read_and_written(spark)
+            orders.deliver(*(f"{number},5,2024-01-01,{number}" for number in range(first, first + 200)))
+            for stream in running:
+                stream.processAllAvailable()
+            work.append(rows_read_and_written(spark) - before)
+    finally:
+        for stream in running:
+            stream.stop()
+    assert min(work) > 200 and max(work[1:]) - min(work[1:]) < 200
+
+
+def test_a_backlog_is_cut_into_batches_oldest_first(spark, runner, orders):
+    for age, amount in ((300, 10), (200, 11), (100, 12)):
+        orders.deliver(f"1,{amount},,1")
+        os.utime(max(orders.folder.iterdir()), (0, 1_700_000_000 - age))
+    lines = stream_export(spark, str(orders.folder), ORDER_EXPORT, Arrivals(max_batch_bytes=1))
+    await_all(intake.start_order_intake(runner, lines))
+    table = runner.warehouse.orders
+    assert table.has("order_intake-2") and rows_of(table.read()) == [order(1, 10, None, 1)]
 
 
 def test_an_alert_is_raised_once(runner, orders, tmp_path):

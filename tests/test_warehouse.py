@@ -1,6 +1,8 @@
 """Warehouse tables, and the merges and refreshes built on them."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -46,17 +48,39 @@ def test_a_label_cannot_leave_the_table_folder(spark, warehouse):
         warehouse.customers.replace(frame(spark, CUSTOMERS), "../elsewhere")
 
 
-def test_upserts_and_deletes_survive_compaction(spark, warehouse, monkeypatch):
+def test_upserts_survive_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_CHANGE_COMMITS", 2)
     expected = {}
-    steps = [({1: "a", 2: "b", None: "c"}, []), ({1: None}, [1, 2]), ({2: "d"}, [None]), ({None: "e"}, [9]), ({}, [1])]
-    for upserts, deletes in steps:
-        gone = frame(spark, {"customer_id": "BIGINT"}, *((key,) for key in deletes))
-        warehouse.customers.upsert(frame(spark, CUSTOMERS, *upserts.items()), delete=gone)
-        expected = {key: name for key, name in expected.items() if key not in deletes} | upserts
+    for upserts in ({1: "a", 2: "b", None: "c"}, {1: None}, {2: "d"}, {None: "e"}, {}):
+        warehouse.customers.upsert(frame(spark, CUSTOMERS, *upserts.items()))
+        expected |= upserts
         assert rows_of(warehouse.customers.read()) == rows_of(expected.items())
 
 
+def test_orders_stay_a_plain_pruned_scan_and_only_touched_months_are_rewritten(spark, warehouse, at_scale, capsys):
+    def rewritten_months() -> list[str]:
+        newest = max(Path(warehouse.orders.folder.path).glob("commit=*"))
+        return sorted(month.name.removeprefix("order_month=") for month in newest.glob("order_month=*"))
+
+    stored = [order(month, 1, f"2024-0{month}-15", 1) for month in range(1, 6)]
+    warehouse.orders.replace(frame(spark, ORDERS, *stored[:4]))
+    warehouse.orders.append(frame(spark, ORDERS, stored[4], order(6, 1, "2024-02-01", 1), order(7, 1, "2024-04-01", 1)))
+    moved = [order(1, 2, "2024-02-02", 1), order(8, 2, None, 1)]
+    incremental.merge_into(warehouse.orders, frame(spark, ORDERS, *moved, stored[2]))
+    assert rewritten_months() == ["0", "202401", "202402"]
+    incremental.reload_date_range(warehouse.orders, frame(spark, ORDERS), DateRange(date(2024, 4, 2), date(2024, 5, 31)))
+    assert rewritten_months() == ["202404", "202405"]
+    assert rows_of(warehouse.orders.read().select("order_id", "total_amount")) == [
+        (1, 2), (2, 1), (3, 1), (6, 1), (7, 1), (8, 2),
+    ]
+
+    february = warehouse.orders.read(DateRange(date(2024, 2, 2), date(2024, 2, 29)))
+    february.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and re.search(r"PartitionFilters: .*order_month#\d+ >= 202402", plan)
+    assert rows_of(february) == [moved[0], stored[1]]
+
+
 def test_a_merge_survives_a_stop_and_writes_only_changes(spark, warehouse, stop_before_writing):
     stored = [(1, "same"), (2, "old"), (3, None), (4, "untouched")]
     warehouse.customers.replace(frame(spark, CUSTOMERS, *stored))
