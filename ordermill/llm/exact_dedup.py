@@ -106,7 +106,7 @@ class DigestIndex:
         dealt = entries.unionByName(changes, allowMissingColumns=True).withColumns(
             {"shards": F.lit(shards), "shard": F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")}
         )
-        entries_first = dealt.repartition("shard").sortWithinPartitions("shard", F.isnull("slot"))
+        entries_first = dealt.repartition("shard").sortWithinPartitions("shard", F.isnull("buckets"))
         self.entries = stored(entries_first.mapInArrow(_update_shards, schemas.ddl(_ENTRIES)))
 
 

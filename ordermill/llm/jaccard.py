@@ -136,7 +136,9 @@ class JaccardJoin:
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
         """Tasks in which each unsettled member meets every other member of its block. Open tiles come first."""
         blocks = members.groupBy("block").agg(
-            self._tiles("NOT settled").alias("open"), self._tiles("settled").alias("closed"), F.count("*").alias("count")
+            self._tiles("NOT settled").alias("open"),
+            self._tiles("settled").alias("closed"),
+            F.count("*").alias("count"),
         )
         blocks = stored(blocks.where("open > 0 AND count > 1"))
         members = lookup_join(members, blocks, "block", "node", hot=hottest(blocks, "block"))

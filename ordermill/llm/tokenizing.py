@@ -73,12 +73,12 @@ class TextEncoder:
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes of text that each id stands for, if the tokenizer is one whose texts may be cut."""
     splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
-    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
         return None
     affixed = any(getattr(tokenizer.model, name, None) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
     added = tokenizer.get_added_tokens_decoder().values()
     plain = (re.fullmatch(r"[\w<|>/\[\]]+", t.content, re.ASCII) and not (t.lstrip or t.rstrip) for t in added)
-    if affixed or not all(plain) or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+    if affixed or not splitter.use_regex or not all(plain) or not vocabulary.keys() >= set(ByteLevel.alphabet()):
         return None
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     lengths[list(vocabulary.values())] = [*map(len, vocabulary)]

@@ -12,7 +12,13 @@ from tests.helpers import frame, rows_of
 from tests.llm.corpora import awkward_rows, corpus, final_plan, words
 
 # Pairs of word counts. Most have the same words, so only their weights can tell them apart.
-WEIGHTS = [([1], [2]), ([1, 9], [9, 1]), ([3, 5, 40], [4, 5, 30]), ([1] * 60 + [0] * 20, [0] * 20 + [1] * 60), ([2] * 90, [3] * 90)]
+WEIGHTS = [
+    ([1], [2]),
+    ([1, 9], [9, 1]),
+    ([3, 5, 40], [4, 5, 30]),
+    ([2] * 90, [3] * 90),
+    ([1] * 60 + [0] * 20, [0] * 20 + [1] * 60),
+]
 
 
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):

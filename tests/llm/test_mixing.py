@@ -40,7 +40,8 @@ def test_targets_stop_at_the_repeat_limit_and_the_excess_is_reshared(spark):
 def test_a_hot_source_is_balanced_over_several_rounds_whatever_the_row_order(spark, at_scale):
     rng = random.Random(2)
     rows = [(number, "w " * rng.randrange(200), "hot") for number in range(2200)] + [(0, "w " * 50, "other")] * 900
-    plans = [plan_mix(corpus(spark, part), {"hot": 1, "other": 1}, 0.7, block_documents=200) for part in (rows, rows[::-1])]
+    weights = {"hot": 1, "other": 1}
+    plans = [plan_mix(corpus(spark, part), weights, 0.7, block_documents=200) for part in (rows, rows[::-1])]
     assert rows_of(plans[0]) == rows_of(plans[1])
     for _, source in plans[0].toPandas().groupby("source"):
         rate = source.target.max() / source.source_size.max()
@@ -54,7 +55,8 @@ def test_awkward_rows_are_repeated_as_planned(spark):
     docs = corpus(spark, rows)
     plan = plan_mix(docs, {"a": 1, "b": 1, None: 1})
     assert rows_of(plan.select("doc_id", "source", "size")) == rows_of((i, s, len(words(t))) for i, t, s in rows)
-    assert rows_of(plan.where("source IS NULL OR source = 'c'").select("source", "copies").distinct()) == [(None, 3), ("c", 0)]
+    full_or_unwanted = plan.where("source IS NULL OR source = 'c'").select("source", "copies")
+    assert rows_of(full_or_unwanted.distinct()) == [(None, 3), ("c", 0)]
     mixed = mixed_documents(docs, plan)
     planned = Counter((row.doc_id, row.source) for row in plan.collect() for _ in range(row.copies))
     assert mixed.dtypes == docs.dtypes and Counter(rows_of(mixed.select("doc_id", "source"))) == planned

@@ -48,7 +48,8 @@ def test_the_pieces_of_awkward_rows_add_up_to_their_texts(spark):
     for piece in with_piece_texts(placed, docs).orderBy("first_word").collect():
         assert len(words(piece.text)) == piece.n_words <= 32 and (piece.sequence_id is None) == (piece.n_words == 0)
         texts.setdefault((piece.doc_id, piece.document, piece.copy), []).append(piece.text or "")
-    assert rows_of((key[0], "".join(parts)) for key, parts in texts.items()) == rows_of((i, t or "") for i, t, _ in rows)
+    rejoined = [(key[0], "".join(parts)) for key, parts in texts.items()]
+    assert rows_of(rejoined) == rows_of((i, t or "") for i, t, _ in rows)
 
 
 def test_hot_sources_and_clusters_never_break_a_constraint_whatever_the_row_order(spark):

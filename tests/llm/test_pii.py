@@ -71,7 +71,8 @@ def test_patterns_find_unseen_identifiers_over_several_rounds(spark, monkeypatch
 
 def test_given_seeds_teach_a_new_kind_but_copies_add_no_support(spark):
     texts = [f"badge E-1000{number}" for number in range(4)] + ["locker E-10000"] * 9 + ["locker Z-99999"]
-    seeds = frame(spark, {"value": "STRING", "kind": "STRING"}, *((f"E-1000{n}", "staff") for n in range(3)), (None, None))
+    known = [(f"E-1000{number}", "staff") for number in range(3)]
+    seeds = frame(spark, {"value": "STRING", "kind": "STRING"}, *known, (None, None))
     found = find_personal_data(corpus(spark, list(enumerate(texts))), seeds, Bootstrap(seed_patterns={}, rounds=1))
     assert learned_values(found, texts) == {(f"E-1000{number}", "staff") for number in range(4)}
 

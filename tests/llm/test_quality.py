@@ -56,7 +56,8 @@ def test_held_out_documents_are_classified_without_their_labels(spark, sample_di
 
 def test_awkward_rows_and_labels_give_a_score_for_every_row(spark):
     rows = [*awkward_rows(), *((n, f"Plain prose {n}." if n % 2 else f"BUY!! NOW!! {n}", "a") for n in range(100, 400))]
-    marks = [*((n, n % 2) for n in range(100, 400)), (1, 0), (4, 1), (4, 1), (5, 0), (5, 1), (6, None), (None, 1), (77, 0)]
+    marks = [(n, n % 2) for n in range(100, 400)]
+    marks += [(1, 0), (4, 1), (4, 1), (5, 0), (5, 1), (6, None), (None, 1), (77, 0)]
     docs = corpus(spark, rows)
     classifier = fit_quality_classifier(docs, frame(spark, LABELS, *marks), max_training_rows=60)
     scores = classifier.score(docs).collect()

@@ -57,8 +57,8 @@ def test_removal_matches_a_count_of_all_windows(spark, window):
     # Halves of a window in two documents are no window.
     halves = prose(rng, window // 2), prose(rng, window - window // 2)
     rows += [(-4, halves[0]), (-5, halves[1]), (-6, " ".join(halves))]
-    result = remove_repeated_passages(corpus(spark, rows), window)
-    actual = [(*row[:3], [at for span in row.removed for at in range(*span)], row.kept_text) for row in result.collect()]
+    result = remove_repeated_passages(corpus(spark, rows), window).collect()
+    actual = [(*row[:3], [at for span in row.removed for at in range(*span)], row.kept_text) for row in result]
     assert rows_of(actual) == brute_force(rows, window)
 
 
