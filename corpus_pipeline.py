@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 columns of the documents. How each treats nulls, ties and repeated rows is stated by its operator in ``ordermill.llm``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm.corpus import stored
@@ -12,6 +14,7 @@ from ordermill.llm.jaccard import drop_near_duplicates
 from ordermill.llm.mixing import mixed_documents, plan_mix
 from ordermill.llm.packing import pack_documents, with_piece_texts
 from ordermill.llm.queries import SOURCE_WEIGHTS, read_documents, trained_classifier
+from ordermill.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a folder's documents.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
