@@ -1,3 +1,3 @@
 """Customer and order analytics on Apache Spark: import, audits, dashboard, features and repeat models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -36,9 +36,10 @@ def second_order_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "IF(repeated_after IS NULL, days[0].order_date, NULL) AS waiting_since",
         "element_at(days, -1).order_date AS last_date",
     )
-    alike = waits.groupBy("repeated_after", "waiting_since").agg(F.expr("count(*) AS n"), F.expr("max(last_date) AS end"))
     return (
-        alike.selectExpr("*", "coalesce(repeated_after, datediff(max(end) OVER (), waiting_since)) AS wait_days")
+        waits.groupBy("repeated_after", "waiting_since")
+        .agg(F.expr("count(*) AS n"), F.expr("max(last_date) AS end"))
+        .selectExpr("*", "coalesce(repeated_after, datediff(max(end) OVER (), waiting_since)) AS wait_days")
         .groupBy("wait_days")
         .agg(F.expr("sum(n) AS n"), F.expr("sum(IF(waiting_since IS NULL, n, 0)) AS repeated_customers"))
         .selectExpr(

@@ -20,7 +20,8 @@ def feature_drift(training: DataFrame, scoring: DataFrame, features: Sequence[st
     """
     pairs = ", ".join(f"'{name}', CAST({name} AS DOUBLE)" for name in features)
     unpivoted = f"stack({len(features)}, {pairs}) AS (feature, value)"
-    values = training.selectExpr(unpivoted, "1 AS training", "0 AS scoring").union(scoring.selectExpr(unpivoted, "0", "1"))
+    values = training.selectExpr(unpivoted, "1 AS training", "0 AS scoring")
+    values = values.union(scoring.selectExpr(unpivoted, "0", "1"))
     counts = materialize(values.dropna().groupBy("feature", "value").agg(*(F.sum(side).alias(side) for side in _SIDES)))
     totals = counts.groupBy("feature").agg(
         *(F.expr(f"sum({side}) AS {side}_rows") for side in _SIDES),

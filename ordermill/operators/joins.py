@@ -30,7 +30,8 @@ def with_customer_names(
     orders: DataFrame, customers: DataFrame, hot: list | None = None, how: str = "inner"
 ) -> DataFrame:
     """Each order with its customer's name. Orders of unknown customers drop out, unless ``how`` is 'left'."""
-    return lookup_join(orders, customers.select("customer_id", "customer_name"), "customer_id", "order_id", how, hot=hot)
+    names = customers.select("customer_id", "customer_name")
+    return lookup_join(orders, names, "customer_id", "order_id", how, hot=hot)
 
 
 def lookup_join(

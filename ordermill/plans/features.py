@@ -66,7 +66,8 @@ def remove_outliers(warehouse: Warehouse, name: str, rows: DataFrame, columns: S
         limits.statistics() | {"column_name": column, "value_count": limits.count, "rejected_rows": count}
         for (column, limits), count in zip(fences.items(), rejected)
     ]
-    warehouse.table(f"{name}_fences", COLUMN_FENCES).replace(schemas.small_frame(warehouse.spark, report, COLUMN_FENCES))
+    reports = warehouse.table(f"{name}_fences", COLUMN_FENCES)
+    reports.replace(schemas.small_frame(warehouse.spark, report, COLUMN_FENCES))
     log.info("removed %d of %d rows by these fences: %s", total - kept.count(), total, report)
     return kept
 

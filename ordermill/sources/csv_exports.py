@@ -3,7 +3,6 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.errors import StorageError, reporting_failure
 from ordermill.exports import Export

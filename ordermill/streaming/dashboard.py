@@ -85,7 +85,7 @@ class LiveSummary:
             count_total("coalesce(order_count, -1)", "order_count"),
         )
         after, before = (
-            summarize(qualifying(totals.where("order_count > 0"), self.customers, self.filters)) for totals in (new, old)
+            summarize(qualifying(side.where("order_count > 0"), self.customers, self.filters)) for side in (new, old)
         )
         change = after.union(before.selectExpr(*(f"-{name}" for name in schemas.SUMMARY)))
         self.table.replace(_added_up(change.union(self.table.read())), label)

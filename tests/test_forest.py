@@ -84,7 +84,9 @@ def test_a_split_takes_the_best_of_the_features_it_looks_at():
 
 
 def test_narrow_bands_of_revenue_are_told_apart(spark):
-    rows = spark.range(20_000).selectExpr("1 AS total_orders", "id AS total_revenue", "id DIV 20 % 2 AS repeat_customer")
+    rows = spark.range(20_000).selectExpr(
+        "1 AS total_orders", "id AS total_revenue", "id DIV 20 % 2 AS repeat_customer"
+    )
     predicted = ForestTrainer(rows).fit(ForestParams(trees=5)).transform(rows)
     assert predicted.where("prediction = repeat_customer").count() >= 0.99 * 20_000
 
@@ -93,7 +95,8 @@ def test_trees_see_a_bounded_sample_but_whole_folds_are_scored(spark, monkeypatc
     folds, params = stratified_folds(frame(spark, LABELLED_CUSTOMERS, *labelled_rows(1000))), ForestParams(trees=9)
     with caplog.at_level("INFO", "ordermill"):
         trainer = ForestTrainer(folds, max_training_rows=200)
-    assert trainer.sample.selectExpr("sum(negatives + positives)").first()[0] == 200 and "200 of the 1000" in caplog.text
+    assert trainer.sample.selectExpr("sum(negatives + positives)").first()[0] == 200
+    assert "200 of the 1000" in caplog.text
     whole = trainer.cross_validate([params])[params]
     right_rows = [whole[fold] * sum(sizes) for fold, *sizes in zip(folds.numbers, *folds.sizes.values())]
     assert right_rows == pytest.approx(np.round(right_rows)) and sum(right_rows) > 750

@@ -172,7 +172,8 @@ def test_one_file_with_quoted_line_breaks_is_read_in_splits_as_python_reads_it(
     writer = csv.writer(text, lineterminator=line_end)
     writer.writerow(["name", "address", "customer_id"])
     for number in range(1500):
-        writer.writerow(["".join(rng.choices(['"', ",", "\r\n", "\n", "\\", "é", " "], k=rng.randrange(9))), "", number])
+        name = "".join(rng.choices(['"', ",", "\r\n", "\n", "\\", "é", " "], k=rng.randrange(9)))
+        writer.writerow([name, "", number])
         text.write(rng.choice(["", "", line_end, f'5" nail,,{number}{line_end}']))
     writer.writerow(['a line longer than any split\r\n\r\n1,"2",3\n' * 200, "", 1])
     (tmp_path / "all.csv").write_bytes(f"\ufeff{text.getvalue()}".encode())

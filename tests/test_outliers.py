@@ -112,9 +112,12 @@ def test_feature_preparation_reports_what_it_did(spark, warehouse, caplog):
 
 
 def test_the_rule_takes_any_columns_and_reports_their_fences(spark, warehouse):
-    rows = frame(spark, {"id": "INT", "size": "INT", "flat": "DOUBLE"}, (1, 1, 5.0), (2, 2, 5.0), (3, 4, None), (4, 10, 5.0))
+    columns = {"id": "INT", "size": "INT", "flat": "DOUBLE"}
+    rows = frame(spark, columns, (1, 1, 5.0), (2, 2, 5.0), (3, 4, None), (4, 10, 5.0))
     assert rows_of(remove_outliers(warehouse, "kept", rows, ["size", "flat"]).select("id")) == [(1,), (2,), (4,)]
-    assert stored_rows(warehouse, "kept_fences") == [("flat", 3, 5, 5, 5, 5, 1), ("size", 4, 1.75, 5.5, -3.875, 11.125, 0)]
+    assert stored_rows(warehouse, "kept_fences") == [
+        ("flat", 3, 5, 5, 5, 5, 1), ("size", 4, 1.75, 5.5, -3.875, 11.125, 0),
+    ]
     repeated = rows.union(rows.where("id = 4"))
     assert column_fences(repeated, ["size"], distinct_by=["id"]) == column_fences(rows, ["size"])
 

@@ -68,7 +68,8 @@ def test_orders_stay_a_plain_pruned_scan_and_only_touched_months_are_rewritten(s
     moved = [order(1, 2, "2024-02-02", 1), order(8, 2, None, 1)]
     incremental.merge_into(warehouse.orders, frame(spark, ORDERS, *moved, stored[2]))
     assert rewritten_months() == ["0", "202401", "202402"]
-    incremental.reload_date_range(warehouse.orders, frame(spark, ORDERS), DateRange(date(2024, 4, 2), date(2024, 5, 31)))
+    spring = DateRange(date(2024, 4, 2), date(2024, 5, 31))
+    incremental.reload_date_range(warehouse.orders, frame(spark, ORDERS), spring)
     assert rewritten_months() == ["202404", "202405"]
     assert rows_of(warehouse.orders.read().select("order_id", "total_amount")) == [
         (1, 2), (2, 1), (3, 1), (6, 1), (7, 1), (8, 2),

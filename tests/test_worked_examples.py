@@ -75,7 +75,9 @@ EXPECTED = {
     loading.customers_reload_diff: [
         (2, "renamed", "Oak", "Oaks", 4), (4, "removed", "Elm", None, 0), (5, "added", None, "Fir", 0),
     ],
-    dashboard.settings_summaries: [(1, False, Decimal("1700.5"), 1, 2), (2, True, Decimal("4350.5"), 3, 7), (3, False, 0, 0, 0)],
+    dashboard.settings_summaries: [
+        (1, False, Decimal("1700.5"), 1, 2), (2, True, Decimal("4350.5"), 3, 7), (3, False, 0, 0, 0),
+    ],
     dashboard.settings_top_customers: [
         (1, 1, Decimal("1700.5"), 1), (2, 2, 2050, 1), (2, 1, Decimal("1700.5"), 2), (2, 3, 600, 3),
     ],
@@ -85,7 +87,8 @@ EXPECTED = {
     ],
     dashboard.dashboard_filter_bounds: [(date(2022, 12, 31), january(18), 800, 3)],
     dashboard.min_amount_options: [
-        (500, Decimal("3100.5"), 3, 4), (600, Decimal("2100.5"), 3, 2), (700, Decimal("1500.5"), 2, 1), (800, 800, 1, 1),
+        (500, Decimal("3100.5"), 3, 4), (600, Decimal("2100.5"), 3, 2), (700, Decimal("1500.5"), 2, 1),
+        (800, 800, 1, 1),
     ],
     dashboard.weekly_repeat_revenue: [
         (january(1), 1, 0, 0, 0, 0), (january(8), 1, 500, 2, 1300, 2), (january(15), 0, 0, 0, 0, 0),
@@ -113,7 +116,9 @@ EXPECTED = {
     # The fences are -1 and 7 for the orders, and 5 and 5 for the revenue.
     features.training_outlier_filter: SHOP["labelled_customers"][:3],
     # The stored customers have 0, 1, 2 and 2 counted orders, and a revenue of 0, 600, 1200.50 and 2050.
-    features.feature_drift_report: [("total_orders", 5, 4, 3.8, 1.25, 0.6), ("total_revenue", 5, 4, 5.1, 962.625, 0.75)],
+    features.feature_drift_report: [
+        ("total_orders", 5, 4, 3.8, 1.25, 0.6), ("total_revenue", 5, 4, 5.1, 962.625, 0.75),
+    ],
 }
 
 
