@@ -5,37 +5,54 @@ one row with its distinct hashes and their counts; the bucket adds them up and a
 than once. A hash that a third of the corpus shares thus costs one entry per group, not one per occurrence.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import list_array, offsets_of, run_starts
+from ordermill.session import shuffle_partitions
 
 GROUP_BYTES = 3 << 20
 MAX_COUNT = np.iinfo(np.int32).max
 
 
-def group_count(spark: SparkSession, text_bytes: int | None) -> int:
-    """How many groups hold this much text and keep every core busy."""
-    return max(ceil((text_bytes or 0) / GROUP_BYTES), 2 * spark.sparkContext.defaultParallelism)
+class TextGroups:
+    """The rows of ``texts``, one for each ``key`` with its number of ``copies``, in groups of about ``group_bytes``.
 
+    The key must determine the other columns. Copies collapse before the shuffle, and all passes within one query
+    share that shuffle. A task needs about fifty times a group's bytes; larger groups send fewer, fuller rows.
+    """
 
-def text_groups(texts: DataFrame, groups: int) -> DataFrame:
-    """One row for each ``key`` of ``texts``, with its number of ``copies`` and its ``group``.
+    def __init__(self, texts: DataFrame, text_bytes: int | None, group_bytes: int = GROUP_BYTES):
+        self._texts = texts
+        self.count = max(ceil((text_bytes or 0) / group_bytes), texts.sparkSession.sparkContext.defaultParallelism)
 
-    The key must determine the other columns. Copies collapse before the shuffle, and all uses of the result within
-    one query share that shuffle.
-    """
-    schema = texts.selectExpr("*", "CAST(NULL AS BIGINT) AS copies").schema
-    dealt = texts.mapInArrow(_collapse_copies, schema).withColumn("group", F.pmod(F.xxhash64("key"), F.lit(groups)))
-    values = [F.first(name).alias(name) for name in texts.columns if name != "key"]
-    return dealt.repartition("group").groupBy("group", "key").agg(*values, F.sum("copies").alias("copies"))
+    def apply(self, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The results of ``work(texts)`` for each group."""
+        return self._grouped().applyInArrow(lambda texts: work(texts), schema)
+
+    def apply_with(self, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """The results of ``work(texts, answers)`` for each group."""
+        answered = self._grouped().cogroup(_dealt(answers, "group", self.count).groupBy("group"))
+        return answered.applyInArrow(lambda texts, own_answers: work(texts, own_answers), schema)
+
+    def _grouped(self) -> GroupedData:
+        schema = self._texts.selectExpr("*", "CAST(NULL AS BIGINT) AS copies").schema
+        rows = self._texts.mapInArrow(_collapse_copies, schema)
+        rows = _dealt(rows.selectExpr("*", f"int(pmod(xxhash64(key), {self.count})) AS group"), "group", self.count)
+        values = [F.first(name).alias(name) for name in self._texts.columns if name != "key"]
+        return rows.groupBy("group", "key").agg(*values, F.sum("copies").alias("copies")).groupBy("group")
+
+
+def _dealt(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal ``count`` numbered parts of equal size to the tasks in turn. Hashing would give some twice their share."""
+    return rows.repartitionById(min(count, shuffle_partitions(rows.sparkSession)), number)
 
 
 def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +77,7 @@ class Census:
     @property
     def schema(self) -> str:
         """The columns of both requests and answers."""
-        return f"group BIGINT, bucket BIGINT, keys ARRAY<{'BIGINT' if self.exact else 'INT'}>, counts ARRAY<INT>"
+        return f"group INT, bucket INT, keys ARRAY<{'BIGINT' if self.exact else 'INT'}>, counts ARRAY<INT>"
 
     def requests(
         self, group: int, hashes: np.ndarray, weights: np.ndarray, second: np.ndarray | None = None
@@ -76,8 +93,8 @@ class Census:
         offsets = np.append(run_starts(buckets[distinct]), len(distinct))
         return pa.table(
             {
-                "group": np.full(len(offsets) - 1, group, np.int64),
-                "bucket": buckets[distinct[offsets[:-1]]],
+                "group": np.full(len(offsets) - 1, group, np.int32),
+                "bucket": buckets[distinct[offsets[:-1]]].astype(np.int32),
                 "keys": list_array(offsets, keys[distinct]),
                 "counts": list_array(offsets, counts[by_bucket]),
             }
@@ -85,7 +102,7 @@ class Census:
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """The totals of the repeated hashes, addressed to the groups that asked for them."""
-        return requests.groupBy("bucket").applyInArrow(_add_up, self.schema)
+        return _dealt(requests, "bucket", self.buckets).groupBy("bucket").applyInArrow(_add_up, self.schema)
 
     def totals(self, answers: pa.Table, hashes: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
         """Inside a task: the total of each hash by the group's ``answers``, and 1 for those they do not name."""
@@ -101,7 +118,7 @@ class Census:
 
 def _names(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """One 64-bit value for a bucket and a key, which tells apart the hashes of one group."""
-    return (buckets << 32) + keys
+    return (buckets.astype(np.int64, copy=False) << 32) + keys
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

@@ -13,7 +13,7 @@ Shingles are compared by 64-bit hashes.
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Pieces, combine, offsets_of, window_hashes
-from ordermill.llm.census import Census, group_count, text_groups
+from ordermill.llm.census import GROUP_BYTES, Census, TextGroups
 from ordermill.llm.components import connected_components
 from ordermill.llm.corpus import content_key, documents, kept_rows, row_key, stored
 from ordermill.llm.signature_tree import build_tree, connect, similar_leaves
@@ -40,10 +40,17 @@ class JaccardJoin:
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z lower-cased; a shorter text is one
     shingle, and a long one is read whole. A null, empty or blank text has an empty set and links with nothing.
-    Repeated rows are copies like any other. ``tile_places`` bounds the work of one task and never changes a result.
+    Repeated rows are copies like any other. ``tile_places`` and ``group_bytes`` bound one task's work, not the result.
     """
 
-    def __init__(self, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_places: int = 256):
+    def __init__(
+        self,
+        docs: DataFrame,
+        shingle_words: int = 5,
+        threshold: float = 0.8,
+        tile_places: int = 256,
+        group_bytes: int = GROUP_BYTES,
+    ):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle holds at least one word, and a threshold is above 0 and at most 1")
         self._width = shingle_words
@@ -51,7 +58,7 @@ class JaccardJoin:
         self._tile_places = tile_places
         keyed = documents(docs, row_key=row_key()).withColumn("key", content_key("text"))
         self._rows = stored(keyed.select("doc_id", "row_key", "key", F.octet_length("text").alias("text_bytes")))
-        self._nodes = stored(self._with_prefixes(keyed.select("key", "text")))
+        self._nodes = stored(self._with_prefixes(keyed.select("key", "text"), group_bytes))
         self._members = stored(self._block_members())
 
     def components(self) -> DataFrame:
@@ -89,16 +96,11 @@ class JaccardJoin:
         tasks = self._tile_pairs(self._members.withColumn("settled", F.lit(False)))
         return self._compare(tasks, _all_links, "node BIGINT, other BIGINT, similarity DOUBLE").distinct()
 
-    def _with_prefixes(self, texts: DataFrame) -> DataFrame:
-        groups = group_count(texts.sparkSession, self._rows.agg(F.sum("text_bytes")).first()[0])
-        census, width, threshold = Census(buckets=groups), self._width, self._threshold
-
-        def by_group():
-            return text_groups(texts, groups).groupBy("group")
-
-        asked = by_group().applyInArrow(lambda group: _count_shingles(census, width, group), census.schema)
-        answered = by_group().cogroup(census.answers(asked).groupBy("group"))
-        return answered.applyInArrow(lambda group, answers: _prefixes(census, width, threshold, group, answers), _NODES)
+    def _with_prefixes(self, texts: DataFrame, group_bytes: int) -> DataFrame:
+        groups = TextGroups(texts, self._rows.agg(F.sum("text_bytes")).first()[0], group_bytes)
+        census = Census(buckets=groups.count)
+        answers = census.answers(groups.apply(partial(_count_shingles, census, self._width), census.schema))
+        return groups.apply_with(answers, partial(_prefixes, census, self._width, self._threshold), _NODES)
 
     def _block_members(self) -> DataFrame:
         """Rows of block, node and places, such that any two similar nodes are in a common block."""
@@ -202,7 +204,7 @@ def _prefixes(census: Census, width: int, threshold: Fraction, texts: pa.Table,
         {
             "key": texts["key"],
             "copies": texts["copies"],
-            "node": (texts["group"].to_numpy() << 32) + np.arange(len(sets)),
+            "node": (texts["group"][0].as_py() << 32) + np.arange(len(sets)),
             "n_shingles": sizes,
             "oddness": oddness,
             "prefix": prefixes,

@@ -8,13 +8,16 @@
 The texts are shuffled once, and all three steps read that shuffle. No step pairs occurrences with each other.
 """
 
+from functools import partial
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Pieces, combine, covered_by, list_array, run_starts, window_hashes
-from ordermill.llm.census import Census, group_count, text_groups
+from ordermill.llm.census import GROUP_BYTES, Census, TextGroups
 from ordermill.llm.corpus import documents, each_copy, row_key
 from ordermill.llm.recompression import high_level_symbols
 
@@ -24,7 +27,7 @@ _RESULT = (
 )
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Remove each word under a run of ``window`` words that also starts elsewhere, in any document or its own.
 
     Returns one row per input row: doc_id, n_words, n_removed, removed (half-open ranges of word positions) and
@@ -35,19 +38,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window holds at least one word")
     keyed = documents(docs).withColumn("key", row_key())
-    groups = group_count(docs.sparkSession, keyed.agg(F.sum(F.octet_length("text"))).first()[0])
-    symbols, windows = Census(buckets=-(-groups // 4)), Census(buckets=-(-groups // 2), exact=True)
-
-    def by_group():
-        return text_groups(keyed, groups).groupBy("group")
-
-    asked = by_group().applyInArrow(lambda texts: _count_symbols(symbols, window, texts), symbols.schema)
-    shared = by_group().cogroup(symbols.answers(asked).groupBy("group"))
-    asked = shared.applyInArrow(
-        lambda texts, answers: _count_candidates(symbols, windows, window, texts, answers), windows.schema
-    )
-    verified = by_group().cogroup(windows.answers(asked).groupBy("group"))
-    cleaned = verified.applyInArrow(lambda texts, answers: _remove_windows(windows, window, texts, answers), _RESULT)
+    groups = TextGroups(keyed, keyed.agg(F.sum(F.octet_length("text"))).first()[0], group_bytes)
+    symbols, windows = Census(buckets=ceil(groups.count / 4)), Census(buckets=ceil(groups.count / 2), exact=True)
+    shared = symbols.answers(groups.apply(partial(_count_symbols, symbols, window), symbols.schema))
+    candidates = groups.apply_with(shared, partial(_count_candidates, symbols, windows, window), windows.schema)
+    cleaned = groups.apply_with(windows.answers(candidates), partial(_remove_windows, windows, window), _RESULT)
     return each_copy(cleaned).drop("copy")
 
 
