@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 from typing import NamedTuple
 
 # The speaker names that say which role speaks.
@@ -14,10 +15,10 @@ ROLES = tuple(ROLE_NAMES)
 # Other names are known by the order in which they first speak; a named user or assistant takes up a place.
 STRANGERS = ("first stranger", "second stranger", "later stranger")
 SEPARATORS = ("blank", "rule")
-# The values of each feature. "unmarked" is any line of a transcript without markers, and "bare text" a line of one
-# that does not part its turns by separators.
+# The values of each feature. A role is "cited" just after a lead-in, "unmarked" begins a paragraph of a transcript
+# without markers, and "bare text" is a line of one that does not part its turns by separators.
 FEATURES = {
-    "speaker": (*ROLES, *STRANGERS, "other style", "nobody", "unmarked"),
+    "speaker": (*ROLES, *(f"cited {role}" for role in ROLES), *STRANGERS, "other style", "nobody", "unmarked"),
     "form": (*SEPARATORS, "code", "quoted", "lead-in", "question", "text"),
     "previous": ("nothing", *SEPARATORS, "code", "lead-in", "text", "bare text"),
 }
@@ -46,7 +47,8 @@ def read_lines(transcript: str) -> list[Line]:
     markers = [_MARKER.match(text) for text in texts]
     speeches = [text[marker.end() :] if marker else text for text, marker in zip(texts, markers)]
     forms = _forms(texts, speeches)
-    speakers = _speakers([None if form == "code" else marker for marker, form in zip(markers, forms)])
+    markers = [None if form == "code" else marker for marker, form in zip(markers, forms)]
+    speakers = _speakers(markers, forms) if any(markers) else _paragraph_starts(forms)
     spaced = any(form in SEPARATORS and speaker != "nobody" for form, speaker in zip(forms, speakers[1:]))
     telling, plain = (("code", "lead-in", *SEPARATORS), "text") if spaced else (("code", "lead-in"), "bare text")
     previous = ["nothing", *(form if form in telling else plain for form in forms)]
@@ -71,20 +73,24 @@ def _form(text: str, speech: str) -> str:
     return {":": "lead-in", "?": "question"}.get(speech.rstrip()[-1:], "text")
 
 
-def _speakers(markers: list[re.Match | None]) -> list[str]:
-    styles = Counter(marker.lastindex for marker in markers if marker)
-    if not styles:
-        return ["unmarked"] * len(markers)
-    style, strangers = styles.most_common(1)[0][0], {}
-    named = {_ROLE_OF.get(marker[style].casefold()) for marker in markers if marker and marker[style]}
-    vacant = iter([stranger for role, stranger in zip(("user", "assistant"), STRANGERS) if role not in named])
+def _paragraph_starts(forms: list[str]) -> list[str]:
+    neighbours = pairwise(form in SEPARATORS for form in ("blank", *forms))
+    return ["unmarked" if after_gap and not in_gap else "nobody" for after_gap, in_gap in neighbours]
 
-    def speaker(marker: re.Match) -> str:
-        if marker.lastindex != style:
-            return "other style"
-        name = marker[style].casefold()
-        if name not in _ROLE_OF and name not in strangers:
-            strangers[name] = next(vacant, STRANGERS[-1])
-        return _ROLE_OF.get(name) or strangers[name]
 
-    return [speaker(marker) if marker else "nobody" for marker in markers]
+def _speakers(markers: list[re.Match | None], forms: list[str]) -> list[str]:
+    style = Counter(marker.lastindex for marker in markers if marker).most_common(1)[0][0]
+    names = [marker and (marker[style] or "").casefold() for marker in markers]
+    cited = [form == "lead-in" for form in ("nothing", *forms)]
+    named = {_ROLE_OF.get(name) for name, is_cited in zip(names, cited) if not is_cited}
+    vacant = (stranger for role, stranger in zip(("user", "assistant"), STRANGERS) if role not in named)
+    strangers = dict(zip(dict.fromkeys(name for name in names if name and name not in _ROLE_OF), vacant))
+
+    def speaker(name: str | None, is_cited: bool) -> str:
+        if not name:
+            return "nobody" if name is None else "other style"
+        if name in _ROLE_OF:
+            return f"cited {_ROLE_OF[name]}" if is_cited else _ROLE_OF[name]
+        return strangers.get(name, STRANGERS[-1])
+
+    return list(map(speaker, names, cited))

@@ -74,9 +74,11 @@ def events(lines: list[Line], states: list[str]) -> Iterator[Event]:
 
 
 def _possible(state: str, feature: str, value: str) -> bool:
-    """Only an open turn continues or ends, a preamble comes first, and no speech is ever lost in a gap."""
+    """Only an open turn continues or ends, a preamble comes first, and neither it nor a gap swallows speech."""
     if feature == "form" and state.endswith(("opens", "gap")):
         return state.endswith("gap") == (value in SEPARATORS)
+    if feature == "speaker" and state == PREAMBLE:
+        return value not in (*ROLES, "unmarked")
     if feature != NEXT or value.endswith("opens"):
         return True
     if value == PREAMBLE:
@@ -86,7 +88,6 @@ def _possible(state: str, feature: str, value: str) -> bool:
 
 
 def _usual_events() -> Iterator[Event]:
-    silent = ("nobody", "unmarked")
     yield from product((START, PREAMBLE), [NEXT], (PREAMBLE, "system opens", "user opens"))
     yield from product([PREAMBLE], ["speaker"], ("nobody", "other style"))
     yield from product([PREAMBLE], ["form"], ("text", *SEPARATORS))
@@ -94,11 +95,11 @@ def _usual_events() -> Iterator[Event]:
     yield from product(["assistant opens"], ["speaker"], ("second stranger", "unmarked"))
     for role, answering in (("system", "user"), ("user", "assistant"), ("assistant", "user")):
         opens, continues, gap = f"{role} opens", f"{role} continues", f"{role} gap"
-        yield opens, "speaker", role
+        yield from product([opens], ["speaker"], (role, f"cited {role}"))
         yield from product([opens], ["form"], ("text", "question", "lead-in"))
         yield from product([opens], ["previous"], ("nothing", *SEPARATORS, "code", "bare text"))
-        yield from product([continues], ["speaker"], (*silent, "other style", "later stranger"))
+        yield from product([continues], ["speaker"], ("nobody", "other style", "later stranger"))
         yield from product([continues], ["previous"], ("text", "code", "lead-in", "bare text"))
-        yield from product([gap], ["speaker"], silent)
+        yield gap, "speaker", "nobody"
         yield from product([gap], ["form"], SEPARATORS)
         yield from product((opens, continues, gap), [NEXT], (continues, gap, f"{answering} opens"))

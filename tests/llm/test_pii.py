@@ -54,7 +54,7 @@ def test_base_spans_match_plain_regular_expressions(spark):
 
 def test_patterns_find_unseen_identifiers_over_several_rounds(spark, monkeypatch, at_scale):
     local = [f"030-555-01{number}" for number in range(10, 14)]
-    texts = [f"please ring +49 30 555 020{number}" for number in range(8)]
+    texts = [f"please ring +49 30 555 020{number}" for number in range(20)]
     texts += [f"please ring {number}" for number in local] + [f"hotline: {number}" for number in local]
     texts += ["hotline: 555/0199", "or just 555/0199 alone", "the 20240101 release"]
     # This word stands before known entities too, but far more often before ordinary words.
