@@ -100,10 +100,6 @@ class Census:
             }
         )
 
-    def answers(self, requests: DataFrame) -> DataFrame:
-        """The totals of the repeated hashes, addressed to the groups that asked for them."""
-        return _dealt(requests, "bucket", self.buckets).groupBy("bucket").applyInArrow(_add_up, self.schema)
-
     def totals(self, answers: pa.Table, hashes: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
         """Inside a task: the total of each hash by the group's ``answers``, and 1 for those they do not name."""
         buckets = np.repeat(answers["bucket"].to_numpy(), pc.list_value_length(answers["keys"]).to_numpy())
@@ -116,6 +112,11 @@ class Census:
         return buckets.view(np.int64), hashes.astype(np.int64 if self.exact else np.int32)
 
 
+def answer(census: Census, requests: DataFrame) -> DataFrame:
+    """The totals of the repeated hashes, addressed to the groups that asked for them."""
+    return _dealt(requests, "bucket", census.buckets).groupBy("bucket").applyInArrow(_add_up, census.schema)
+
+
 def _names(buckets: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """One 64-bit value for a bucket and a key, which tells apart the hashes of one group."""
     return (buckets.astype(np.int64, copy=False) << 32) + keys

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Pieces, combine, offsets_of, window_hashes
-from ordermill.llm.census import GROUP_BYTES, Census, TextGroups
+from ordermill.llm.census import GROUP_BYTES, Census, TextGroups, answer
 from ordermill.llm.components import connected_components
 from ordermill.llm.corpus import content_key, documents, kept_rows, row_key, stored
 from ordermill.llm.signature_tree import build_tree, connect, similar_leaves
@@ -99,7 +99,7 @@ class JaccardJoin:
     def _with_prefixes(self, texts: DataFrame, group_bytes: int) -> DataFrame:
         groups = TextGroups(texts, self._rows.agg(F.sum("text_bytes")).first()[0], group_bytes)
         census = Census(buckets=groups.count)
-        answers = census.answers(groups.apply(partial(_count_shingles, census, self._width), census.schema))
+        answers = answer(census, groups.apply(partial(_count_shingles, census, self._width), census.schema))
         return groups.apply_with(answers, partial(_prefixes, census, self._width, self._threshold), _NODES)
 
     def _block_members(self) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Pieces, combine, covered_by, list_array, run_starts, window_hashes
-from ordermill.llm.census import GROUP_BYTES, Census, TextGroups
+from ordermill.llm.census import GROUP_BYTES, Census, TextGroups, answer
 from ordermill.llm.corpus import documents, each_copy, row_key
 from ordermill.llm.recompression import high_level_symbols
 
@@ -40,9 +40,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group_bytes: int
     keyed = documents(docs).withColumn("key", row_key())
     groups = TextGroups(keyed, keyed.agg(F.sum(F.octet_length("text"))).first()[0], group_bytes)
     symbols, windows = Census(buckets=ceil(groups.count / 4)), Census(buckets=ceil(groups.count / 2), exact=True)
-    shared = symbols.answers(groups.apply(partial(_count_symbols, symbols, window), symbols.schema))
+    shared = answer(symbols, groups.apply(partial(_count_symbols, symbols, window), symbols.schema))
     candidates = groups.apply_with(shared, partial(_count_candidates, symbols, windows, window), windows.schema)
-    cleaned = groups.apply_with(windows.answers(candidates), partial(_remove_windows, windows, window), _RESULT)
+    cleaned = groups.apply_with(answer(windows, candidates), partial(_remove_windows, windows, window), _RESULT)
     return each_copy(cleaned).drop("copy")
 
 
