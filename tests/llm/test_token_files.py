@@ -52,7 +52,8 @@ def test_one_id_costs_a_few_bytes_and_small_ids_take_little_room():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_piece_gives_the_ids_of_the_whole_text(name):
     rng = random.Random(8)
-    parts = [*"   \n\n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u2028\u3000's1.,!Aé—あ🌵\0", "word", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u2028\u3000"]
+    parts += [*"'s1.,!Aé—あ🌵\0", "word", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(4000)]
     encoder = TextEncoder(Path(vocabulary(name)).read_text())
     for batch in (pa.array(texts)[7:], pa.array([""]), pa.array(texts[:50])):
