@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import documents, stored
-from ordermill.llm.text_spans import matches
+from ordermill.llm.text_spans import apart_from, let, matches
 from ordermill.operators.joins import hottest, lookup_join
 
 MAX_BROADCAST_CUES = 1_000_000
@@ -124,14 +124,14 @@ def find_personal_data(
             break
         known = known.unionByName(fresh)
 
-    learned = lookup_join(candidates.drop("patterns"), known, "value", "row_no", hot=hottest(edges, "value"))
+    apart = mentions.select("row_no", F.inline(apart_from(F.col("candidates"), F.col("base"))))
+    learned = lookup_join(apart.drop("patterns"), known, "value", "row_no", hot=hottest(edges, "value"))
     learned = learned.groupBy("row_no").agg(
         F.expr(f"collect_list(struct(start, {len(BASE_FORMATS)} AS priority, end, kind, confidence)) AS learned")
     )
-    apart = "filter(coalesce(learned, array()), l -> NOT exists(base, b -> b.start < l.end AND l.start < b.end))"
     certain = "transform(base, b -> struct(b.start, b.priority, b.end, b.kind, 1D AS confidence))"
     span = f"struct(s.start, s.end, s.kind, s.confidence, s.priority = {len(BASE_FORMATS)} AS learned)"
-    spans = f"transform(sort_array(concat({certain}, {apart})), s -> {span}) AS spans"
+    spans = f"transform(sort_array(concat({certain}, coalesce(learned, array()))), s -> {span}) AS spans"
     results = mentions.join(learned, "row_no", "left").selectExpr("doc_id", spans)
     return PersonalData(results, known, _trusted_patterns(graph, known, bootstrap))
 
@@ -160,19 +160,24 @@ def _candidates(text: Column) -> Column:
     def with_patterns(match: Column) -> Column:
         before = F.reverse(_cue_words(F.right(match.before, F.lit(CONTEXT_CHARS))))
         after = _cue_words(F.left(match.after, F.lit(CONTEXT_CHARS)))
-        gap, slot = F.lit(" "), F.lit("_")
-        patterns = F.array(
-            F.concat(F.get(before, 0), gap, slot),
-            F.concat(F.get(before, 1), gap, F.get(before, 0), gap, slot),
-            F.concat(slot, gap, F.get(after, 0)),
-            F.concat(slot, gap, F.get(after, 0), gap, F.get(after, 1)),
-        )
-        place = (match[name].alias(name) for name in ("start", "end", "value"))
-        return F.struct(*place, F.array_compact(patterns).alias("patterns"))
+        patterns = let(F.array(before, after), lambda sides: _patterns(sides[0], sides[1]))
+        return F.struct(*(match[name].alias(name) for name in ("start", "end", "value")), patterns.alias("patterns"))
 
     return F.transform(_checked_matches(text, _CANDIDATE), with_patterns)
 
 
+def _patterns(before: Column, after: Column) -> Column:
+    """A candidate's patterns, from the words on either side of it, nearest first."""
+    gap, slot = F.lit(" "), F.lit("_")
+    patterns = F.array(
+        F.concat(F.get(before, 0), gap, slot),
+        F.concat(F.get(before, 1), gap, F.get(before, 0), gap, slot),
+        F.concat(slot, gap, F.get(after, 0)),
+        F.concat(slot, gap, F.get(after, 0), gap, F.get(after, 1)),
+    )
+    return F.array_compact(patterns)
+
+
 def _seed_entities(mentions: DataFrame, edges: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
     entities = mentions.selectExpr("inline(base)").select("value", "kind")
     if bootstrap.seed_patterns:

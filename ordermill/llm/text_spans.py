@@ -1,6 +1,7 @@
 """Where a pattern matches in a text, as a column expression. Spark's own functions give only what matches."""
 
 from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     def locate(cut: Column) -> Column:
         lengths = F.transform(cut.values, lambda value, at: F.length(cut.gaps[at]) + F.length(value))
-        return _let(_let(lengths, _running_sums), lambda ends: F.transform(cut.values, describe(cut.gaps, ends)))
+        return let(_running(lengths, add), lambda ends: F.transform(cut.values, describe(cut.gaps, ends)))
 
     def describe(gaps: Column, ends: Column) -> Callable[[Column, Column], Column]:
         return lambda value, at: F.struct(
@@ -26,19 +27,43 @@ def matches(text: Column, pattern: str) -> Column:
         )
 
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
-    return _let(F.struct(values.alias("values"), gaps.alias("gaps")), locate)
+    return let(F.struct(values.alias("values"), gaps.alias("gaps")), locate)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def apart_from(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``, which may overlap each other and be in any order.
+
+    A binary search finds the others that start before a span ends; it is apart if none of those reaches its start.
+    """
+
+    def sift(ordered: Column, reach: Column) -> Column:
+        return F.filter(spans, lambda span: F.coalesce(F.get(reach, last(ordered, span)) <= span.start, F.lit(True)))
+
+    def last(ordered: Column, span: Column) -> Column:
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(ordered, at + step).start < span.end, at + step).otherwise(at)
+
+        return F.aggregate(F.reverse(_doubling_steps(ordered)), F.lit(-1), advance)
+
+    bounds = F.transform(others, lambda other: F.struct(other.start.alias("start"), other.end.alias("end")))
+    return let(F.sort_array(bounds), lambda ordered: let(_running(ordered.end, F.greatest), lambda r: sift(ordered, r)))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Inlined into an array function, it would be redone for each element."""
     return F.transform(F.array(value), body)[0]
 
 
-def _running_sums(numbers: Column) -> Column:
-    """Prefix sums by doubling the reach, since appending to an array copies it and so takes quadratic time."""
+def _doubling_steps(values: Column) -> Column:
+    """1, 2, 4 and so on, up to the size of an array."""
+    bits = F.sequence(F.lit(0), F.length(F.bin(F.size(values))) - 1)
+    return F.transform(bits, lambda bit: F.call_function("shiftleft", F.lit(1), bit))
+
+
+def _running(numbers: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Prefix sums or maxima by doubling the reach, since appending to an array copies it and takes quadratic time."""
 
-    def add_from(sums: Column, step: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+    def extend(merged: Column, reach: Column) -> Column:
+        return F.transform(merged, lambda own, at: merge(own, F.coalesce(F.get(merged, at - reach), F.lit(0))))
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1), numbers, add_from)
+    return let(numbers, lambda values: F.aggregate(_doubling_steps(values), values, extend))

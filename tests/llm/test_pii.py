@@ -6,6 +6,7 @@ import re
 
 from ordermill.llm import pii, queries
 from ordermill.llm.pii import Bootstrap, find_personal_data
+from ordermill.llm.text_spans import apart_from
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import awkward_rows, corpus, sample_rows
 
@@ -77,6 +78,26 @@ def test_given_seeds_teach_a_new_kind_but_copies_add_no_support(spark):
     assert learned_values(found, texts) == {(f"E-1000{number}", "staff") for number in range(4)}
 
 
+def test_the_overlap_search_equals_comparing_all_spans(spark):
+    rng = random.Random(4)
+
+    def some_spans() -> list[tuple]:
+        return [(start, start + rng.choice([1, 2, 3, 25])) for start in rng.choices(range(90), k=rng.randrange(18))]
+
+    rows = [(number, some_spans(), some_spans()) for number in range(400)]
+    span_list = "ARRAY<STRUCT<start: INT, end: INT>>"
+    lists = spark.createDataFrame(rows, f"id INT, spans {span_list}, others {span_list}")
+    found = dict(lists.select("id", apart_from(lists.spans, lists.others)).collect())
+    for number, spans, others in rows:
+        assert found[number] == [(a, b) for a, b in spans if not any(start < b and a < end for start, end in others)]
+
+
+def test_a_long_list_of_identifiers_is_read_whole(spark):
+    text = " ".join(f"u{number}@example.org token ab{number:07d}" for number in range(20_000))
+    found = find_personal_data(corpus(spark, [(1, text)])).documents.selectExpr("inline(spans)")
+    assert rows_of(found.groupBy("kind", "learned").count()) == [("email", False, 20_000), ("secret", True, 20_000)]
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert find_personal_data(corpus(spark, [])).documents.isEmpty()
 
