@@ -12,7 +12,7 @@ from ordermill.llm.corpus import stored
 from ordermill.llm.exact_dedup import drop_exact_copies
 from ordermill.llm.jaccard import drop_near_duplicates
 from ordermill.llm.mixing import mixed_documents, plan_mix
-from ordermill.llm.packing import pack_documents, with_piece_texts
+from ordermill.llm.packing import pack_documents
 from ordermill.llm.queries import SOURCE_WEIGHTS, read_documents, trained_classifier
 from ordermill.session import build_session
 
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place each piece of text in a sequence; the repeats of a document never share one."""
-    return with_piece_texts(pack_documents(docs), docs)
+    return pack_documents(docs, with_texts=True).drop("row_key")
 
 
 STAGES = [

@@ -12,17 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.best_fit import best_fit
-from ordermill.llm.corpus import (
-    SPACE,
-    WORD,
-    content_key,
-    documents,
-    numbered_repeats,
-    row_key,
-    stored,
-    with_rows,
-    word_count,
-)
+from ordermill.llm.corpus import SPACE, WORD, content_key, documents, numbered_repeats, row_key, stored, word_count
 
 _PLACED = (
     "sequence_id BIGINT, offset BIGINT, n_words BIGINT, doc_id BIGINT, copy BIGINT, first_word BIGINT, "
@@ -37,6 +27,7 @@ def pack_documents(
     max_per_source: int = 4,
     cluster: str | None = None,
     shard_pieces: int = 4096,
+    with_texts: bool = False,
 ) -> DataFrame:
     """Place every word of every document in a sequence of at most ``capacity`` words.
 
@@ -47,7 +38,8 @@ def pack_documents(
     Returns one row per piece: sequence_id, offset (in the sequence), n_words, doc_id, copy (which tells repeated
     rows apart), first_word (in the document), doc_words, source and row_key. A null, empty or blank text has one row
     of no words and no sequence. A null doc_id is passed through, ties in size are broken by content and not by row
-    order, and an empty table gives no rows.
+    order, and an empty table gives no rows. ``with_texts`` adds each piece's text; the pieces of a document, however
+    long it is, add up to its text.
     """
     if capacity < 1 or max_per_source < 1:
         raise ValueError("a sequence holds at least one word, and at least one piece of a source")
@@ -64,15 +56,21 @@ def pack_documents(
     pieces = stored(pieces.withColumn("n_words", F.expr(f"least(doc_words - first_word, {capacity})")))
     shards = max(ceil(pieces.count() / shard_pieces), 1)
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("row_key", "copy", "first_word"), F.lit(shards)))
-    return dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity, max_per_source), _PLACED)
+    placed = dealt.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity, max_per_source), _PLACED)
+    if not with_texts:
+        return placed
+    return _piece_texts(docs, capacity).join(placed, ["row_key", "first_word"]).select(*placed.columns, "text")
 
 
-def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pieces`` of ``docs`` with their text in place of the row_key. A document's pieces add up to its text."""
-    spaced_words = F.regexp_extract_all("row.text", F.lit(f"{SPACE}*+{WORD}{SPACE}*+"), 0)
-    cut = F.array_join(F.slice(spaced_words, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
-    text = F.when(F.expr("n_words = doc_words"), F.col("row.text")).otherwise(cut)
-    return with_rows(pieces, docs).withColumn("text", text).drop("row_key", "row")
+def _piece_texts(docs: DataFrame, capacity: int) -> DataFrame:
+    """Rows of row_key, first_word and text. Each text is cut in one pass, so only pieces are shuffled."""
+    text = F.col("text").cast("string")
+    cut = F.regexp_extract_all(text, F.lit(rf"\G{SPACE}*+(?:{WORD}{SPACE}*+){{1,{capacity}}}+"), 0)
+    may_overflow = (F.octet_length(text) > 2 * capacity) & text.rlike(WORD)
+    texts = docs.select(row_key().alias("row_key"), F.when(may_overflow, cut).otherwise(F.array(text)).alias("texts"))
+    pieces = texts.selectExpr("row_key", "posexplode_outer(texts) AS (piece, text)")
+    pieces = pieces.withColumn("first_word", F.col("piece").cast("long") * capacity)
+    return pieces.groupBy("row_key", "first_word").agg(F.first("text").alias("text"))
 
 
 def _pack_shard(pieces: pa.Table, capacity: int, max_per_source: int) -> pa.Table:

@@ -6,7 +6,7 @@ import pytest
 
 from ordermill.llm import queries
 from ordermill.llm.best_fit import best_fit
-from ordermill.llm.packing import pack_documents, with_piece_texts
+from ordermill.llm.packing import pack_documents
 from tests.helpers import rows_of
 from tests.llm.corpora import awkward_rows, corpus, sample_rows, words
 
@@ -42,16 +42,22 @@ def test_each_item_goes_into_the_tightest_compatible_bin(max_per_source):
 
 def test_the_pieces_of_awkward_rows_add_up_to_their_texts(spark):
     rows = awkward_rows(long_words=3000)
-    docs = corpus(spark, rows)
-    placed = pack_documents(docs, capacity=32).selectExpr("*", "hex(row_key) AS document")
+    placed = pack_documents(corpus(spark, rows), capacity=32, with_texts=True)
     texts = {}
-    for piece in with_piece_texts(placed, docs).orderBy("first_word").collect():
+    for piece in placed.selectExpr("*", "hex(row_key) AS document").orderBy("first_word").collect():
         assert len(words(piece.text)) == piece.n_words <= 32 and (piece.sequence_id is None) == (piece.n_words == 0)
         texts.setdefault((piece.doc_id, piece.document, piece.copy), []).append(piece.text or "")
     rejoined = [(key[0], "".join(parts)) for key, parts in texts.items()]
     assert rows_of(rejoined) == rows_of((i, t or "") for i, t, _ in rows)
 
 
+def test_a_book_is_cut_in_one_pass_and_long_blanks_stay_whole(spark):
+    texts = ["\n" + "one two\tthree  four\n" * 150_000, " " * 500_000, "a " * 2048 + " " * 500_000, "a " * 2048 + "b"]
+    pieces = pack_documents(corpus(spark, list(enumerate(texts))), with_texts=True).toPandas()
+    assert list(pieces.sort_values("first_word").groupby("doc_id").text.agg("".join)) == texts
+    assert [len(words(text)) for text in pieces.text] == list(pieces.n_words)
+
+
 def test_hot_sources_and_clusters_never_break_a_constraint_whatever_the_row_order(spark):
     docs = spark.range(3000).selectExpr(
         "id AS doc_id",
