@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermill.llm.arrays import slices
 from ordermill.llm.transcript_lines import ROLES, Line, read_lines
@@ -29,47 +30,63 @@ _FORMATTED = pa.schema(
 def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     """Count the model's events over all ``labelled`` transcripts: text, and turns of (role, first_line, n_lines).
 
-    A transcript without turns, or with a null or unknown value in one, teaches nothing. Only the few hundred possible
-    events are shuffled and collected.
+    A transcript without text or turns, or with a null or unknown value in a turn, teaches nothing. Only the few
+    hundred possible events are shuffled and collected.
     """
     rows = require_columns(labelled, ["text", "turns"], "the labelled transcripts").select("text", "turns")
-    valid = F.forall("turns", lambda turn: turn.role.isin(*ROLES) & (turn.first_line >= 0) & (turn.n_lines > 0))
-    counted = rows.where(F.expr("text IS NOT NULL AND size(turns) > 0") & valid).mapInArrow(
+    # The tasks skip bad labels. A filter would be pushed into the expressions that make them, and redo those per turn.
+    counted = rows.withColumn("text", F.expr("coalesce(CAST(text AS STRING), '')")).mapInArrow(
         _count_events, "state STRING, feature STRING, value STRING, count BIGINT"
     )
     totals = counted.groupBy("state", "feature", "value").agg(F.sum("count")).collect()
     return TranscriptModel.from_counts({tuple(event): count for *event, count in totals})
 
 
-def format_transcripts(transcripts: DataFrame, model: TranscriptModel | None = None) -> DataFrame:
+def format_transcripts(
+    transcripts: DataFrame, model: TranscriptModel | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Recover the turns of each transcript (conv_id, text) by Viterbi decoding, and render them as ChatML.
 
     Returns one row per input row, also for repeated rows and null ids: conv_id, turns (role, text), chat, and
     assistant_spans (the code points of the chat to train on, end exclusive). Preambles, markers and the gaps between
     turns are dropped, and a turn delimiter inside a text is defused by a space. A null or empty text has no turns, a
-    long one is read whole, and an empty table gives no rows. Nothing is shuffled.
+    long one is read whole, and an empty table gives no rows. The columns to ``keep`` follow those four, and all others
+    are ignored. Nothing is shuffled.
     """
-    model = model or TranscriptModel.from_counts()
+    model, kept = model or TranscriptModel.from_counts(), [f"kept_{number}" for number in range(len(keep))]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_pylist([_formatted(model, **row) for row in batch.to_pylist()], _FORMATTED)
-
-    rows = require_columns(transcripts, ["conv_id", "text"], "the transcripts")
-    rows = rows.selectExpr("CAST(conv_id AS BIGINT) AS conv_id", "coalesce(CAST(text AS STRING), '') AS text")
-    return rows.mapInArrow(parse, from_arrow_schema(_FORMATTED))
+            chats = [_formatted(model, **row) for row in batch.drop_columns(kept).to_pylist()]
+            columns = pa.RecordBatch.from_pylist(chats, _FORMATTED).columns + batch.select(kept).columns
+            yield pa.record_batch(columns, names=_FORMATTED.names + kept)
+
+    rows = require_columns(transcripts, ["conv_id", "text", *keep], "the transcripts").select(
+        F.expr("CAST(conv_id AS BIGINT) AS conv_id"),
+        F.expr("coalesce(CAST(text AS STRING), '') AS text"),
+        *(F.col(name).alias(own) for name, own in zip(keep, kept)),
+    )
+    schema = StructType([*from_arrow_schema(_FORMATTED), *(rows.schema[own] for own in kept)])
+    return rows.mapInArrow(parse, schema).toDF(*_FORMATTED.names, *keep)
 
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = Counter()
     for batch in slices(batches):
         for row in batch.to_pylist():
-            lines = read_lines(row["text"])
-            counts.update(events(lines, _labelled_states(row["turns"], len(lines))))
+            if row["text"] and row["turns"] and all(map(_is_valid, row["turns"])):
+                lines = read_lines(row["text"])
+                counts.update(events(lines, _labelled_states(row["turns"], len(lines))))
     if counts:
         yield pa.record_batch([*zip(*counts), list(counts.values())], names=["state", "feature", "value", "count"])
 
 
+def _is_valid(turn: dict | None) -> bool:
+    if turn is None or None in (turn["first_line"], turn["n_lines"]):
+        return False
+    return turn["role"] in ROLES and turn["first_line"] >= 0 and turn["n_lines"] > 0
+
+
 def _labelled_states(turns: list[dict], n_lines: int) -> list[str]:
     opening = {turn["first_line"]: turn for turn in turns}
     states, turn = [], None

@@ -1,6 +1,8 @@
 """Column expressions and table helpers that the document operators share."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import require_columns
@@ -39,6 +41,11 @@ def row_key() -> Column:
     return content_key(F.to_json(F.struct("*").withField("text", F.sha2(F.col("text").cast("string"), 256))))
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions give back the disk of their shuffles as soon as they end."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read them back, so that no lost executor can alter them.
 
@@ -46,7 +53,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "table") / "rows").path
-    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with releasing_shuffles(spark):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -9,7 +9,7 @@ from ordermill.llm.chat import fit_transcript_model, format_transcripts
 from ordermill.llm.transcript_lines import read_lines
 from ordermill.llm.transcript_model import STATES, TranscriptModel
 from tests.helpers import rows_of
-from tests.llm.corpora import awkward_rows, corpus, prose
+from tests.llm.corpora import awkward_rows, corpus, final_plan, prose
 
 LABELLED = "conv_id BIGINT, text STRING, turns ARRAY<STRUCT<role: STRING, first_line: INT, n_lines: INT>>"
 GREETING = [("user", "Hi?"), ("assistant", "Hello.\nWelcome.")]
@@ -78,6 +78,12 @@ def test_awkward_rows_give_one_row_each(spark):
     assert rows_of(chats) == rows_of((i, 10_000 if i == 50 else int(bool((t or "").strip()))) for i, t, _ in rows)
 
 
+def test_kept_columns_ride_along_without_a_shuffle(spark):
+    rows = awkward_rows(long_words=100)
+    chats = format_transcripts(transcripts(spark, rows), keep=["text", "source"]).select("conv_id", "text", "source")
+    assert rows_of(chats.collect()) == rows_of(rows) and "Exchange" not in final_plan(chats)
+
+
 def test_empty_tables_give_the_untrained_model_and_no_chats(spark):
     empty = spark.createDataFrame([], LABELLED)
     model = fit_transcript_model(empty)
