@@ -23,7 +23,7 @@ from ordermill.plans.features import prepare_features
 from ordermill.queries import dashboard, features, loading, models, quality, streams
 from ordermill.schemas import stack
 from ordermill.session import build_session
-from ordermill.sources.csv_exports import read_export, stream_export
+from ordermill.sources.csv_exports import LINE_ENDS, read_export, stream_export
 from ordermill.sources.database import Database
 from ordermill.sources.folders import Arrivals
 from ordermill.sources.warehouse import Table, Warehouse
@@ -133,7 +133,8 @@ def run_streams(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Add the order lines that arrive in an inbox to the orders table, and keep the chosen live tables current."""
     runner = StreamRunner(warehouse, args.interval, args.state_partitions)
     followers = [FOLLOWERS[name](runner, warehouse) for name in args.follow]
-    lines = stream_export(warehouse.spark, args.inbox, ORDER_EXPORT, Arrivals(args.max_batch_bytes, args.max_age_days))
+    arrivals = Arrivals(args.max_batch_bytes, args.max_age_days)
+    lines = stream_export(warehouse.spark, args.inbox, ORDER_EXPORT, arrivals, args.line_end)
     taking_in = intake.start_order_intake(runner, lines)
     if not args.interval:
         await_all(taking_in)
@@ -209,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
         command.add_argument("--max-batch-bytes", type=int, help="cut a backlog into batches, oldest files first")
         command.add_argument("--max-age-days", type=int, default=Arrivals.max_age_days, help="forget older files")
+    stream.add_argument("--line-end", choices=LINE_ENDS, help="how records end, if the inbox starts empty")
     stream.add_argument("--state-partitions", type=int, help="partitions of the live tables' state")
     stream.add_argument("--follow", nargs="+", choices=FOLLOWERS, default=[], help="live tables to keep current")
 

@@ -20,6 +20,7 @@ READ_OPTIONS = _DIALECT | {
     # The default for this is NUL, which would then be dropped from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
+LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 MIN_FILE_LINES, MAX_FILE_LINES = 10_000, 1_000_000
 
 
@@ -58,11 +59,17 @@ def _read_in_splits(spark: SparkSession, path: str, header: list[str], wanted: l
     return records.where("NOT is_header").selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
-def stream_export(spark: SparkSession, inbox: str, export: Export, arrivals: Arrivals = Arrivals()) -> DataFrame:
-    """The lines of the CSV files that arrive under ``inbox``, which must have the declared columns."""
-    line_end = _line_end(spark, inbox, recursiveFileLookup=True)
+def stream_export(
+    spark: SparkSession, inbox: str, export: Export, arrivals: Arrivals = Arrivals(), line_end: str | None = None
+) -> DataFrame:
+    """The lines of the CSV files that arrive under ``inbox``, which must have the declared columns.
+
+    Records end as in the files that are there at the start. An inbox that starts empty and gets Windows files needs
+    its ``line_end`` named, as a key of ``LINE_ENDS``; else Spark turns a CRLF inside quotes into LF.
+    """
+    separator = {"lineSep": LINE_ENDS[line_end]} if line_end else _line_end(spark, inbox, recursiveFileLookup=True)
     reader = spark.readStream.schema(ddl(export.line_schema))
-    return reader.options(recursiveFileLookup=True, **arrivals.options, **READ_OPTIONS, **line_end).csv(inbox)
+    return reader.options(recursiveFileLookup=True, **arrivals.options, **READ_OPTIONS, **separator).csv(inbox)
 
 
 def write_export(lines: DataFrame, path: str) -> str:

@@ -8,6 +8,7 @@ from ordermill.cli import main
 from ordermill.queries import loading
 from ordermill.sources.database import in_memory_database
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.intake import line_quarantine
 from tests.helpers import rows_of, stored_rows
 
 ORDER_HEADER = "id,total_amount,created_at,customer_id"
@@ -62,6 +63,14 @@ def test_streams_and_uploads(run, warehouse, exports, tmp_path):
     assert stored_rows(warehouse, "dashboard_filter_bounds") == [(date(2024, 1, 1), date(2024, 3, 1), 9000, 2)]
 
 
+def test_a_stream_of_windows_files_sets_fields_aside_unchanged(run, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "1.csv").write_text(f'line_no,{ORDER_HEADER},note\r\n1,"5\r\n6",9,2024-02-01,1,\r\n', newline="")
+    assert run("stream", "--inbox", inbox, "--line-end", "crlf") == 0
+    assert rows_of(line_quarantine(warehouse).read().select("reason", "id")) == [("unreadable", "5\r\n6")]
+
+
 def test_tables_travel_through_a_database(spark, run, warehouse, exports, tmp_path, session_settings, empty_dir):
     with in_memory_database(spark) as database:
         session_settings({"spark.ordermill.jdbc.url": database.url})

@@ -246,6 +246,16 @@ def test_a_backlog_is_cut_into_batches_oldest_first(spark, runner, orders):
     assert table.has("order_intake-2") and rows_of(table.read()) == [order(1, 10, None, 1)]
 
 
+@pytest.mark.parametrize(("line_end", "end"), [("lf", b"\n"), ("crlf", b"\r\n")])
+def test_an_inbox_that_starts_empty_keeps_line_breaks_inside_quotes(spark, runner, tmp_path, line_end, end):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = stream_export(spark, str(inbox), CUSTOMER_EXPORT, line_end=line_end)
+    (inbox / "1.csv").write_bytes(end.join([b"line_no,customer_id,name,address", b'7,1,"a\r\nb\nc",', b""]))
+    await_all(intake.start_customer_upsert(runner, lines))
+    assert rows_of(runner.warehouse.customers.read()) == [(1, "a\r\nb\nc")]
+
+
 def test_an_alert_is_raised_once(runner, orders, tmp_path):
     job = OutlierAlerts(runner, Fences(4, Decimal(40), Decimal(50)))
     orders.deliver("1,24.99,,1", "2,25,,1", "2,999,,1", "3,65.01,,1")
