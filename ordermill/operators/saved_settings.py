@@ -6,6 +6,7 @@ and tag, and shuffled once; see ``subsets``. One scan serves up to 63 settings,
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, Row
 
@@ -17,7 +18,9 @@ from ordermill.operators.metrics import customer_totals, summarize
 from ordermill.operators.ranking import top_customers
 from ordermill.operators.subsets import in_scans, is_member, membership, per_subset
 from ordermill.operators.weeks import customer_weeks, fill_empty_weeks
-from ordermill.session import materialize
+from ordermill.session import materialize, shuffle_partitions
+
+SUMS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -105,4 +108,17 @@ def _tagged_sums(orders: DataFrame, customers: DataFrame, scan: Scan, sum_up: Ca
     """Known customers' sums for each combination of settings passed, partitioned by customer."""
     conditions = [setting.order_condition for setting in scan]
     tagged = orders.where(" OR ".join(["false", *conditions])).select("*", membership(conditions))
-    return of_known_customers(sum_up(tagged, per=["subsets"]).repartition("customer_id"), customers)
+    # Tasks go on to hold the tagged sums, at most one per order, and a sum per customer and setting.
+    most_sums = orders.count() + customers.count() * len(scan)
+    return of_known_customers(_by_customer(sum_up(tagged, per=["subsets"]), most_sums), customers)
+
+
+def _by_customer(tagged: DataFrame, most_sums: int) -> DataFrame:
+    """Deal customers to enough tasks that each gets about ``SUMS_PER_TASK`` of the ``most_sums``, or fewer.
+
+    Left to itself, Spark sizes tasks by the shuffled bytes, which do not show that each row is repeated per setting.
+    """
+    if most_sums <= SUMS_PER_TASK:
+        return tagged.repartition("customer_id")
+    tasks = max(ceil(most_sums / SUMS_PER_TASK), shuffle_partitions(tagged.sparkSession))
+    return tagged.repartition(tasks, "customer_id")

@@ -2,13 +2,14 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.errors import StorageError
-from ordermill.operators import filter_options, order_files
+from ordermill.operators import filter_options, order_files, saved_settings
 from ordermill.operators.joins import lookup_join, of_known_customers
 from ordermill.operators.merging import counterparts
 from ordermill.operators.ranking import with_running_totals
@@ -112,6 +113,28 @@ def test_the_options_of_a_huge_customer_are_listed_by_many_tasks(spark, monkeypa
     assert largest_task_share(filter_options.summaries_by_min_orders(orders, spark.range(1).toDF("customer_id"))) < 0.25
 
 
+@pytest.fixture
+def many_sums(spark, session_settings, monkeypatch):
+    """Orders, customers and settings that make 60,000 sums, where a task should hold no more than 2,000."""
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(saved_settings, "SUMS_PER_TASK", 2000, raising=False)
+    day = "DATE '2024-01-01'"
+    orders = spark.range(3000).selectExpr(
+        "id AS order_id", "id AS total_amount", f"{day} AS order_date", "id AS customer_id"
+    )
+    settings = spark.range(20).selectExpr(
+        "id AS setting_id", f"{day} AS start_date", f"{day} AS end_date", "0L AS min_amount", "1L AS min_orders"
+    )
+    return orders, spark.range(3000).toDF("customer_id"), settings
+
+
+def test_leaders_of_many_settings_are_found_in_tasks_of_bounded_size(many_sums):
+    with patch.object(saved_settings, "top_customers", wraps=saved_settings.top_customers) as ranking:
+        leaders = saved_settings.leaders(*many_sums)
+    assert rows_of(leaders) == [(setting, n, n, 3000 - n) for setting in range(20) for n in range(2990, 3000)]
+    assert largest_task_share(ranking.call_args.args[0]) < 0.05
+
+
 def test_jobs_release_what_they_persist(spark, awkward_dir):
     persistent = spark.sparkContext._jsc.getPersistentRDDs
     before = set(persistent())
