@@ -135,6 +135,13 @@ def test_leaders_of_many_settings_are_found_in_tasks_of_bounded_size(many_sums):
     assert largest_task_share(ranking.call_args.args[0]) < 0.05
 
 
+def test_summaries_of_many_settings_are_added_up_in_tasks_of_bounded_size(many_sums):
+    with patch.object(saved_settings, "summarize", wraps=saved_settings.summarize) as adding:
+        summaries = saved_settings.summaries(*many_sums)
+    assert rows_of(summaries) == [(setting, False, sum(range(3000)), 3000, 3000) for setting in range(20)]
+    assert largest_task_share(adding.call_args.args[0]) < 0.05
+
+
 def test_jobs_release_what_they_persist(spark, awkward_dir):
     persistent = spark.sparkContext._jsc.getPersistentRDDs
     before = set(persistent())
