@@ -2,18 +2,27 @@
 
 Spark's own reader gives such a file to one task. Here the files are split as plain text. Each line either keeps,
 flips or settles whether a quote is open, so a split can work out its records for both states in which it might begin.
-One row per split then tells which state that is, and how many records come before.
+It does so while it is read, a batch of lines at a time. One row per split then tells which state that is, and how many
+records come before.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import csv_text
 from ordermill.operators.ranking import with_running_totals
+from ordermill.schemas import ddl
 from ordermill.session import materialize
 
 MAX_BROADCAST_SPLITS = 200_000
 _SPLIT = ["file", "split"]
+_FOLLOWED = {"open_0": "BOOLEAN", "open_1": "BOOLEAN", "records_0": "BIGINT", "records_1": "BIGINT"}
 
 
 def read_lines(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -31,11 +40,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
+        r"value NOT IN ('', '\r') AS is_filled",
         *(f"{csv_text.leaves_quote_open('value', bool(state))} AS open_after_{state}" for state in (0, 1)),
     )
-    so_far = "PARTITION BY file, split ORDER BY place ROWS UNBOUNDED PRECEDING"
-    begun = (f"count_if(NOT open_{s} AND value NOT IN ('', '\\r')) OVER ({so_far}) AS records_{s}" for s in (0, 1))
-    lines = materialize(_with_states(lines, "file, split", "place").selectExpr("*", *begun))
+    lines = materialize(_follow_quotes(lines))
     splits = materialize(_split_starts(lines))
     if splits.count() <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
@@ -60,6 +68,32 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Add to lines, as they are scanned, the ``_with_states`` of their split, and the records begun in it so far.
+
+    A window would shuffle all the text and sort whole splits in memory, only to restore the order of the scan.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            ends = {end for name in _SPLIT for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for start, end in pairwise(sorted({0, *ends})):
+                run = batch.slice(start, end - start)
+                if (split := [run[name][0].as_py() for name in _SPLIT]) != current:
+                    current, is_open, begun = split, np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+                after_0, after_1, filled = (np.array(run[x]) for x in ("open_after_0", "open_after_1", "is_filled"))
+                flipped = np.logical_xor.accumulate(after_0 & ~after_1)
+                settled = np.maximum.accumulate(np.where(after_0 == after_1, np.arange(len(run)), -1))
+                after = np.where(settled >= 0, (after_0 ^ flipped)[settled], is_open) ^ flipped
+                before = np.hstack([is_open, after[:, :-1]])
+                records = begun + np.cumsum(~before & filled, axis=1)
+                is_open, begun = after[:, -1:], records[:, -1:]
+                yield pa.record_batch([*run.columns, *before, *records], [*run.schema.names, *_FOLLOWED])
+
+    return lines.mapInArrow(follow, ddl(dict(lines.dtypes) | _FOLLOWED))
+
+
 def _with_states(steps: DataFrame, partition: str, order: str) -> DataFrame:
     """Add open_0 and open_1: whether a quote is open before each step, if none or one was before the first.
 

@@ -3,8 +3,10 @@
 import csv
 import io
 import random
+import re
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from ordermill.plans import end_to_end, importing
 from ordermill.plans.dashboard import refresh_dashboard
 from ordermill.plans.features import prepare_features
 from ordermill.schemas import CUSTOMER_LINES
+from ordermill.sources import csv_records
 from ordermill.sources.csv_exports import read_export, write_export
 from tests.datasets import NAMES
 from tests.helpers import frame, order, rows_of, stored_rows
@@ -185,6 +188,25 @@ def test_one_file_with_quoted_line_breaks_is_read_in_splits_as_python_reads_it(
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 4
 
 
+@pytest.mark.parametrize("split_bytes", ["700", "1000000"])
+def test_quotes_are_followed_from_batch_to_batch_without_sorting_the_lines(
+    spark, tmp_path, session_settings, capsys, split_bytes
+):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(['""', ",", "\r\n", "\n", "é"], k=rng.randrange(12))) for _ in range(600)]
+    records = [rng.choice([f'{number},"{text}"', f'5" nail,"{text}"', "plain"]) for number, text in enumerate(texts)]
+    for file in range(3):
+        (tmp_path / f"{file}.csv").write_bytes("\r\n".join(["a,b", *records[200 * file : 200 * file + 200]]).encode())
+    session_settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"})
+    session_settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+
+    with patch.object(csv_records, "materialize", wraps=csv_records.materialize) as storing:
+        found = csv_records.read_records(spark, str(tmp_path))
+    assert rows_of(found.where("NOT is_header").select("record_no", "record")) == list(enumerate(records, start=1))
+    storing.call_args_list[0].args[0].explain()
+    assert not re.search("Sort|Window|Exchange", capsys.readouterr().out)
+
+
 def test_a_small_numbered_windows_file_keeps_both_kinds_of_line_break(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'line_no,customer_id,name,address\r\n7,1,"a\r\nb\nc",\r\n')
     assert rows_of(read_export(spark, str(tmp_path), CUSTOMER_EXPORT)) == [(7, "1", "a\r\nb\nc")]
