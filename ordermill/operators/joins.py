@@ -63,6 +63,12 @@ def lookup_join(
     return rows.join(lookup, condition, how).drop("lookup_key", "salt", "lookup_salt")
 
 
+def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the few keys that a sample shows to be hot, and all other rows."""
+    is_hot = _is_among(key, sampled_hot_keys(rows, key))
+    return rows.where(is_hot), rows.where(~is_hot)
+
+
 def sampled_hot_keys(rows: DataFrame, key: str) -> list:
     """The keys to salt, as a sample of the rows shows them."""
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)

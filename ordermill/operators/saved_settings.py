@@ -1,7 +1,7 @@
 """The dashboard's panels for many saved filter settings at once.
 
-Orders are not joined to the settings. Each order is tagged with the settings it passes, summed per customer
-and tag, and shuffled once; see ``subsets``. One scan serves up to 63 settings, and further ones take another.
+Orders are not joined to the settings. Each order is tagged with the settings it passes and summed per customer
+and tag; see ``subsets``. The same scans and shuffles serve up to 63 settings, and further ones repeat them.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from ordermill import schemas
 from ordermill.functions.measures import count_total, revenue
 from ordermill.operators.filters import DateRange, Filters
-from ordermill.operators.joins import of_known_customers
+from ordermill.operators.joins import of_known_customers, split_off_hot
 from ordermill.operators.metrics import customer_totals, summarize
 from ordermill.operators.ranking import top_customers
 from ordermill.operators.subsets import in_scans, is_member, membership, per_subset
@@ -108,9 +108,24 @@ def _tagged_sums(orders: DataFrame, customers: DataFrame, scan: Scan, sum_up: Ca
     """Known customers' sums for each combination of settings passed, partitioned by customer."""
     conditions = [setting.order_condition for setting in scan]
     tagged = orders.where(" OR ".join(["false", *conditions])).select("*", membership(conditions))
+    order_count = orders.count()
+    sums = schemas.stack(sum_up(part, per=["subsets"]) for part in _bounded_parts(tagged, order_count))
     # Tasks go on to hold the tagged sums, at most one per order, and a sum per customer and setting.
-    most_sums = orders.count() + customers.count() * len(scan)
-    return of_known_customers(_by_customer(sum_up(tagged, per=["subsets"]), most_sums), customers)
+    most_sums = order_count + customers.count() * len(scan)
+    # That bounds a task's customers too, so looking them up needs neither a sort nor a copy of all customers.
+    return of_known_customers(_by_customer(sums, most_sums), customers.hint("shuffle_hash"))
+
+
+def _bounded_parts(tagged: DataFrame, order_count: int) -> list[DataFrame]:
+    """The orders in parts that share no customer, so that a task makes about ``SUMS_PER_TASK`` sums at most.
+
+    Orders summed where they are read take as much memory as a file split has customers, so they are dealt out first.
+    Only those of hot customers stay: they make few sums, and would crowd the task that they were dealt to.
+    """
+    if order_count <= SUMS_PER_TASK:
+        return [tagged]
+    hot, others = split_off_hot(tagged, "customer_id")
+    return [hot, _by_customer(others, order_count)]
 
 
 def _by_customer(tagged: DataFrame, most_sums: int) -> DataFrame:

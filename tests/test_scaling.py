@@ -15,6 +15,7 @@ from ordermill.operators.merging import counterparts
 from ordermill.operators.ranking import with_running_totals
 from ordermill.queries import dashboard, features, loading, models, quality
 from ordermill.session import scratch_folder, shared_root
+from ordermill.sources.tables import read_table
 from tests.helpers import rows_of
 
 REPORTS = [
@@ -142,6 +143,46 @@ def test_summaries_of_many_settings_are_added_up_in_tasks_of_bounded_size(many_s
     assert largest_task_share(adding.call_args.args[0]) < 0.05
 
 
+@pytest.fixture
+def one_large_split(spark, many_sums):
+    """Like ``many_sums``, but one task reads 30,000 orders: a third of one customer, the rest of one each."""
+    orders = spark.range(30_000, numPartitions=1).selectExpr(
+        "id AS order_id", "1 AS total_amount", "DATE '2024-01-01' AS order_date", "IF(id % 3 = 0, 0, id) AS customer_id"
+    )
+    *_, settings = many_sums
+    return orders, spark.range(30_000).toDF("customer_id"), settings.where("setting_id = 0")
+
+
+@pytest.mark.parametrize(
+    ("panel", "sum_up"),
+    [("summaries", "customer_totals"), ("leaders", "customer_totals"), ("weekly_series", "customer_weeks")],
+)
+def test_the_orders_of_a_large_split_are_summed_in_tasks_of_bounded_size(one_large_split, panel, sum_up):
+    with patch.object(saved_settings, sum_up, wraps=getattr(saved_settings, sum_up)) as summing:
+        getattr(saved_settings, panel)(*one_large_split)
+    sizes = F.expr("count(*) AS orders"), F.expr("count(DISTINCT customer_id) AS sums")
+    by_task = [call.args[0].groupBy(F.spark_partition_id()).agg(*sizes) for call in summing.call_args_list]
+    tasks = [task for part in by_task for task in part.collect()]
+    assert sum(task.orders for task in tasks) == 30_000
+    assert max(task.sums for task in tasks) <= saved_settings.SUMS_PER_TASK
+
+
+def test_a_hot_customer_is_summed_before_saved_settings_deal_it_to_a_task(one_large_split):
+    with patch.object(saved_settings, "_by_customer", wraps=saved_settings._by_customer) as dealing:
+        summaries = saved_settings.summaries(*one_large_split)
+    assert rows_of(summaries) == [(0, False, 30_000, 20_001, 30_000)]
+    assert max(call.args[0].where("customer_id = 0").count() for call in dealing.call_args_list) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [dashboard.settings_summaries, dashboard.settings_top_customers, dashboard.settings_weekly_revenue]
+)
+def test_saved_settings_give_the_same_rows_when_orders_outgrow_one_task(spark, filled_dir, monkeypatch, query):
+    expected = rows_of(query(spark, filled_dir))
+    monkeypatch.setattr(saved_settings, "SUMS_PER_TASK", read_table(spark, filled_dir, "stored_orders").count() // 2)
+    assert rows_of(query(spark, filled_dir)) == expected
+
+
 def test_jobs_release_what_they_persist(spark, awkward_dir):
     persistent = spark.sparkContext._jsc.getPersistentRDDs
     before = set(persistent())
